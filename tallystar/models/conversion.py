@@ -57,7 +57,7 @@ def _fit_campaigns(cells: DataFrame) -> DataFrame:
     partner = Window.partitionBy("partner_id")
     exposure = F.col("clicks") * F.col("lift")
     rate = F.try_divide(F.sum("conversions").over(partner), F.sum(exposure).over(partner))
-    correction = F.coalesce(F.try_divide("total_conversions", "fitted"), F.lit(1.0))
+    correction = F.zeroifnull(F.try_divide("total_conversions", "fitted"))
     return (
         cells.withColumn("fitted", exposure * F.zeroifnull(rate))
         .groupBy("campaign_id", "lift", "previous")

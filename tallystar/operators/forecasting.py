@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.functions.dates import month_of
 from tallystar.operators.rollups import fill_months, partner_months
+from tallystar.sources.workspace import checkpoint
 
 MOVING_AVERAGE, LINEAR_REGRESSION = "moving_average", "linear_regression"
 NO_BACKTEST = "insufficient history to backtest"
@@ -213,10 +214,10 @@ def forecast_vs_actuals(predicted: DataFrame, fact: DataFrame, partners: DataFra
     `actual_revenue` is 0 in a month with facts of other types only, and null in a month with no
     facts at all. Only the forecast's span of dates is read from the fact.
     """
-    start = predicted.agg(F.min("forecast_month")).scalar()
-    end = predicted.agg(F.last_day(F.max("forecast_month"))).scalar()
+    predicted = checkpoint(predicted)
+    span = predicted.agg(F.min("forecast_month"), F.last_day(F.max("forecast_month"))).first()
     recorded = (
-        partner_months(fact.where(F.col("click_date").between(start, end)))
+        partner_months(fact.where(F.col("click_date").between(*map(F.lit, span))))
         .join(partners, "partner_id", "left")
         .groupBy("partner_type", F.col("month").alias("forecast_month"))
         .agg(money_or_zero(F.sum("monthly_revenue")).alias("recorded"))

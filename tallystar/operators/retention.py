@@ -29,13 +29,15 @@ def retention_priority(fact: DataFrame, partners: DataFrame, top: int = 5) -> Da
         .orderBy(F.desc("total_revenue"), "partner_id")
         .limit(top)
     )
-    columns = [*DIM_PARTNER.names, "total_revenue", "pct_of_program_revenue", "pct_change"]
-    shortlist = F.sort_array(F.collect_list(F.struct(-F.col("total_revenue"), *columns)))
-    return (
-        _with_programme_share(largest, monthly)
-        .agg(shortlist.alias("shortlist"))
+    shown = [*DIM_PARTNER.names, "total_revenue"]
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("total_revenue"), *shown, "pct_change")))
+    numbered = (
+        largest.agg(in_order.alias("shortlist"))
         .select(F.posexplode("shortlist").alias("index", "partner"))
-        .select((F.col("index") + 1).alias("priority"), *(f"partner.{name}" for name in columns))
+        .select((F.col("index") + 1).alias("priority"), "partner.*")
+    )
+    return _with_programme_share(numbered, monthly).select(
+        "priority", *shown, "pct_of_program_revenue", "pct_change"
     )
 
 

@@ -36,7 +36,7 @@ class IncrementalLoad:
     def __init__(self, warehouse: Store, updates: DataFrame, run_id: str) -> None:
         self.updates = updates
         self._before = warehouse.current()
-        self._draft = warehouse.draft(run_id)
+        self._draft = warehouse.draft(f"update.{run_id}")
 
     def run(self) -> None:
         """Do every step and publish, unless a load with this id already did."""

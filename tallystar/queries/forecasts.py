@@ -7,7 +7,7 @@ from tallystar.operators import forecasting
 from tallystar.plans import reporting
 from tallystar.queries.trial import RUN_ID
 from tallystar.sources.tables import fact_and_partners, read_table
-from tallystar.sources.workspace import checkpoint, work_folder
+from tallystar.sources.workspace import work_folder
 
 
 def monthly_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def feed_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast from the history against what the warehouse recorded afterwards."""
-    predicted = checkpoint(forecasting.forecast(monthly_type_revenue(spark, data_dir)))
+    predicted = forecasting.forecast(monthly_type_revenue(spark, data_dir))
     return forecasting.forecast_vs_actuals(predicted, *fact_and_partners(spark, data_dir))
 
 

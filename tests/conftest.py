@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallystar.session import build_session
-from tests.support import settings
+from tests.awkward_data import write_awkward_folder
+from tests.support import settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,19 @@ def like_a_cluster(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_root, awkward_dir) -> str:
+    """The sample tables, and then the awkward ones."""
+    return str(data_root / "sf0.01") if request.param == "sample" else awkward_dir

@@ -1,9 +1,9 @@
-"""Every query that has a DuckDB statement agrees with it."""
+"""Every query that has a DuckDB statement agrees with it, and every query copes with no data."""
 
 import pytest
 
 from tallystar.queries.catalog import QUERIES
-from tests.support import assert_matches_statement, statement_of
+from tests.support import assert_matches_statement, settings, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
@@ -11,3 +11,18 @@ STATED = [name for name in QUERIES if statement_of(name)]
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, data_root, name):
     assert_matches_statement(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert_matches_statement(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in STATED:
+        assert_matches_statement(spark, name, empty_dir)
+    else:
+        assert QUERIES[name](spark, empty_dir).collect() == []
