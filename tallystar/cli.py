@@ -87,7 +87,7 @@ def run_update(spark: SparkSession, args: Namespace) -> None:
     """Merge new, late and corrected rows into the warehouse."""
     warehouse, updates = _loaded(spark, args), _parquet(spark, args.updates, schemas.FEED_UPDATES)
     run_id = args.run_id or filesystem.fingerprint(spark, args.updates)
-    maintenance.IncrementalLoad(warehouse, updates, run_id).run()
+    maintenance.apply_updates(warehouse, updates, run_id)
     warehouse.register()
 
 
@@ -111,6 +111,12 @@ def run_deduplicate(spark: SparkSession, args: Namespace) -> None:
     maintenance.deduplicate_fact(_loaded(spark, args), _new_run_id())
 
 
+def run_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that the current release no longer needs. Nothing is deleted."""
+    for path in Store(spark, args.warehouse).unused_folders():
+        print(path)
+
+
 def run_restore(spark: SparkSession, args: Namespace) -> None:
     """Export the quarantined rows as a CSV feed."""
     maintenance.restore_quarantine(_loaded(spark, args).read(QUARANTINE), args.output)
@@ -209,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--run-id", help="names the load; by default its input files do")
     command(run_import, "data", "warehouse")
     command(run_land_files, "files", "warehouse")
-    for run in (run_check, run_deduplicate, run_dashboard):
+    for run in (run_check, run_deduplicate, run_dashboard, run_unused):
         command(run, "warehouse")
     for run in (run_report, run_extract, run_restore):
         command(run, "warehouse", "output")

@@ -38,7 +38,7 @@ _DATE_PARTS = {"Y": r"(?!0000)(\d{4})", "M": r"(\d\d?)", "D": r"(\d\d?)"}
 
 
 def _padded(pattern: str) -> str:
-    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+    return rf"\A\p{{IsWhite_Space}}*(?:{pattern})\p{{IsWhite_Space}}*\z"
 
 
 _NUMBER = _padded(r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)")
@@ -68,7 +68,9 @@ def parse_date(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
         "".join(f"${number}" for number, letter in enumerate(groups, 1) if letter == wanted)
         for wanted in "YMD"
     )
-    return F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, iso_order).try_cast("date"))
+    # Any other text fills no group, and leaves only the two dashes.
+    iso_text = F.regexp_replace(cell, rf"{pattern}|\A(?s).*", iso_order)
+    return F.nullif(iso_text, F.lit("--")).try_cast("date")
 
 
 def parse_count(cell: Column) -> Column:
@@ -77,13 +79,13 @@ def parse_count(cell: Column) -> Column:
     # keeps the whole part and stops a long run of nines from carrying into it.
     without_carry = F.regexp_replace(_number_text(cell), _TWENTIETH_DIGIT, "${head}0")
     general = without_carry.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(cell.rlike(r"\A\d{1,18}\z"), cell.try_cast("bigint")).otherwise(general)
+    return F.when(cell.rlike(r"\A\d+\z"), cell.try_cast("bigint")).otherwise(general)
 
 
 def parse_money(cell: Column) -> Column:
     """An amount less its `$` and commas, rounded half away from zero to cents."""
     bare = F.replace(F.replace(cell, F.lit("$")), F.lit(","))
-    text = F.when(bare.rlike(r"\A\d++\.?\d*+\z"), bare).otherwise(_number_text(bare))
+    text = F.when(bare.rlike(r"\A[0-9.]+\z"), bare).otherwise(_number_text(bare))
     return text.try_cast(MONEY)
 
 

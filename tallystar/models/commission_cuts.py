@@ -77,8 +77,14 @@ def commission_cut_effect(
             }
         )
     )
-    usual = observed.where("first_cut IS NULL").groupBy("peers").agg(F.avg("growth").alias("usual"))
-    excess = F.col("growth") - F.col("usual")
+    growth = F.col("growth")
+    usual = (
+        observed.where("first_cut IS NULL")
+        .groupBy("peers")
+        .agg(F.avg(growth).alias("usual"), F.variance(growth).alias("usual_variance"))
+    )
+    # A few cut partners can agree by chance, so they count as no steadier than their peers.
+    variance = F.greatest(F.variance(growth - F.col("usual")), F.avg("usual_variance"))
     types = (
         observed.where("month = first_cut")
         .join(usual, "peers")
@@ -90,10 +96,9 @@ def commission_cut_effect(
             money_sum(after).alias("revenue_after"),
             F.avg("growth").alias("growth"),
             F.avg("usual").alias("usual"),
-            (_Z_95 * F.stddev(excess) / F.sqrt(F.count("*"))).alias("margin"),
+            (_Z_95 * F.sqrt(variance / F.count("*"))).alias("margin"),
         )
     )
-    growth = F.col("growth")
     kept = _odds(growth) / _odds(F.col("usual"))
     spread = F.exp(F.col("margin") / (growth * (1 - growth)))
     effects = {

@@ -1,9 +1,13 @@
-"""Cluster partners by when they earned their revenue, regardless of how much it was."""
+"""Cluster partners by when they earned their revenue, regardless of how much it was.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+This is k-means, started from the partners' centres of gravity in time. Random starts, as in
+MLlib, tend to pick partners that earned in a single quarter and then leave most others in one
+cluster. They also make the result depend on how the data is partitioned.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import money_sum
@@ -13,17 +17,19 @@ from tallystar.sources.workspace import checkpoint
 def quarterly_profiles(fact: DataFrame) -> DataFrame:
     """Each partner's positive revenue, and as `profile` its share of that in every quarter."""
     earning = fact.where("partner_id IS NOT NULL AND revenue > 0")
-    quarterly = earning.groupBy("partner_id", F.trunc("click_date", "quarter").alias("quarter")).agg(
-        F.sum("revenue").alias("revenue")
-    )
+    quarter = F.trunc("click_date", "quarter").alias("quarter")
+    quarterly = earning.groupBy("partner_id", quarter).agg(F.sum("revenue").alias("revenue"))
     # Shares are taken of whole cents, so that proportional partners get the very same doubles.
     cents = (F.col("revenue") * 100).cast("double")
-    partners = quarterly.groupBy("partner_id").agg(
-        money_sum("revenue").alias("total_revenue"),
-        F.sum(cents).alias("total_cents"),
-        F.map_from_entries(F.collect_list(F.struct("quarter", cents))).alias("cents"),
+    partners = checkpoint(
+        quarterly.groupBy("partner_id").agg(
+            money_sum("revenue").alias("total_revenue"),
+            F.sum(cents).alias("total_cents"),
+            F.map_from_entries(F.collect_list(F.struct("quarter", cents))).alias("cents"),
+        )
     )
-    quarters = quarterly.agg(F.sort_array(F.collect_set("quarter"))).scalar()
+    seen = partners.select(F.explode(F.map_keys("cents")).alias("quarter"))
+    quarters = seen.agg(F.sort_array(F.collect_set("quarter"))).scalar()
     profile = F.transform(
         "quarters", lambda q: F.zeroifnull(F.try_element_at("cents", q)) / F.col("total_cents")
     )
@@ -32,48 +38,73 @@ def quarterly_profiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def trend_clusters(fact: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Each partner's k-means `cluster`, numbered from the largest, and `distance` to its mean.
+def trend_clusters(
+    fact: DataFrame, clusters: int = 6, unsettled_share: float = 0.01, max_passes: int = 200
+) -> DataFrame:
+    """Each partner's `cluster`, numbered from the largest, and its `distance` to the mean there.
 
-    There are fewer clusters than asked for only if there are fewer distinct profiles.
+    At most `unsettled_share` of the partners are nearer to another mean. There are fewer clusters
+    than asked for only if there are fewer distinct profiles.
     """
-    # A fixed order within partitions makes the seeded choice of starting centres repeatable.
-    profiles = checkpoint(quarterly_profiles(fact).sortWithinPartitions("partner_id"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        assigned = points.withColumn("group", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="group")
-        assigned = k_means.fit(points).transform(points)
-
-    groups = _groups_by_size(assigned)
-    while len(groups) < clusters and (split := _split_off_outlier(assigned, groups)) is not None:
-        assigned, groups = split, _groups_by_size(split)
-    number = F.array_position(F.lit(groups).cast("array<int>"), F.col("group")).cast("int")
-    return _with_distance(assigned).select(
-        "partner_id", "total_revenue", number.alias("cluster"), "distance"
+    profiles = checkpoint(quarterly_profiles(fact))
+    partners, quarters = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
+    if partners == 0:
+        return _labelled(profiles, F.lit(0), [])
+
+    centre_of_gravity = _total(F.transform("profile", lambda share, index: share * (index + 0.5)))
+    assignment = F.floor(centre_of_gravity * clusters / quarters)
+    groups = _describe(profiles, quarters, assignment, assignment)
+    for _ in range(max_passes):
+        # A cluster that is missing or has emptied is seeded with an extreme member of a large one.
+        seeds = [g.last for g in groups if g.first != g.last][: clusters - len(groups)]
+        nearest = _nearest([group.mean for group in groups] + seeds)
+        regrouped = _describe(profiles, quarters, nearest, _rank(assignment, groups))
+        if not seeds and sum(group.arrivals for group in regrouped) <= unsettled_share * partners:
+            return _labelled(profiles, assignment, groups)
+        assignment, groups = nearest, regrouped
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+
+
+def _describe(profiles: DataFrame, quarters: int, now: Column, before: Column) -> list[Row]:
+    """One row per group of an assignment, largest first, with its `arrivals` from other groups."""
+    means = ", ".join(f"avg(profile[{index}])" for index in range(quarters))
+    assigned = profiles.select("profile", now.alias("group"), before.alias("before"))
+    groups = assigned.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("group") != F.col("before")).alias("arrivals"),
+        F.expr(f"array({means})").alias("mean"),
+        F.min("profile").alias("first"),
+        F.max("profile").alias("last"),
+    )
+    return sorted(groups.collect(), key=lambda group: (-group.size, group.group))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = F.transform(_constant(centres, "array<array<double>>"), _squared_distance)
+    return F.array_min(F.transform(distances, lambda d, index: F.struct(d, index + 1)))["col2"]
+
+
+def _rank(assignment: Column, groups: list[Row]) -> Column:
+    by_size = _constant([group.group for group in groups], "array<bigint>")
+    return F.array_position(by_size, assignment).cast("int")
+
+
+def _labelled(profiles: DataFrame, assignment: Column, groups: list[Row]) -> DataFrame:
+    means = _constant([group.mean for group in groups], "array<array<double>>")
+    distance = F.sqrt(_squared_distance(F.get(means, F.col("cluster") - 1)))
+    return profiles.withColumn("cluster", _rank(assignment, groups)).select(
+        "partner_id", "total_revenue", "cluster", distance.alias("distance")
     )
 
 
-def _groups_by_size(assigned: DataFrame) -> list[int]:
-    sizes = assigned.groupBy("group").count().collect()
-    return [group for group, _ in sorted(sizes, key=lambda row: (-row["count"], row["group"]))]
+def _squared_distance(centre: Column) -> Column:
+    return _total(F.zip_with("profile", centre, lambda own, usual: (own - usual) * (own - usual)))
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    one_per_cluster = F.broadcast(assigned.groupBy("group").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    return assigned.join(one_per_cluster, "group").withColumn("distance", distance)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _split_off_outlier(assigned: DataFrame, groups: list[int]) -> DataFrame | None:
-    """Give the worst-fitting profile of a mixed group its own; None if no group is mixed."""
-    mixed = assigned.groupBy("group").agg((F.min("profile") != F.max("profile")).alias("mixed"))
-    candidates = _with_distance(assigned).join(mixed.where("mixed"), "group")
-    outlier = candidates.orderBy(F.desc("distance"), "profile").select("profile").first()
-    if outlier is None:
-        return None
-    moved = F.when(F.col("profile") == F.lit(outlier.profile), max(groups) + 1)
-    return assigned.withColumn("group", moved.otherwise(F.col("group")))
+def _constant(values: list, kind: str) -> Column:
+    # `lit` would make a call into the JVM for every number.
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -4,6 +4,7 @@ Everything here is a per-row projection with no shuffle, so it works on streams
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,20 +43,32 @@ RULES = {
 REASON_SEPARATOR = "; "
 
 
+# Building these expressions takes thousands of calls into the JVM, too many for every micro-batch.
+@cache
+def parsed_cell(name: str) -> Column:
+    """The typed value of one of the feed's columns in `PARSERS`."""
+    return PARSERS[name](F.col(name))
+
+
+@cache
+def _present(name: str, markers: tuple[str, ...]) -> Column:
+    return null_if_missing(F.col(name), markers)
+
+
 def normalize_nulls(
     feed: DataFrame,
     columns: Sequence[str] = FEED_COLUMNS,
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """Turn empty cells and missing markers into nulls."""
-    return feed.withColumns({name: null_if_missing(F.col(name), markers) for name in columns})
+    return feed.withColumns({name: _present(name, tuple(markers)) for name in columns})
 
 
 def parse_values(feed: DataFrame) -> DataFrame:
     """Replace the text of the row number, date, counts and amounts by typed values."""
     required = [name for name in PARSERS if name != "row_id"]
     others = [name for name in feed.columns if name not in required]
-    parsed = feed.withColumns({name: parse(F.col(name)) for name, parse in PARSERS.items()})
+    parsed = feed.withColumns({name: parsed_cell(name) for name in PARSERS})
     # A one-row generator keeps later filters above the parsers. Catalyst would otherwise copy
     # them into each filter and parse every cell twice.
     return parsed.select(*others, F.inline(F.array(F.struct(*required)))).select(*feed.columns)

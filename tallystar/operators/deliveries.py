@@ -1,7 +1,7 @@
 """Read CSV files that were delivered as table rows, one whole file per `content` cell.
 
 Spark's CSV reader cannot take these: it reads from paths, and gives neither a record's position
-nor its number of fields. The patterns below are possessive, so matching is linear in the text.
+nor its number of fields. The patterns below never backtrack, so matching is linear in the text.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallystar.schemas import FEED_COLUMNS
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_FIELD = rf"(?>(?:{_QUOTED})?[^,\r\n]*)"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _PREAMBLE = r"\A\x{FEFF}?+[\r\n]*+"
 _HEADER = _PREAMBLE + ",".join(f'(?:{name}|"{name}")' for name in FEED_COLUMNS) + r"(?:\r?\n|\z)"

@@ -5,7 +5,7 @@ month. All series are fitted at once by windows whose size the calendar bounds.
 position among the observed months: gaps are neither filled nor spaced unless `fill_gaps` ran.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,8 +101,7 @@ def forecast(series: DataFrame, settings: ForecastSettings = QUARTERLY) -> DataF
 
     The moving average is carried flat. The line is not clamped and may go below zero.
     """
-    latest = _fit_every_month(series, settings).where(_months_left() == 0)
-    predicted = _predict(latest, settings.horizon)
+    predicted = _predict_from_latest(series, settings)
     return predicted.select(*series_keys(series), "forecast_month", *FORECASTS, SLOPE)
 
 
@@ -184,6 +183,45 @@ def rolling_backtest(series: DataFrame, settings: ForecastSettings = QUARTERLY)
     )
 
 
+def forecast_ranges(
+    series: DataFrame, settings: ForecastSettings = QUARTERLY, coverage: float = 0.8
+) -> DataFrame:
+    """Each `method`'s forecast with the range that held `coverage` of its past errors.
+
+    The errors are those of `rolling_backtest` at the same distance, so no distribution is
+    assumed, and a method that tends to miss on one side gets a lopsided range. `origins` says on
+    how many errors a range rests; without any it is null.
+    """
+    keys = [*series_keys(series), "step"]
+    by_average, by_regression = map(F.col, FORECASTS)
+    methods = [by_average.alias(MOVING_AVERAGE), by_regression.alias(LINEAR_REGRESSION)]
+
+    def by_method(rows: DataFrame, column: str) -> DataFrame:
+        long = rows.unpivot([*keys, column], methods, "method", "forecast_revenue")
+        return long.select(F.struct(*keys, "method").alias("key"), column, "forecast_revenue")
+
+    predicted = F.col("forecast_revenue")
+    tails = F.percentile(F.col("actual") - predicted, [(1 - coverage) / 2, (1 + coverage) / 2])
+    errors = (
+        by_method(past_predictions(series, replace(settings, holdout=settings.horizon)), "actual")
+        .groupBy("key")
+        .agg(F.count("*").alias("origins"), tails.alias("tails"))
+    )
+    return (
+        by_method(_predict_from_latest(series, settings), "forecast_month")
+        .join(errors, "key", "left")
+        .select(
+            *(f"key.{name}" for name in series_keys(series)),
+            "forecast_month",
+            "key.method",
+            predicted,
+            (predicted + F.col("tails")[0]).alias("low_revenue"),
+            (predicted + F.col("tails")[1]).alias("high_revenue"),
+            F.zeroifnull("origins").alias("origins"),
+        )
+    )
+
+
 def top_series(series: DataFrame) -> DataFrame:
     """The rows of the one series with the most revenue; ties go to the first key."""
     keys = series_keys(series)
@@ -195,7 +233,7 @@ def top_series(series: DataFrame) -> DataFrame:
 def actual_vs_forecast(series: DataFrame, settings: ForecastSettings = QUARTERLY) -> DataFrame:
     """Chart data: the history of every series, however short, continued by both forecasts."""
     keys = series_keys(series)
-    any_length = ForecastSettings(settings.horizon, settings.window, min_history=1)
+    any_length = replace(settings, min_history=1)
     lines = [F.col(f"{method}_forecast").alias(label) for method, label in METHODS.items()]
     predicted = (
         forecast(series, any_length)
@@ -257,6 +295,10 @@ def _predict(fitted: DataFrame, horizon: int) -> DataFrame:
     return future_months(fitted, horizon).withColumns(_forecasts(F.col("step")))
 
 
+def _predict_from_latest(series: DataFrame, settings: ForecastSettings) -> DataFrame:
+    return _predict(_fit_every_month(series, settings).where(_months_left() == 0), settings.horizon)
+
+
 def _score_holdout(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     """The last fitted month of each series, with the errors of the fit `holdout` months before."""
     in_order = Window.partitionBy(*series_keys(series)).orderBy("month")

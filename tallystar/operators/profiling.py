@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import percent
 from tallystar.functions.dates import month_of
 from tallystar.functions.parsing import null_if_missing
-from tallystar.operators.cleaning import PARSERS, RULES, UNKNOWN, lacks_any
+from tallystar.operators.cleaning import PARSERS, RULES, UNKNOWN, lacks_any, parsed_cell
 from tallystar.schemas import DIM_PARTNER, FEED_COLUMNS
+from tallystar.sources.workspace import checkpoint
 
 
 def column_profile(feed: DataFrame) -> DataFrame:
@@ -64,6 +65,36 @@ def reject_rate_by_month(validated: DataFrame) -> DataFrame:
     )
 
 
+def daily_volume(feed: DataFrame, weeks: int = 4, min_usual_rows: int = 20) -> DataFrame:
+    """Rows per click date, beside the `usual_rows` of that weekday in the `weeks` before.
+
+    Validation sees only the rows that arrive; this shows the ones that did not. A day is `low`
+    or `high` at under half or over twice the median of those earlier days that have rows, and
+    `unknown` if that median is absent or under `min_usual_rows`. A day without rows is listed
+    while such an earlier day exists, so a stray date adds a few rows and not years of them.
+    """
+    days = checkpoint(feed.groupBy(parsed_cell("click_date").alias("day")).count())
+    later = F.col("weeks_later")
+    rows, usual = F.col("num_rows"), F.col("usual_rows")
+    volume = (
+        F.when(F.zeroifnull(usual) < min_usual_rows, "unknown")
+        .when(rows < usual / 2, "low")
+        .when(rows > usual * 2, "high")
+        .otherwise("normal")
+    )
+    return (
+        days.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .withColumn("click_date", F.date_add("day", later * 7))
+        .where(F.col("click_date") <= days.agg(F.max("day")).scalar())
+        .groupBy("click_date")
+        .agg(
+            F.zeroifnull(F.max(F.when(later == 0, F.col("count")))).alias("num_rows"),
+            F.median(F.when(later > 0, F.col("count"))).alias("usual_rows"),
+        )
+        .withColumn("volume", volume)
+    )
+
+
 def attribute_conflicts(clean: DataFrame) -> DataFrame:
     """Partners whose rows disagree on name or type, or whose last row loses a known type.
 

@@ -32,6 +32,23 @@ def reconcile(
     )
 
 
+def partner_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The partners that are `added`, `removed` or `changed` from one dimension to another."""
+    change = (
+        F.when(F.col("left").isNull(), "added")
+        .when(F.col("right").isNull(), "removed")
+        .otherwise("changed")
+    )
+    return reconcile(stored, new, ["partner_id"], ["partner_name", "partner_type"]).select(
+        "partner_id",
+        change.alias("change"),
+        F.col("left.partner_name").alias("stored_name"),
+        F.col("right.partner_name").alias("new_name"),
+        F.col("left.partner_type").alias("stored_type"),
+        F.col("right.partner_type").alias("new_type"),
+    )
+
+
 def midpoint_disagreements(fact: DataFrame, partners: DataFrame) -> DataFrame:
     """The partners whose health figures depend on which of the two midpoints is used."""
     monthly = partner_months(fact)

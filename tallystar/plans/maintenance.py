@@ -25,30 +25,38 @@ from tallystar.sources.warehouse import (
 from tallystar.sources.workspace import materialize
 
 
+def apply_updates(warehouse: Store, updates: DataFrame, run_id: str) -> None:
+    """Merge raw updates into all tables in one release, unless a run with this id already did."""
+    if IncrementalLoad.is_done(warehouse, run_id):
+        return
+    load = IncrementalLoad(warehouse, materialize(cleaning.validate(updates)), run_id)
+    load.set_aside()
+    load.recover_rejects()
+    load.merge_partners()
+    load.extend_campaigns()
+    load.merge_facts()
+    load.refresh_ledger()
+    load.publish()
+
+
 class IncrementalLoad:
-    """Merges one set of raw updates into a warehouse. `run` does all steps.
+    """The steps that merge one set of validated updates into a warehouse.
 
     Each step writes its tables and returns an account of what it changed. All of them compare
     with the warehouse as it was before this load, and nothing shows until `publish`. The fact
     does not record when a row was sent, so sets of updates must be applied in the order sent.
     """
 
-    def __init__(self, warehouse: Store, updates: DataFrame, run_id: str) -> None:
-        self.updates = updates
+    def __init__(self, warehouse: Store, validated: DataFrame, run_id: str) -> None:
+        self._validated = validated
+        self._clean = cleaning.clean_rows(validated)
         self._before = warehouse.current()
         self._draft = warehouse.draft(f"update.{run_id}")
 
-    def run(self) -> None:
-        """Do every step and publish, unless a load with this id already did."""
-        if self._draft.is_repeat:
-            return
-        self.set_aside()
-        self.recover_rejects()
-        self.merge_partners()
-        self.extend_campaigns()
-        self.merge_facts()
-        self.refresh_ledger()
-        self.publish()
+    @staticmethod
+    def is_done(warehouse: Store, run_id: str) -> bool:
+        """Whether a load with this id was published."""
+        return f"update.{run_id}" in warehouse.current().runs
 
     def set_aside(self) -> None:
         """Quarantine the rejected updates, and keep apart the clean ones without a row number."""
@@ -114,14 +122,6 @@ class IncrementalLoad:
         self._draft.publish()
         return self._draft
 
-    @cached_property
-    def _validated(self) -> DataFrame:
-        return materialize(cleaning.validate(self.updates))
-
-    @property
-    def _clean(self) -> DataFrame:
-        return cleaning.clean_rows(self._validated)
-
     @cached_property
     def _current(self) -> DataFrame:
         return materialize(incremental.current_rows(self._clean))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallystar.sources.extracts import save_report
+from tallystar.sources.filesystem import replace_output
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,9 @@ def save_with_quality(
 
     Returns the predictions as saved. A rerun replaces both outputs.
     """
-    path = f"{output}/{name}"
-    predictions.write.parquet(path, mode="overwrite")
-    saved = predictions.sparkSession.read.schema(predictions.schema).parquet(path)
+    spark = predictions.sparkSession
+    path = replace_output(spark, output, name, predictions.write.parquet)
+    saved = spark.read.schema(predictions.schema).parquet(path)
     quality = save_report(measure(saved), output, f"{name}_quality")
     log.info("Quality of %s: %s", name, quality.first().asDict())
     return saved

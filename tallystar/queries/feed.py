@@ -1,9 +1,8 @@
 """Queries that read, clean and profile the raw feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallystar.operators import aliases, cleaning, profiling
+from tallystar.operators import aliases, cleaning, profiling, reconciliation, star
 from tallystar.plans import load
 from tallystar.queries.trial import RUN_ID, trial_warehouse
 from tallystar.sources import extracts
@@ -17,7 +16,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_cells(feed: DataFrame, *columns: str) -> DataFrame:
-    parsed = (cleaning.PARSERS[name](F.col(name)).alias(f"parsed_{name}") for name in columns)
+    parsed = (cleaning.parsed_cell(name).alias(f"parsed_{name}") for name in columns)
     return feed.select("row_id", *columns, *parsed)
 
 
@@ -54,6 +53,17 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_cells(_feed(spark, data_dir), "revenue", "commission_paid")
 
 
+def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row's optional labels, with `Unknown` for the missing ones."""
+    labels = normalize_nulls(spark, data_dir).select("row_id", *cleaning.OPTIONAL_LABELS)
+    return cleaning.fill_unknown(labels)
+
+
+def tag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with the values that could be read, and the rules that it breaks."""
+    return cleaning.validate(_feed(spark, data_dir)).drop("raw_data")
+
+
 def feed_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid rows as typed columns."""
     return cleaning.clean_feed(_feed(spark, data_dir))
@@ -81,6 +91,17 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_feed(spark, data_dir))
 
 
+def feed_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's rows per day against the usual for that weekday, to find days the source lost."""
+    return profiling.daily_volume(_feed(spark, data_dir))
+
+
+def partner_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners that a full load of the feed would add, remove or change."""
+    stored = read_table(spark, data_dir, "dim_partner")
+    return reconciliation.partner_changes(stored, star.dim_partner(feed_clean_rows(spark, data_dir)))
+
+
 def partner_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners whose feed rows disagree on name or type."""
     return profiling.attribute_conflicts(feed_clean_rows(spark, data_dir))

@@ -116,6 +116,14 @@ PARSE_DATES = _parsed_cells("click_date")
 PARSE_COUNTS = _parsed_cells("clicks", "conversions")
 PARSE_MONEY = _parsed_cells("revenue", "commission_paid")
 
+FILL_UNKNOWN = f"""
+SELECT row_id, coalesce(partner_type, 'Unknown') AS partner_type,
+    coalesce(campaign, 'Unknown') AS campaign, coalesce(device_type, 'Unknown') AS device_type,
+    coalesce(region, 'Unknown') AS region
+FROM ({NORMALIZE_NULLS})"""
+
+TAG_REASONS = f"SELECT * EXCLUDE (raw_data) FROM ({VALIDATED_FEED})"
+
 FEED_QUARANTINE_ROWS = f"""
 SELECT source_row_id, quarantine_reason, raw_data
 FROM ({VALIDATED_FEED}) WHERE quarantine_reason IS NOT NULL"""
@@ -149,6 +157,26 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY source_row_id DESC NULLS LAST, partner_name DESC, partner_type DESC
 )"""
 
+FEED_DAILY_VOLUME = f"""
+WITH days AS (SELECT click_date AS day, count(*) AS n FROM ({VALIDATED_FEED}) GROUP BY day),
+listed AS (SELECT DISTINCT day + unnest([0, 7, 14, 21, 28]) AS click_date FROM days)
+SELECT *, CASE WHEN coalesce(usual_rows, 0) < 20 THEN 'unknown'
+    WHEN 2 * num_rows < usual_rows THEN 'low' WHEN num_rows > 2 * usual_rows THEN 'high'
+    ELSE 'normal' END AS volume
+FROM (
+    SELECT click_date, coalesce((SELECT n FROM days WHERE day = click_date), 0) AS num_rows,
+        (SELECT median(n) FROM days WHERE click_date - day IN (7, 14, 21, 28)) AS usual_rows
+    FROM listed WHERE click_date <= (SELECT max(day) FROM days)
+)"""
+
+PARTNER_LOAD_PREVIEW = f"""
+SELECT partner_id, CASE WHEN s.partner_name IS NULL THEN 'added'
+        WHEN n.partner_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    s.partner_name AS stored_name, n.partner_name AS new_name,
+    s.partner_type AS stored_type, n.partner_type AS new_type
+FROM dim_partner s FULL JOIN ({DIM_PARTNER_BUILD}) n USING (partner_id)
+WHERE stored_name IS DISTINCT FROM new_name OR stored_type IS DISTINCT FROM new_type"""
+
 PARTNER_ATTRIBUTE_CONFLICTS = f"""
 WITH clean AS ({FEED_CLEAN_ROWS}),
 counted AS (

@@ -1,6 +1,7 @@
 """Queries that forecast revenue and judge the forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.models import time_series
 from tallystar.operators import forecasting
@@ -20,6 +21,12 @@ def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.index_series(monthly_type_revenue(spark, data_dir))
 
 
+def future_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three months that follow each partner type's own last one."""
+    series = monthly_type_revenue(spark, data_dir)
+    return forecasting.future_months(series.groupBy("partner_type").agg(F.max("month").alias("month")))
+
+
 def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months per partner type by moving average, unrounded."""
     return forecasting.forecast_moving_average(monthly_type_revenue(spark, data_dir))
@@ -36,15 +43,24 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.run_forecast(history, work_folder(spark))
 
 
+def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both methods' errors on each type's last three months, unrounded."""
+    return forecasting.holdout_mae(monthly_type_revenue(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both methods' errors on each type's last three months, and the better method."""
     return forecasting.backtest_accuracy(monthly_type_revenue(spark, data_dir))
 
 
+def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue of the partner type that earned the most."""
+    return forecasting.top_series(monthly_type_revenue(spark, data_dir))
+
+
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and both forecasts of the partner type with the most revenue."""
-    top = forecasting.top_series(monthly_type_revenue(spark, data_dir))
-    return forecasting.actual_vs_forecast(top)
+    return forecasting.actual_vs_forecast(top_series(spark, data_dir))
 
 
 def recommended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +85,11 @@ def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.rolling_backtest(monthly_type_revenue(spark, data_dir))
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forecasts with the range that held 80% of their past errors."""
+    return forecasting.forecast_ranges(monthly_type_revenue(spark, data_dir))
+
+
 def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for every combination of partner type, region and device."""
     return forecasting.forecast(forecasting.segment_revenue(*fact_and_partners(spark, data_dir)))

@@ -41,6 +41,13 @@ FROM revenue_history h WHERE partner_type IS NOT NULL AND h.month IS NOT NULL GR
 
 INDEX_SERIES = _indexed(MONTHLY_TYPE_REVENUE)
 
+FUTURE_MONTHS = f"""
+SELECT partner_type, latest AS month, step, {_FORECAST_MONTH}
+FROM (
+    SELECT partner_type, max(month) AS latest, unnest([1, 2, 3]) AS step
+    FROM ({MONTHLY_TYPE_REVENUE}) GROUP BY partner_type
+)"""
+
 _FORECAST = _forecast(MONTHLY_TYPE_REVENUE)
 REVENUE_FORECAST = _in_cents(_FORECAST)
 FORECAST_LINEAR = f"SELECT * EXCLUDE (moving_avg_forecast) FROM ({_FORECAST})"
@@ -61,7 +68,8 @@ fits AS (
     WHERE o.x BETWEEN 4 AND o.n - 3 AND p.x < o.x GROUP BY partner_type, o.x
 )
 SELECT partner_type, k = n - 3 AS is_last_origin, (x - k + 1)::INT AS horizon,
-    abs(y - recent) AS average_error, abs(y - intercept - slope * x) AS line_error
+    y - recent AS average_miss, y - intercept - slope * x AS line_miss,
+    abs(average_miss) AS average_error, abs(line_miss) AS line_error
 FROM fits JOIN points USING (partner_type) WHERE x BETWEEN k AND k + 2"""
 
 FORECAST_ROLLING_BACKTEST = f"""
@@ -69,16 +77,38 @@ SELECT partner_type, horizon, count(*) AS origins, avg(average_error) AS moving_
     avg(line_error) AS linear_regression_mae
 FROM ({_PAST_ERRORS}) GROUP BY ALL"""
 
-FORECAST_BACKTEST = f"""
-SELECT partner_type, n_months_history, round(avg(average_error), 2) AS moving_avg_mae,
-    round(avg(line_error), 2) AS linear_regression_mae,
-    CASE WHEN n_months_history < 7 THEN 'insufficient history to backtest'
-        WHEN avg(average_error) < avg(line_error) - 1e-6 THEN 'moving_average'
-        ELSE 'linear_regression' END AS better_method
+FORECAST_RANGES = "\nUNION ALL".join(
+    f"""
+SELECT partner_type, forecast_month, '{method}' AS method, {predicted} AS forecast_revenue,
+    {predicted} + quantile_cont({miss}, 0.1) AS low_revenue,
+    {predicted} + quantile_cont({miss}, 0.9) AS high_revenue, count({miss}) AS origins
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY partner_type ORDER BY forecast_month) AS horizon
+    FROM ({_FORECAST})
+)
+LEFT JOIN ({_PAST_ERRORS}) USING (partner_type, horizon)
+GROUP BY partner_type, forecast_month, {predicted}"""
+    for method, predicted, miss in (
+        ("moving_average", "moving_avg_forecast", "average_miss"),
+        ("linear_regression", "linear_regression_forecast", "line_miss"),
+    )
+)
+
+HOLDOUT_MAE = f"""
+SELECT partner_type, n_months_history, avg(average_error) AS moving_avg_mae,
+    avg(line_error) AS linear_regression_mae
 FROM (SELECT DISTINCT partner_type, n_months_history FROM ({INDEX_SERIES}))
 LEFT JOIN (FROM ({_PAST_ERRORS}) WHERE is_last_origin) USING (partner_type)
 GROUP BY partner_type, n_months_history"""
 
+FORECAST_BACKTEST = f"""
+SELECT partner_type, n_months_history, round(h.moving_avg_mae, 2) AS moving_avg_mae,
+    round(h.linear_regression_mae, 2) AS linear_regression_mae,
+    CASE WHEN n_months_history < 7 THEN 'insufficient history to backtest'
+        WHEN h.moving_avg_mae < h.linear_regression_mae - 1e-6 THEN 'moving_average'
+        ELSE 'linear_regression' END AS better_method
+FROM ({HOLDOUT_MAE}) h"""
+
 RECOMMENDED_FORECAST = f"""
 SELECT partner_type, forecast_month, if(by_line, 'linear_regression', 'moving_average') AS method,
     if(by_line, linear_regression_forecast, moving_avg_forecast) AS forecast_revenue,
@@ -87,14 +117,15 @@ FROM ({REVENUE_FORECAST})
 JOIN (SELECT *, better_method = 'linear_regression' AS by_line FROM ({FORECAST_BACKTEST}))
 USING (partner_type)"""
 
+TOP_SERIES = f"""
+WITH everyone AS ({MONTHLY_TYPE_REVENUE})
+FROM everyone WHERE partner_type = (
+    SELECT partner_type FROM everyone GROUP BY partner_type
+    ORDER BY sum(revenue) DESC, partner_type LIMIT 1
+)"""
+
 FORECAST_CHART_SERIES = f"""
-WITH everyone AS ({MONTHLY_TYPE_REVENUE}),
-largest AS (
-    FROM everyone WHERE partner_type = (
-        SELECT partner_type FROM everyone GROUP BY partner_type
-        ORDER BY sum(revenue) DESC, partner_type LIMIT 1
-    )
-),
+WITH largest AS ({TOP_SERIES}),
 ahead AS ({_forecast("FROM largest", min_history=1)})
 SELECT partner_type, 'Actual' AS series, month, revenue::DOUBLE AS revenue FROM largest
 UNION ALL SELECT partner_type, 'Moving Avg Forecast', forecast_month, moving_avg_forecast FROM ahead

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators import commissions, dashboard, health, reconciliation, retention
+from tallystar.operators import commissions, dashboard, diagnosis, health, reconciliation, retention
 from tallystar.operators.rollups import partner_months
 from tallystar.plans import reporting
 from tallystar.queries.trial import RUN_ID, trial_warehouse
@@ -75,6 +75,11 @@ def health_trend_bars(
     return health.worst_first(dashboard.trend_direction(shown))
 
 
+def health_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four headline numbers."""
+    return dashboard.health_scorecards(partner_health(spark, data_dir))
+
+
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's donut: each segment's share of the partners."""
     return dashboard.segment_share(partner_health(spark, data_dir))
@@ -90,6 +95,16 @@ def health_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.segment_changes(*fact_and_partners(spark, data_dir))
 
 
+def health_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each partner's change stands out from its own month-to-month noise."""
+    return diagnosis.health_evidence(*fact_and_partners(spark, data_dir))
+
+
+def health_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's change in revenue, split into traffic, conversion rate and order value."""
+    return diagnosis.change_causes(*fact_and_partners(spark, data_dir))
+
+
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that sits with each health segment."""
     return retention.revenue_at_risk(*fact_and_partners(spark, data_dir))

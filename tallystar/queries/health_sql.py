@@ -73,6 +73,9 @@ FROM (
     FROM ({PARTNER_HEALTH}) GROUP BY ROLLUP (partner_type)
 )"""
 
+HEALTH_SCORECARDS = f"""
+SELECT total_partners, at_risk, growing, stagnant FROM ({HEALTH_DASHBOARD}) WHERE all_types"""
+
 HEALTH_TREND_BARS = f"""
 SELECT partner_id, partner_name, partner_type, pct_change, health_segment,
     ['declining', 'flat', 'growing'][sign(pct_change)::INT + 2] AS trend_direction
@@ -108,6 +111,47 @@ SELECT partner_id, as_of_month,
     {_SEGMENT} AS health_segment
 FROM totals QUALIFY previous_segment IS DISTINCT FROM health_segment"""
 
+HEALTH_EVIDENCE = f"""
+WITH halves AS (
+    SELECT partner_id, half, count(monthly_revenue) AS n, var_samp(monthly_revenue) AS variance
+    FROM ({SPLIT_ELAPSED}) GROUP BY ALL
+),
+measured AS (
+    SELECT h.*,
+        CASE WHEN a.n >= 4 AND b.n >= 4 THEN sqrt(a.variance / a.n + b.variance / b.n) END AS error
+    FROM ({PARTNER_HEALTH}) h
+    LEFT JOIN halves a ON a.partner_id = h.partner_id AND a.half = 'first'
+    LEFT JOIN halves b ON b.partner_id = h.partner_id AND b.half = 'second'
+)
+SELECT partner_id, partner_name, partner_type, pct_change, health_segment,
+    (second_half_avg_monthly_revenue - first_half_avg_monthly_revenue)::DECIMAL(22, 2)
+        AS monthly_change,
+    error AS standard_error,
+    CASE WHEN error IS NULL THEN 'too few months' WHEN abs(monthly_change) > 2 * error THEN 'clear'
+        ELSE 'within noise' END AS evidence
+FROM measured"""
+
+HEALTH_CHANGE_CAUSES = f"""
+WITH calendar AS (SELECT DISTINCT month, half FROM ({SPLIT_ELAPSED})),
+halves AS (
+    SELECT partner_id, half, sum(revenue) / count(DISTINCT month) AS earned,
+        sum(clicks) / count(DISTINCT month) AS traffic, sum(conversions) / sum(clicks) AS rate,
+        sum(revenue) / sum(conversions) AS basket
+    FROM fact_performance JOIN calendar ON month = date_trunc('month', click_date)
+    WHERE clicks IS NOT NULL AND conversions IS NOT NULL AND revenue IS NOT NULL
+    GROUP BY ALL HAVING sum(clicks) > 0 AND sum(conversions) > 0 AND sum(revenue) > 0
+),
+effects AS (
+    SELECT partner_id, b.earned - a.earned AS monthly_change,
+        if(abs(b.earned / a.earned - 1) < 1e-9, a.earned, monthly_change / ln(b.earned / a.earned))
+            AS weight,
+        weight * ln(b.traffic / a.traffic) AS traffic_effect,
+        weight * ln(b.rate / a.rate) AS conversion_rate_effect,
+        weight * ln(b.basket / a.basket) AS order_value_effect
+    FROM halves a JOIN halves b USING (partner_id) WHERE a.half = 'first' AND b.half = 'second'
+)
+SELECT * EXCLUDE (weight) FROM dim_partner JOIN effects USING (partner_id)"""
+
 _PARTNER_REVENUE = """
 SELECT partner_id, sum(revenue) AS revenue, sum(sum(revenue)) OVER () AS programme
 FROM fact_performance GROUP BY partner_id"""

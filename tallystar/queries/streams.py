@@ -1,7 +1,9 @@
 """Queries that replay a stored table through a streaming job and return what the job wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallystar.schemas import FACT
 from tallystar.sources.releases import Release, Store
 from tallystar.sources.tables import SCHEMAS, read_table, table_path
 from tallystar.sources.workspace import work_folder
@@ -14,6 +16,11 @@ def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return replay_table(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def _replay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    needed = StructType([FACT[name] for name in ("partner_id", "click_date", "revenue", "region")])
+    return replay_table(spark, table_path(data_dir, "fact_performance"), needed)
+
+
 def _run(job: StreamJob) -> Release:
     spark = job.rows.sparkSession
     return job.catch_up(Store(spark, work_folder(spark)))
@@ -52,7 +59,7 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_partner_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner health, kept current as facts arrive."""
     partners = read_table(spark, data_dir, "dim_partner")
-    job = monitors.track_partner_health(_replay(spark, data_dir, "fact_performance"), partners)
+    job = monitors.track_partner_health(_replay_revenue(spark, data_dir), partners)
     return _run(job).read(monitors.PARTNER_HEALTH)
 
 
@@ -64,11 +71,11 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's spells of activity."""
-    job = monitors.track_activity_spells(_replay(spark, data_dir, "fact_performance"))
+    job = monitors.track_activity_spells(_replay_revenue(spark, data_dir))
     return _run(job).read(monitors.ACTIVITY_SPELLS)
 
 
 def stream_dominant_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners with at least one percent of a region's revenue, found in bounded memory."""
-    job = dominance.track_dominant_partners(_replay(spark, data_dir, "fact_performance"))
+    job = dominance.track_dominant_partners(_replay_revenue(spark, data_dir))
     return dominance.dominant_partners(_run(job).read(dominance.REGION_SUMMARIES))

@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators import cleaning
 from tallystar.plans import maintenance
 from tallystar.plans.maintenance import IncrementalLoad
 from tallystar.queries.trial import RUN_ID, trial_warehouse
 from tallystar.sources.releases import Table
 from tallystar.sources.tables import read_table, read_tables
 from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE
+from tallystar.sources.workspace import materialize
+
+
+def _validated_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.validate(read_table(spark, data_dir, "feed_updates"))
 
 
 def _incremental_load(spark: SparkSession, data_dir: str, *stored: Table) -> IncrementalLoad:
-    updates = read_table(spark, data_dir, "feed_updates")
-    return IncrementalLoad(trial_warehouse(spark, data_dir, *stored), updates, RUN_ID)
+    warehouse = trial_warehouse(spark, data_dir, *stored)
+    return IncrementalLoad(warehouse, _validated_updates(spark, data_dir), RUN_ID)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, late and corrected rows into the fact; returns all of it, with each `change`."""
-    load = _incremental_load(spark, data_dir, FACT, DIM_CAMPAIGN)
+    warehouse = trial_warehouse(spark, data_dir, FACT, DIM_CAMPAIGN)
+    load = IncrementalLoad(warehouse, materialize(_validated_updates(spark, data_dir)), RUN_ID)
     load.set_aside()
     load.extend_campaigns()
     changes = load.merge_facts().select("fact_id", "change")

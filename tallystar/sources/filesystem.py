@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whatever storage Spark is configured for."""
 
 import hashlib
+from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -54,15 +55,35 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
-    storage, location = _locate(spark, path)
-    pending = location.suffix(f".{uuid4().hex}.pending")
-    stream = storage.create(pending, False)
+    pending = f"{path}.{uuid4().hex}.pending"
+    storage, location = _locate(spark, pending)
+    stream = storage.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if storage.exists(location) or not storage.rename(pending, location):
-        raise FileExistsError(path)
+    _move(spark, pending, path)
+
+
+def replace_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill a new path, then give that the `name` in `folder`; returns its path.
+
+    An earlier output stays in place until the new one is complete, and is then kept under
+    `_superseded`. Spark's own overwrite mode would delete it before the job has succeeded.
+    """
+    attempt, path = f"{name}.{uuid4().hex[:12]}", f"{folder}/{name}"
+    write(f"{folder}/_pending/{attempt}")
+    if exists(spark, path):
+        _move(spark, path, f"{folder}/_superseded/{attempt}")
+    _move(spark, f"{folder}/_pending/{attempt}", path)
+    return path
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    storage, destination = _locate(spark, target)
+    storage.mkdirs(destination.getParent())
+    if storage.exists(destination) or not storage.rename(_locate(spark, source)[1], destination):
+        raise FileExistsError(target)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,6 +81,24 @@ class Store:
         """One table as now published. Use `current` to read several consistently."""
         return self.current().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current release: superseded, abandoned or being written.
+
+        They may be deleted while no job is running on this root.
+        """
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table, live in self.current().folders.items()
+            for part in filesystem.list_names(self.spark, f"{self.root}/{table}")
+            for folder in self.folders_of(table, part) or [part]
+            if folder not in live
+        ]
+
+    def folders_of(self, table: str, part: str) -> list[str]:
+        """The partition folders inside a part of a table."""
+        names = filesystem.list_names(self.spark, f"{self.root}/{table}/{part}")
+        return [f"{part}/{name}" for name in names if "=" in name]
+
     def draft(self, run_id: str) -> "Draft":
         """Start the next release from the current one."""
         if not re.fullmatch(r"[\w.-]+", run_id, re.ASCII):
@@ -131,9 +149,12 @@ class Draft(Release):
         """Whether a run with this id was published before."""
         return self.run_id in self.runs
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.folders[table.name] = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, redistribute: bool = True) -> None:
+        """Make `rows` the whole table.
+
+        Turn `redistribute` off to save a shuffle when each task's rows fall in few partitions.
+        """
+        self.folders[table.name] = self._write(table, rows, redistribute)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
@@ -152,15 +173,15 @@ class Draft(Release):
         kept = [f for f in self.folders.get(table.name, []) if _partition(f) not in partitions]
         self.folders[table.name] = kept + self._write(table, change(stored))
 
-    def replace_once(self, table: Table, build: Callable[[], DataFrame]) -> None:
-        """`replace`, but take over the part if a stopped attempt at this run finished it."""
+    def resume(self, table: Table) -> bool:
+        """Take over the `replace` that a stopped attempt at this run finished; false if none did."""
         spark, home = self.store.spark, f"{self.store.root}/{table.name}"
         for part in filesystem.list_names(spark, home):
             ours = part.rpartition(".")[0] == f"part={self.run_id}"
             if ours and filesystem.exists(spark, f"{home}/{part}/_SUCCESS"):
                 self.folders[table.name] = self._folders_in(table, part)
-                return
-        self.replace(table, build())
+                return True
+        return False
 
     def retire(self, table: Table) -> None:
         """Leave the table out of this release."""
@@ -172,37 +193,33 @@ class Draft(Release):
         record = json.dumps({"runs": runs, "folders": self.folders}, indent=1)
         filesystem.create_text(self.store.spark, self.store.release_path(self.number), record)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, redistribute: bool = True) -> list[str]:
         part = f"part={self.run_id}.{uuid4().hex[:12]}"
-        rows = rows.select(*table.schema.names)
-        writer = rows.write
-        if table.partitioning:
-            writer = arrange_for_files(rows, table).write.partitionBy(table.partitioning.column)
+        writer = _writer(rows.select(*table.schema.names), table, redistribute)
         writer.parquet(f"{self.store.root}/{table.name}/{part}")
         return self._folders_in(table, part)
 
     def _folders_in(self, table: Table, part: str) -> list[str]:
-        if not table.partitioning:
-            return [part]
-        names = filesystem.list_names(self.store.spark, f"{self.store.root}/{table.name}/{part}")
-        return [f"{part}/{name}" for name in names if name.startswith(table.partitioning.column)]
+        return self.store.folders_of(table.name, part) if table.partitioning else [part]
 
 
-def arrange_for_files(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the partition column and distribute rows for few, evenly sized files per partition.
+def _writer(rows: DataFrame, table: Table, redistribute: bool) -> DataFrameWriter:
+    """A writer of few, evenly sized files per partition, each sorted by `cluster_by`.
 
-    With `cluster_by`, each file covers a narrow range of those columns, so Parquet's statistics
-    do the work of an index. A large partition or key spans several tasks either way.
+    Parquet's statistics on the sorted columns then do the work of an index. A large partition or
+    key is spread over several tasks.
     """
+    if not table.partitioning:
+        return rows.write
     column = table.partitioning.column
-    labelled = rows.withColumn(column, F.expr(table.partitioning.expression))
-    if not table.cluster_by:
-        return labelled.hint("rebalance", column)
     order = (column, *table.cluster_by)
-    ranged = labelled.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        *order, "_source"
-    )
-    return ranged.drop("_source").sortWithinPartitions(*order)
+    rows = rows.withColumn(column, F.expr(table.partitioning.expression))
+    if redistribute and table.cluster_by:
+        distinguished = rows.withColumn("_source", F.spark_partition_id())
+        rows = distinguished.repartitionByRange(*order, "_source").drop("_source")
+    elif redistribute:
+        rows = rows.hint("rebalance", column)
+    return rows.sortWithinPartitions(*order).write.partitionBy(column)
 
 
 def _partition(folder: str) -> str:

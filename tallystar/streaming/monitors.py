@@ -13,7 +13,7 @@ from tallystar.operators import cleaning, health, reports
 from tallystar.operators.rollups import partner_months
 from tallystar.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, PERCENT, RATE, TEXT, TIMESTAMP, schema
 from tallystar.sources.releases import Draft, Table
-from tallystar.sources.workspace import cached
+from tallystar.sources.workspace import cached, checkpoint
 from tallystar.streaming.runner import StreamJob
 
 MONTHLY_TREND = Table(
@@ -64,8 +64,7 @@ def track_partner_health(facts: DataFrame, partners: DataFrame) -> StreamJob:
     """
 
     def write_batch(draft: Draft, monthly: DataFrame) -> None:
-        with cached(monthly):
-            draft.replace(PARTNER_HEALTH, health.assess(monthly, partners))
+        draft.replace(PARTNER_HEALTH, health.assess(checkpoint(monthly), partners))
 
     return StreamJob(partner_months(facts), write_batch, "complete")
 
@@ -122,7 +121,8 @@ def track_activity_spells(facts: DataFrame, max_gap_days: int = 30) -> StreamJob
 
     def write_batch(draft: Draft, known: DataFrame) -> None:
         with cached(known):
-            silent_days = F.datediff(known.agg(F.max("last_date")).scalar(), "last_date")
+            (newest,) = known.agg(F.max("last_date")).first()
+            silent_days = F.datediff(F.lit(newest), "last_date")
             draft.replace(ACTIVITY_SPELLS, known.withColumn("ended", silent_days > max_gap_days))
 
     return StreamJob(spells, write_batch, "complete")

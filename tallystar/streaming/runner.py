@@ -35,6 +35,8 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
             else:
                 self.write_batch(draft, batch)
+                # Only the latest batch is ever replayed, so the earlier ones need no record.
+                draft.runs.clear()
                 draft.publish()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

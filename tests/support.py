@@ -37,7 +37,12 @@ FEED_ROW = {
 FACT_ROW = {**FEED_ROW, "campaign_id": 1, "clicks": 100, "conversions": 5}
 
 # These round doubles to cents, where two engines may take a near-tie differently.
-ROUNDED_DOUBLES = {"revenue_forecast", "forecast_backtest", "recommended_forecast", "feed_to_forecast"}
+ROUNDED_DOUBLES = {
+    "revenue_forecast",
+    "forecast_backtest",
+    "recommended_forecast",
+    "feed_to_forecast",
+}
 SORTED_RESULTS = {
     "partner_health",
     "partner_health_calendar",
@@ -175,7 +180,8 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(table_path(str(data_dir), name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

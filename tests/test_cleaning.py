@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallystar import schemas
-from tallystar.operators import cleaning, quarantine, star
+from tallystar.operators import cleaning, profiling, quarantine, star
 from tallystar.queries import quality
 from tallystar.schemas import FEED_COLUMNS
 from tests.support import duck, feed, feed_rows, records, sorted_tuples, table, tuples
@@ -119,3 +119,16 @@ def test_the_sample_depends_on_the_seed_only_and_favours_no_rows(spark):
     assert first == drawn(rows.repartition(5), 0)
     assert 50 < len(first & second) < 110
     assert all(70 < count < 130 for count in Counter(number // 500 for number in first).values())
+
+
+def test_lost_and_doubled_days_stand_out_from_their_weekday(spark):
+    mondays = {"2025-01-06": 4, "2025-01-13": 4, "2025-01-27": 9, "2025-02-03": 3, "junk": 1}
+    rows = feed(spark, *({"click_date": day} for day, size in mondays.items() for _ in range(size)))
+    days = sorted_tuples(profiling.daily_volume(rows, min_usual_rows=4))
+    assert [day[1:] for day in days] == [
+        (4, None, "unknown"),
+        (4, 4, "normal"),
+        (0, 4, "low"),
+        (9, 4, "high"),
+        (3, 4, "normal"),
+    ]

@@ -44,11 +44,12 @@ def test_from_a_csv_feed_to_reports_and_forecast(spark, run, tmp_path, caplog):
     run("report --warehouse ~warehouse --output ~reports")
     report = saved_rows(tmp_path / "reports/partner_health")
     changes = [float(row["pct_change"] or "inf") for row in report]
-    assert len(list((tmp_path / "reports").iterdir())) == 6 and changes == sorted(changes)
+    assert len(list(tmp_path.glob("reports/[a-z]*"))) == 6 and changes == sorted(changes)
 
     run("migrate --warehouse ~warehouse --extracts ~csv --target ~second")
+    extracts = "--fact-csv ~csv/fact_performance --partners-csv ~csv/dim_partner"
     with caplog.at_level(logging.INFO, "tallystar"):
-        run("health-from-csv --fact-csv ~csv/fact_performance --partners-csv ~csv/dim_partner --output ~a")
+        run(f"health-from-csv {extracts} --output ~a")
     assert f"Read {facts} facts and {len(report)} partners" in caplog.text
     run("health-from-feed --feed @performance_feed.parquet --output ~b")
     assert saved_rows(tmp_path / "a/partner_health") == report

@@ -96,3 +96,13 @@ def test_the_seasonal_forecast_agrees_with_numpy(spark, data_dir):
 def test_smoothing_takes_the_smallest_weights_on_a_tie(spark):
     predicted = time_series.smoothed_forecast(series(spark, flat=[5] * 7, short=[5] * 6))
     assert sorted_tuples(predicted) == [("flat", month(n), 0.1, 0.1, 5) for n in (7, 8, 9)]
+
+
+def test_ranges_correct_a_method_that_always_lags(spark):
+    ranges = fc.forecast_ranges(series(spark, line=range(0, 120, 10)))
+    shown = ("forecast_month", "method", "low_revenue", "high_revenue", "origins")
+    assert sorted_tuples(ranges, *shown) == [
+        (month(n), method, pytest.approx(10 * n), pytest.approx(10 * n), 6)
+        for n in (12, 13, 14)
+        for method in ("linear_regression", "moving_average")
+    ]

@@ -1,10 +1,11 @@
 """Partner health at its boundaries, and the reports built on it."""
 
+import math
 from decimal import Decimal
 
 import pytest
 
-from tallystar.operators import dashboard, health, reconciliation, retention
+from tallystar.operators import dashboard, diagnosis, health, reconciliation, retention
 from tallystar.operators.rollups import partner_months
 from tests.support import facts, month, monthly_facts, partners, sorted_tuples, table, tuples
 
@@ -101,3 +102,35 @@ def test_reconcile_finds_changed_and_one_sided_keys(spark):
         ("left", "a,b"),
         ("right", ""),
     ]
+
+
+def test_the_same_drop_is_clear_for_a_steady_partner_and_noise_for_an_erratic_one(spark):
+    series = {
+        "steady": [101, 99, 101, 99, 81, 79, 81, 79],
+        "erratic": [190, 10, 190, 10, 150, 10, 150, 10],
+        "sparse": [100, ..., ..., ..., 80, 80, 80, 80],
+    }
+    judged = diagnosis.health_evidence(monthly_facts(spark, series), partners(spark, *series))
+    assert sorted_tuples(judged, "partner_id", "monthly_change", "evidence") == [
+        ("erratic", -20, "within noise"),
+        ("sparse", -20, "too few months"),
+        ("steady", -20, "clear"),
+    ]
+
+
+def test_causes_add_up_to_the_change_even_when_they_cancel(spark):
+    later = {"click_date": "2025-02-15"}
+    fact = facts(
+        spark,
+        {"partner_id": "a"},
+        {"partner_id": "a", "clicks": 20, "conversions": 1, "revenue": 10, **later},
+        {"partner_id": "b"},
+        {"partner_id": "b", "clicks": 200, **later},
+        {"partner_id": "c"},
+    )
+    causes = sorted_tuples(diagnosis.change_causes(fact, partners(spark, *"abc")))
+    doubled = 50 * math.log(2)
+    assert [row[3:] for row in causes] == [
+        pytest.approx((-40, -40, 0, 0)),
+        pytest.approx((0, doubled, -doubled, 0)),
+    ]

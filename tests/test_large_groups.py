@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def skewed(spark):
     draw = random.Random(3)
     keys = draw.choices(["hot", None, *"abcdefghij"], weights=[20, 6, *[1] * 10], k=1200)
-    rows = [(key, n, draw.randrange(-5, 9), n if n % 400 == 7 else None) for n, key in enumerate(keys)]
+    rows = [(k, n, draw.randrange(-5, 9), n if n % 400 == 7 else None) for n, k in enumerate(keys)]
     return table(spark, "key string, n bigint, amount bigint, rare bigint", rows)
 
 
@@ -46,11 +46,13 @@ def test_sliced_windows_equal_plain_ones(skewed, by):
         ordered.with_previous(totals, "before", F.col("rare")), "after", F.col("rare")
     )
     window = Window.partitionBy(*by).orderBy("n")
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    later = window.rowsBetween(1, Window.unboundedFollowing)
     plain = skewed.select(
         "n",
         F.sum("amount").over(window).alias("total"),
-        F.last("rare", True).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("rare", True).over(window.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+        F.last("rare", True).over(earlier).alias("before"),
+        F.first("rare", True).over(later).alias("after"),
     )
     assert sorted_tuples(around, *plain.columns) == sorted_tuples(plain)
 

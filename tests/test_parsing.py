@@ -108,7 +108,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
     big = 10**19
     pairs = [(1, 8), (-1, 8), (1, -8), (2, 3), (1, 2000), (big // 8 - 1, big), (big // 8, big + 1)]
     rows = table(spark, "a decimal(22,2), b decimal(22,2)", [*pairs, (1, 0), (None, 1), (1, None)])
-    expected = [(half_away(Fraction(a, b), 2), half_away(Fraction(100 * a, b), 1)) for a, b in pairs]
+    fractions = [Fraction(a, b) for a, b in pairs]
+    expected = [(half_away(value, 2), half_away(100 * value, 1)) for value in fractions]
     quotients = rows.select(ratio("a", "b", 2).alias("ratio"), percent("a", "b", 1).alias("pct"))
     assert tuples(quotients) == expected + [(None, None)] * 3
 

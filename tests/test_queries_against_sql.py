@@ -2,12 +2,26 @@
 
 import pytest
 
+from tallystar.queries import predictions
 from tallystar.queries.catalog import QUERIES
 from tests.support import assert_matches_statement, settings, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
+def test_only_models_samples_sketches_and_csv_parsing_lack_a_statement():
+    unstated = {name for name in QUERIES if name not in STATED}
+    assert {name for name in unstated if not hasattr(predictions, name)} == {
+        "feed_files_landing",
+        "stream_file_ingest",
+        "quarantine_review_sample",
+        "approx_active_partners",
+        "approx_revenue_quantiles",
+        "stream_dominant_partners",
+        "seasonal_forecast",
+    }
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, data_root, name):
     assert_matches_statement(spark, name, data_root / "sf0.01")

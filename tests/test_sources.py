@@ -41,6 +41,13 @@ def test_typed_values_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
     assert sorted_tuples(saved) == sorted_tuples(written)
 
 
+def test_a_failed_export_leaves_the_earlier_output(spark, tmp_path):
+    saved = extracts.save_report(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        extracts.export_csv(spark.range(3).selectExpr("1 div id AS id"), str(tmp_path), "numbers")
+    assert saved.count() == 3
+
+
 def test_extracts_from_other_tools_may_have_a_byte_order_mark_and_crlf(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes('\ufeffcampaign_id,campaign_name\r\n1,a\r\n2,"b,c"\r\n'.encode())
     rows = extracts.read_typed_csv(spark, str(tmp_path), schemas.DIM_CAMPAIGN)
@@ -120,10 +127,14 @@ def test_a_run_id_cannot_lead_out_of_the_store(spark, tmp_path):
 def test_a_rewrite_touches_only_its_partitions_and_drops_emptied_ones(spark, tmp_path):
     draft = Store(spark, str(tmp_path)).draft("one")
     draft.replace(FACT, facts(spark, {"click_date": "2025-01-05"}, {"click_date": "2025-02-05"}))
-    _, february = draft.folders[FACT.name]
+    january, february = draft.folders[FACT.name]
     draft.rewrite(FACT, {"2025-01-01"}, lambda stored: stored.where("fact_id != 1"))
     assert draft.folders[FACT.name] == [february]
     assert tuples(draft.read(FACT), "click_date") == [(date(2025, 2, 5),)]
+    draft.publish()
+    unused = draft.store.unused_folders()
+    assert any(path.endswith(january) for path in unused)
+    assert not any(f"{draft.store.root}/{FACT.name}/{february}".startswith(path) for path in unused)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from tallystar import schemas
-from tallystar.operators import audits, incremental, star
+from tallystar.operators import audits, cleaning, incremental, star
 from tallystar.plans import maintenance, transfer
 from tallystar.plans.load import FullLoad, IntegrityError
-from tallystar.plans.maintenance import IncrementalLoad
+from tallystar.plans.maintenance import IncrementalLoad, apply_updates
 from tallystar.sources import warehouse as tables
 from tallystar.sources.warehouse import DIM_PARTNER, FACT, LANDING, QUARANTINE, STAR, Warehouse
 from tests.support import facts, feed, partners, sorted_tuples, table, tuples, updates
@@ -94,7 +94,7 @@ def test_updates_reach_every_table_at_once(spark, warehouse):
         {"row_id": None, "partner_name": "Renamed"},
     )
     _, february = warehouse.current().folders[FACT.name]
-    IncrementalLoad(warehouse, sent, "week-1").run()
+    apply_updates(warehouse, sent, "week-1")
 
     release = warehouse.current()
     assert sorted_tuples(release.read(FACT), "fact_id", "campaign_id", "click_date", "revenue") == [
@@ -117,23 +117,23 @@ def test_updates_reach_every_table_at_once(spark, warehouse):
 def test_updates_can_be_stopped_and_applied_again(spark, warehouse):
     sent = updates(spark, {"revenue": "7", "campaign": "Autumn"}, {"row_id": "3"}, BROKEN)
     before = contents(warehouse)
-    stopped = IncrementalLoad(warehouse, sent, "week-1")
+    stopped = IncrementalLoad(warehouse, cleaning.validate(sent), "week-1")
     stopped.set_aside()
     stopped.extend_campaigns()
     stopped.merge_facts()
     assert contents(warehouse) == before
 
-    IncrementalLoad(warehouse, sent, "week-1").run()
+    apply_updates(warehouse, sent, "week-1")
     merged = (*STAR, tables.MONTHLY_LEDGER, tables.RECOVERED_ROWS)
     once = contents(warehouse, *merged, QUARANTINE)
-    IncrementalLoad(warehouse, sent, "week-1").run()
+    apply_updates(warehouse, sent, "week-1")
     assert contents(warehouse, *merged, QUARANTINE) == once
-    IncrementalLoad(warehouse, sent, "week-1-sent-again").run()
+    apply_updates(warehouse, sent, "week-1-sent-again")
     assert contents(warehouse, *merged) == once[:-1]
 
 
 def test_a_full_load_retires_the_ledger_of_the_old_fact(spark, warehouse):
-    IncrementalLoad(warehouse, updates(spark, {}), "week-1").run()
+    apply_updates(warehouse, updates(spark, {}), "week-1")
     FullLoad(warehouse, feed(spark, {"partner_id": "P9"}), "second").run()
     assert warehouse.read(tables.MONTHLY_LEDGER).isEmpty()
 
@@ -167,7 +167,8 @@ def test_deduplication_accounts_for_every_removed_row(spark, tmp_path):
 def test_lineage_runs_reach_the_ends_of_bigint(spark):
     low, high = -(2**63), 2**63 - 1
     fact = facts(spark, *({"source_row_id": n} for n in [low, -1, *range(62, 130), high, None]))
-    rejects = table(spark, schemas.QUARANTINE, [(n,) for n in [low, 0, *range(63, 129), high, None]])
+    rejected = [low, 0, *range(63, 129), high, None]
+    rejects = table(spark, schemas.QUARANTINE, [(n,) for n in rejected])
     assert sorted_tuples(audits.lineage_gaps(fact, rejects)) == [
         ("in_both", low, low, 1),
         ("in_both", 63, 128, 66),
