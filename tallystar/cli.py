@@ -211,7 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--csv", action="store_true", help="the input is CSV")
         return options
 
-    for options in (command(run_load, "feed", "warehouse"), command(run_update, "updates", "warehouse")):
+    for run, source in ((run_load, "feed"), (run_update, "updates")):
+        options = command(run, source, "warehouse")
         options.add_argument("--run-id", help="names the load; by default its input files do")
     command(run_import, "data", "warehouse")
     command(run_land_files, "files", "warehouse")

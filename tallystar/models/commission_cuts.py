@@ -7,6 +7,7 @@ from tallystar.functions.arithmetic import money_sum
 from tallystar.functions.dates import month_number
 from tallystar.operators.commissions import paired_amounts
 from tallystar.operators.rollups import partner_months
+from tallystar.operators.skew import lookup_join
 from tallystar.schemas import MONEY_TOTAL
 from tallystar.sources.workspace import checkpoint
 
@@ -86,8 +87,7 @@ def commission_cut_effect(
     # A few cut partners can agree by chance, so they count as no steadier than their peers.
     variance = F.greatest(F.variance(growth - F.col("usual")), F.avg("usual_variance"))
     types = (
-        observed.where("month = first_cut")
-        .join(usual, "peers")
+        lookup_join(observed.where("month = first_cut"), usual, "peers")
         .groupBy("partner_type")
         .agg(
             F.count("*").alias("cut_partners"),

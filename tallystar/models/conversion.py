@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_of
-from tallystar.operators.skew import salted_join
+from tallystar.operators.skew import lookup_join, with_group_figures
 from tallystar.sources.workspace import cached, materialize
 
 CONTEXT = ("campaign_id", "device_type", "region")
@@ -48,7 +48,7 @@ def campaign_lift(fact: DataFrame, tolerance: float = 0.0005, max_passes: int =
             lifts = campaigns.select(
                 "campaign_id", lift.alias("lift"), F.col("corrected").alias("previous")
             )
-            trial, streak = cells.join(lifts, "campaign_id"), streak + 1
+            trial, streak = lookup_join(cells, lifts, "campaign_id"), streak + 1
     raise RuntimeError(f"campaign lifts did not converge in {max_passes} passes")
 
 
@@ -87,8 +87,8 @@ class ConversionModel:
     effects: DataFrame
 
     def predict(self, facts: DataFrame) -> DataFrame:
-        """Add `predicted_rate`. Unknown partners get the overall rate; unknown levels do nothing."""
-        rated = salted_join(facts, self.partner_rates, "partner_id", "left")
+        """Add `predicted_rate`. Unseen partners get the overall rate; unseen levels do nothing."""
+        rated = lookup_join(facts, self.partner_rates, "partner_id", "left")
         rate = F.coalesce("rate", F.lit(self.overall_rate)) * F.col("effect")
         return _with_effect(rated, self.effects).select(
             *facts.columns, F.least(rate, F.lit(1.0)).alias("predicted_rate")
@@ -143,8 +143,8 @@ def _cells(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _shrunk(conversions: Column, exposure: Column, prior: Column) -> Column:
     """The posterior mean of a Poisson rate under a gamma prior with mean `prior`."""
-    expected = F.zeroifnull(exposure) * prior
-    return prior * (F.zeroifnull(conversions) + _PRIOR_CONVERSIONS) / (expected + _PRIOR_CONVERSIONS)
+    observed, expected = F.zeroifnull(conversions), F.zeroifnull(exposure) * prior
+    return prior * (observed + _PRIOR_CONVERSIONS) / (expected + _PRIOR_CONVERSIONS)
 
 
 def _partner_rates(cells: DataFrame, partners: DataFrame, overall: float) -> DataFrame:
@@ -157,10 +157,8 @@ def _partner_rates(cells: DataFrame, partners: DataFrame, overall: float) -> Dat
         )
         .join(partners.select("partner_id", "partner_type"), "partner_id", "full")
     )
-    types = totals.groupBy(F.col("partner_type").alias("type")).agg(
-        _shrunk(F.sum(conversions), F.sum(exposure), F.lit(overall)).alias("type_rate")
-    )
-    return totals.join(types, F.col("partner_type").eqNullSafe(F.col("type"))).select(
+    type_rate = _shrunk(F.sum(conversions), F.sum(exposure), F.lit(overall)).alias("type_rate")
+    return with_group_figures(totals, "partner_type", type_rate).select(
         "partner_id", _shrunk(conversions, exposure, F.col("type_rate")).alias("rate")
     )
 
@@ -185,5 +183,5 @@ def _with_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
             F.col("effect").alias("own"),
         )
         combined = F.col("effect") * F.coalesce("own", F.lit(1.0))
-        rows = rows.join(levels, factor, "left").withColumn("effect", combined).drop("own")
+        rows = lookup_join(rows, levels, factor, "left").withColumn("effect", combined).drop("own")
     return rows

@@ -84,7 +84,8 @@ def decline_risk(
     total, declines = training.agg(F.count("*"), F.count_if("declined")).first()
     if 0 < declines < total:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(latest).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        risk = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(latest).withColumn("risk", risk)
     else:
         scored = latest.withColumn("risk", F.lit((declines + 1) / (total + 2)))
     return scored.select("partner_id", "prior_revenue", "outcome_revenue", "declined", "risk")

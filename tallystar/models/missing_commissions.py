@@ -8,40 +8,37 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import RULES, lacks_any
 from tallystar.operators.commissions import basis_points, rate_quartiles
-from tallystar.operators.skew import salted_join
+from tallystar.operators.skew import lookup_join
 from tallystar.sources.workspace import materialize
 
-_CONTEXT = ("partner_id", "quarter", "partner_type")
-
 # The peer groups whose median rate is tried in turn, with the rows each needs. The quarter
 # follows a change of terms; medians ignore payment errors.
-_PEER_GROUPS = ((["partner_id", "quarter"], 3), (["partner_id"], 1), (["partner_type"], 1))
+_PEER_GROUPS = ((["partner_id", "quarter"], 3), (["partner_id"], 1), (["partner_type"], 1), ([], 1))
 
 
 def estimate_commissions(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add `estimated_commission`: revenue times the median rate of the closest training peers."""
-    quarter = F.trunc("click_date", "quarter")
-    rate = basis_points(F.col("commission_paid"), F.col("revenue"))
-    rated = training.where("revenue > 0").withColumns({"quarter": quarter, "rate": rate})
-    asked = rows.withColumn("quarter", quarter).select(
-        *rows.columns, F.struct(*_CONTEXT).alias("context")
-    )
+    quarter = F.trunc("click_date", "quarter").alias("quarter")
+    context = F.struct("partner_id", quarter, "partner_type").alias("context")
+    rate = basis_points(F.col("commission_paid"), F.col("revenue")).alias("rate")
+    asked, rated = rows.select("*", context), training.where("revenue > 0").select(context, rate)
 
-    contexts, medians = asked.select("context.*").distinct(), []
+    rates = asked.select("context").distinct().withColumn("rate", F.lit(None).cast("bigint"))
     for keys, min_rows in _PEER_GROUPS:
-        medians.append(f"median_by_{keys[-1]}")
-        peers = rate_quartiles(rated, keys).where(F.col("rows") >= min_rows)
-        contexts = contexts.join(peers.select(*keys, peers["median"].alias(medians[-1])), keys, "left")
-    everyone = rated.agg(F.zeroifnull(F.percentile_approx("rate", 0.5))).scalar()
-    rates = contexts.select(
-        F.struct(*_CONTEXT).alias("context"), F.coalesce(*medians, everyone).alias("rate")
-    )
+        peers = rate_quartiles(rated.withColumn("peers", _peer_key(keys)), ["peers"])
+        usual = materialize(peers.where(F.col("rows") >= min_rows).select("peers", "median"))
+        matched = lookup_join(rates.withColumn("peers", _peer_key(keys)), usual, "peers", "left")
+        rates = matched.select("context", F.coalesce("rate", "median").alias("rate"))
     estimate = F.greatest(F.col("revenue").cast("double") * F.col("rate") / 10_000, F.lit(0.0))
-    return salted_join(asked, rates, "context").select(
+    return lookup_join(asked, rates, "context").select(
         *rows.columns, estimate.alias("estimated_commission")
     )
 
 
+def _peer_key(keys: list[str]) -> Column:
+    return F.struct(*(F.col("context")[key].alias(key) for key in keys)) if keys else F.lit("all")
+
+
 def estimate_missing(validated: DataFrame, hold_out_every: int = 20) -> DataFrame:
     """Estimates for the rows that lack only a commission, and for a test set of clean rows.
 

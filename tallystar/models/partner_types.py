@@ -74,7 +74,8 @@ def infer_partner_types(
         .otherwise("training")
     )
     known = checkpoint(partner_traits(fact).join(partners, "partner_id").withColumn("role", roles))
-    return classify_partners(known.where(role != "training"), known.where(role == "training")).select(
+    asked, training = known.where(role != "training"), known.where(role == "training")
+    return classify_partners(asked, training).select(
         "partner_id",
         role,
         F.when(role == "held_out", kind).alias("known_type"),

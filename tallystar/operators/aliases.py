@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import money_sum
-from tallystar.operators.skew import salted_join
-from tallystar.sources.workspace import checkpoint, materialize
+from tallystar.operators.skew import lookup_join, with_group_figures
+from tallystar.sources.workspace import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -25,21 +25,17 @@ def alias_groups(clean: DataFrame) -> DataFrame:
     # Each id is linked to the least id of its name, not to every id that shares it.
     named = spellings.where("form != ''").select(F.col("partner_id").alias("high"), "form")
     first_users = named.groupBy("form").agg(F.min("high").alias("low"))
-    links = salted_join(named, first_users, "form").where("high != low").drop("form")
+    links = lookup_join(named, first_users, "form").where("high != low").drop("form")
     roots = connected_components(links).toDF("partner_id", "root")
 
-    members = checkpoint(
+    members = (
         spellings.groupBy("partner_id")
         .agg(F.sum("revenue").alias("revenue"))
         .join(roots, "partner_id", "left")
         .select("partner_id", F.coalesce("root", "partner_id").alias("group_id"), "revenue")
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), money_sum("revenue").alias("group_revenue")
-    )
-    return salted_join(members.drop("revenue"), groups, "group_id").select(
-        "partner_id", *groups.columns
-    )
+    figures = (F.count("*").alias("group_size"), money_sum("revenue").alias("group_revenue"))
+    return with_group_figures(members, "group_id", *figures).drop("revenue")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,13 +56,13 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's least neighbour."""
-    onward = salted_join(links, _least_neighbours(links, "low"), "low", "left")
+    onward = lookup_join(links, _least_neighbours(links, "low"), "low", "left")
     return onward.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
-    around = salted_join(links, _least_neighbours(links, "high"), "high")
+    around = lookup_join(links, _least_neighbours(links, "high"), "high")
     return around.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -6,20 +6,17 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import exact, money_sum, percent
 from tallystar.operators import health
 from tallystar.operators.rollups import partner_months, partner_totals, with_partners
-from tallystar.operators.skew import salted_join
+from tallystar.operators.skew import lookup_join, with_group_figures
 from tallystar.schemas import DIM_PARTNER, RATE
 
 
 def effective_commission_rate(fact: DataFrame, partners: DataFrame) -> DataFrame:
     """Each known partner's commission in percent of its revenue, against that of its type."""
     totals = partner_totals(fact, money_sum("commission_paid").alias("total_commission"))
-    known = totals.join(partners, "partner_id")
-    type_rates = known.groupBy(F.col("partner_type").alias("type")).agg(
-        percent(F.sum("total_commission"), F.sum("total_revenue"), 2).alias("type_rate_pct")
-    )
+    type_rate = percent(F.sum("total_commission"), F.sum("total_revenue"), 2).alias("type_rate_pct")
     gap = F.col("effective_rate_pct") - F.col("type_rate_pct")
     return (
-        known.join(type_rates, F.col("partner_type").eqNullSafe(F.col("type")))
+        with_group_figures(totals.join(partners, "partner_id"), "partner_type", type_rate)
         .select(
             *DIM_PARTNER.names,
             "total_revenue",
@@ -115,7 +112,7 @@ def commission_outliers(
     reach = F.greatest(upper - lower, F.lit(round(min_spread_pct * 100))) * spreads
     in_percent = {"rate_pct": rate, "lower_quartile_pct": lower, "upper_quartile_pct": upper}
     return (
-        salted_join(rated, usual, "partner_id")
+        lookup_join(rated, usual, "partner_id")
         .where((rate < lower - reach) | (rate > upper + reach))
         .select(
             "fact_id",

@@ -70,7 +70,7 @@ def change_causes(fact: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def _factors(half: str) -> Column:
-    """Aggregate: one half's average monthly revenue and its factors, or null unless all are positive."""
+    """Aggregate: a half's average monthly revenue and its factors; null unless all are above 0."""
     clicks, conversions, revenue = (
         F.sum(in_half(half, name)).cast("double")
         for name in ("clicks", "conversions", "monthly_revenue")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.functions.dates import month_of
 from tallystar.operators import ordered
+from tallystar.operators.skew import lookup_join
 from tallystar.operators.star import campaign_names, with_campaign_ids
 from tallystar.schemas import DIM_PARTNER, FACT, FACT_EXTRACT
 from tallystar.sources.workspace import checkpoint
@@ -79,7 +80,7 @@ def partner_history(partners: DataFrame, updates: DataFrame) -> DataFrame:
 
 def superseded_facts(fact: DataFrame, current: DataFrame) -> DataFrame:
     """The stored facts that the `current_rows` replace."""
-    return fact.join(current.select("source_row_id"), "source_row_id", "left_semi")
+    return lookup_join(fact, current.select("source_row_id"), "source_row_id", "left_semi")
 
 
 def fact_changes(
@@ -113,7 +114,7 @@ def fact_changes(
 
 def apply_fact_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact with the `fact_changes` in place of every row of the same source row number."""
-    kept = fact.join(changes.select("source_row_id"), "source_row_id", "left_anti")
+    kept = lookup_join(fact, changes.select("source_row_id"), "source_row_id", "left_anti")
     return kept.select(*FACT.names).unionByName(changes.select(*FACT.names))
 
 
@@ -136,7 +137,10 @@ def apply_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         ledger.unionByName(changes)
         .groupBy("partner_id", "month")
-        .agg(F.sum("fact_rows").alias("fact_rows"), money_or_zero(F.sum("revenue")).alias("revenue"))
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            money_or_zero(F.sum("revenue")).alias("revenue"),
+        )
         .where("fact_rows != 0")
     )
 

@@ -106,9 +106,8 @@ def attribute_conflicts(clean: DataFrame) -> DataFrame:
         F.struct(F.max("source_row_id"), name, kind).alias("last"),
     )
     # Clean rows always have a name and a type, so a null tells the two grouping sets apart.
-    attributes = spellings.groupingSets([[partner, name], [partner, kind]], partner, name, kind).agg(
-        F.sum("rows").alias("rows"), F.max("last").alias("last")
-    )
+    by_either = spellings.groupingSets([[partner, name], [partner, kind]], partner, name, kind)
+    attributes = by_either.agg(F.sum("rows").alias("rows"), F.max("last").alias("last"))
     rows, known = F.col("rows"), kind != UNKNOWN
     partners = attributes.groupBy(partner).agg(
         F.sum(F.when(name.isNotNull(), rows)).alias("clean_rows"),

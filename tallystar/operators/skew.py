@@ -1,40 +1,51 @@
-"""Look up a row per key when both sides are large and a few keys hold much of the data."""
-
-import math
+"""Look up a row per key when a few keys may hold much of the data."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Any key outside this many most frequent ones has under a thousandth of the rows. Adaptive
-# execution splits what skew is left.
-MAX_HOT_KEYS = 1000
+from tallystar.sources.workspace import checkpoint
+
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`rows.join(lookup, key, how)` with no task holding all rows of a hot key.
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The hashes of the keys that overfill a shuffle partition, with the partitions each needs.
+    A lookup within Spark's broadcast limit is broadcast. A larger one is joined on a salted key,
+    which costs one more pass over the key, so `rows` should be cheap to read again.
 
-    One pass over the key with a fixed-size sketch. An inexact count can only cost balance.
+    `how` is inner or one of the left joins. Make `key` a struct to match on several columns;
+    nulls inside a struct equal each other.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    scattered, copied = salt(rows, lookup, key)
+    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def hot_keys(rows: DataFrame, key: str) -> pa.Table:
+    """The `_digest` of each key that overfills a shuffle partition, and the `_splits` it needs.
+
+    There are fewer such keys than partitions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k(xxhash64(`{key}`), {MAX_HOT_KEYS})"
-    ).first()
-    needs = {digest: math.ceil(partitions * count / total) for digest, count in frequent}
-    return {digest: splits for digest, splits in needs.items() if splits > 1}
+    counts = rows.groupBy(F.xxhash64(key).alias("_digest")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needs = counts.select("_digest", F.ceil(share * partitions).alias("_splits"))
+    return needs.where("_splits > 1").toArrow()
 
 
 def salt(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides: hot rows are scattered, and their lookup row is copied to each."""
-    hot = hot_keys(rows, key)
-    if not hot:
-        return rows.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
-    splits = rows.sparkSession.createDataFrame(
-        pa.table({"_digest": list(hot), "_splits": list(hot.values())})
-    )
+    hot = rows.sparkSession.createDataFrame(hot_keys(rows, key))
 
     def with_splits(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(splits), F.xxhash64(key) == F.col("_digest"), "left")
+        return side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
 
     scattered = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_splits"))
     copies = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_splits") - 1)))
@@ -44,11 +55,10 @@ def salt(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataF
     )
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`rows.join(lookup, key, how)` with no task holding all rows of a hot key.
+def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Add aggregates over each row's `key` group, as a window would, but for groups of any size.
 
-    `how` is inner or one of the left joins. Make `key` a struct to match on several columns;
-    nulls inside a struct equal each other.
+    Null is a key like any other.
     """
-    scattered, copied = salt(rows, lookup, key)
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+    keyed = checkpoint(rows.withColumn("_key", F.struct(key)))
+    return lookup_join(keyed, keyed.groupBy("_key").agg(*figures), "_key").drop("_key")

@@ -22,7 +22,7 @@ from tallystar.sources.warehouse import (
     REMOVED_COPIES,
     UNNUMBERED_UPDATES,
 )
-from tallystar.sources.workspace import materialize
+from tallystar.sources.workspace import checkpoint, materialize
 
 
 def apply_updates(warehouse: Store, updates: DataFrame, run_id: str) -> None:
@@ -79,7 +79,8 @@ class IncrementalLoad:
 
     def merge_partners(self) -> DataFrame:
         """Overwrite names and types with the latest; returns the dimension with its `change`."""
-        merged = materialize(incremental.upsert_partners(self._before.read(DIM_PARTNER), self._clean))
+        stored = self._before.read(DIM_PARTNER)
+        merged = checkpoint(incremental.upsert_partners(stored, self._clean))
         self._draft.replace(DIM_PARTNER, merged)
         return merged
 
@@ -143,7 +144,7 @@ def rebuild_partner_history(
 
 
 def deduplicate_fact(store: Store, run_id: str) -> DataFrame:
-    """Write a copy of the fact without repeated figures, and the rows left out; returns the copy."""
+    """Write the fact without repeated figures, and the rows left out; returns the former."""
     draft = store.draft(run_id)
     fact = draft.read(FACT)
     draft.replace(DISTINCT_FACT, audits.deduplicate(fact))

@@ -1,8 +1,6 @@
 """Jobs that save reports. Each output is a named subfolder, which a rerun replaces."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +8,21 @@ from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.functions.arithmetic import money_sum
-from tallystar.operators import cleaning, concentration, dashboard, health, quarantine, reports, star
+from tallystar.functions.dates import month_of
+from tallystar.operators import (
+    cleaning,
+    concentration,
+    dashboard,
+    health,
+    quarantine,
+    reports,
+    star,
+)
 from tallystar.operators import forecasting as fc
 from tallystar.operators.rollups import monthly_partner_revenue, partner_months
 from tallystar.plans.load import append_quarantine
 from tallystar.session import side_by_side
-from tallystar.sources.extracts import read_typed_csv, save_report
+from tallystar.sources.extracts import csv_header, read_typed_csv, save_report
 from tallystar.sources.releases import Release, Store, Table
 from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE
 from tallystar.sources.workspace import checkpoint, materialize
@@ -24,40 +31,44 @@ log = logging.getLogger(__name__)
 
 DASHBOARD_HEALTH = Table("dashboard_partner_health", health.HEALTH)
 
-
-@dataclass(frozen=True)
-class Report:
-    """How a business report is built, from which tables, and the column summed to control it."""
-
-    build: Callable[..., DataFrame]
-    inputs: tuple[Table, ...]
-    control_column: str = "total_revenue"
+# The column whose sum controls a saved report, where that is not `total_revenue`.
+_CONTROL_COLUMNS = {
+    "partner_health": "second_half_avg_monthly_revenue",
+    "quarantine_report": "num_rows",
+}
 
 
-BUSINESS_REPORTS = {
-    "partner_health": Report(
-        health.partner_health, (FACT, DIM_PARTNER), "second_half_avg_monthly_revenue"
-    ),
-    "revenue_concentration": Report(concentration.revenue_concentration, (FACT, DIM_PARTNER)),
-    "campaign_effectiveness": Report(reports.campaign_effectiveness, (FACT, DIM_CAMPAIGN)),
-    "partner_type_roi": Report(reports.partner_type_roi, (FACT, DIM_PARTNER)),
-    "quarantine_report": Report(quarantine.quarantine_report, (QUARANTINE,), "num_rows"),
-    "monthly_trend": Report(reports.monthly_trend, (FACT,)),
-}
+def business_reports(warehouse: Release) -> dict[str, DataFrame]:
+    """The six standing reports by name, all from one release.
+
+    Four need no more detail than partner and month. They share one rollup of that grain, which
+    has the fact's columns and so stands in for it.
+    """
+    fact, partners = warehouse.read(FACT), warehouse.read(DIM_PARTNER)
+    by_month = fact.groupBy("partner_id", month_of("click_date").alias("click_date"))
+    rollup = materialize(by_month.agg(*(F.sum(name).alias(name) for name in schemas.MEASURES)))
+    campaigns, rejects = warehouse.read(DIM_CAMPAIGN), warehouse.read(QUARANTINE)
+    return {
+        "partner_health": health.partner_health(rollup, partners),
+        "revenue_concentration": concentration.revenue_concentration(rollup, partners),
+        "campaign_effectiveness": reports.campaign_effectiveness(fact, campaigns),
+        "partner_type_roi": reports.partner_type_roi(rollup, partners),
+        "quarantine_report": quarantine.quarantine_report(rejects),
+        "monthly_trend": reports.monthly_trend(rollup),
+    }
 
 
 def run_business_reports(warehouse: Release, output: str) -> DataFrame:
-    """Save all six reports from one release; returns each saved one's row count and control sum."""
+    """Save the `business_reports`; returns each saved one's row count and control total."""
 
-    def save(name: str, report: Report) -> DataFrame:
-        saved = save_report(report.build(*map(warehouse.read, report.inputs)), output, name)
-        return saved.agg(
+    def save(name: str, report: DataFrame) -> DataFrame:
+        return save_report(report, output, name).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            money_sum(report.control_column).alias("control_total"),
+            money_sum(_CONTROL_COLUMNS.get(name, "total_revenue")).alias("control_total"),
         )
 
-    saves = (partial(save, name, report) for name, report in BUSINESS_REPORTS.items())
+    saves = (partial(save, *named) for named in business_reports(warehouse).items())
     return reduce(DataFrame.union, side_by_side(warehouse.store.spark, *saves))
 
 
@@ -73,9 +84,13 @@ def refresh_dashboard(warehouse: Store, run_id: str) -> DataFrame:
 def health_from_extracts(
     spark: SparkSession, fact_csv: str, partners_csv: str, output: str
 ) -> DataFrame:
-    """Save partner health from two CSV extracts; returns the partners per saved segment."""
+    """Save partner health from two CSV extracts; returns the partners per saved segment.
+
+    The fact's extract may come with or without `fact_id` and `loaded_at`.
+    """
     partners = read_typed_csv(spark, partners_csv, schemas.DIM_PARTNER)
-    fact = read_typed_csv(spark, fact_csv, schemas.FACT_EXTRACT)
+    keyed = "fact_id" in csv_header(spark, fact_csv)
+    fact = read_typed_csv(spark, fact_csv, schemas.FACT if keyed else schemas.FACT_EXTRACT)
     # The rollup also counts the facts, so the large extract is parsed once.
     monthly = checkpoint(partner_months(fact, F.count("*").alias("facts")))
     facts_read = monthly.agg(F.zeroifnull(F.sum("facts"))).first()[0]
@@ -118,7 +133,9 @@ def forecast_from_feed(
 def _summarize_feed(feed: DataFrame, output: str, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Parse a feed once and quarantine its rejects; returns its revenue rows and its partners."""
     needed = ["source_row_id", *schemas.DIM_PARTNER.names, "click_date", "revenue"]
-    validated = materialize(cleaning.validate(feed).select(*needed, "quarantine_reason", "raw_data"))
+    validated = materialize(
+        cleaning.validate(feed).select(*needed, "quarantine_reason", "raw_data")
+    )
     append_quarantine(Store(feed.sparkSession, output), validated, run_id)
     clean = cleaning.clean_rows(validated)
     return clean, star.dim_partner(clean)

@@ -17,9 +17,11 @@ from tallystar.queries import (
     updates,
 )
 
+_MODULES = (feed, loading, updates, quality, health, revenue, forecasts, predictions, streams)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (feed, loading, updates, quality, health, revenue, forecasts, predictions, streams)
+    for module in _MODULES
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

@@ -99,7 +99,8 @@ def feed_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners that a full load of the feed would add, remove or change."""
     stored = read_table(spark, data_dir, "dim_partner")
-    return reconciliation.partner_changes(stored, star.dim_partner(feed_clean_rows(spark, data_dir)))
+    loaded = star.dim_partner(feed_clean_rows(spark, data_dir))
+    return reconciliation.partner_changes(stored, loaded)
 
 
 def partner_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that forecast revenue and judge the forecasts."""
+"""Queries that forecast revenue and measure how good the forecasts are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three months that follow each partner type's own last one."""
     series = monthly_type_revenue(spark, data_dir)
-    return forecasting.future_months(series.groupBy("partner_type").agg(F.max("month").alias("month")))
+    last_months = series.groupBy("partner_type").agg(F.max("month").alias("month"))
+    return forecasting.future_months(last_months)
 
 
 def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ FROM (
 
 _SEGMENT_SERIES = f"""
 WITH earned AS (
-    SELECT partner_type, region, device_type, date_trunc('month', click_date)::DATE AS month, revenue
+    SELECT partner_type, region, device_type, date_trunc('month', click_date)::DATE AS month,
+        revenue
     FROM fact_performance JOIN dim_partner USING (partner_id)
 ),
 spans AS (

@@ -68,10 +68,10 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _incremental_load(spark, data_dir, FACT, QUARANTINE)
     status = load.recover_rejects()
     load.publish()
-    shown = (f"repair.{name}" for name in ("partner_id", "click_date", "revenue", "commission_paid"))
-    return status.select("*", F.col("repair.update_id").alias("repair_update_id"), *shown).drop(
-        "repair"
-    )
+    shown = ("partner_id", "click_date", "revenue", "commission_paid")
+    values = {name: F.col(f"repair.{name}") for name in shown}
+    repaired = status.withColumn("repair_update_id", F.col("repair.update_id"))
+    return repaired.withColumns(values).drop("repair")
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

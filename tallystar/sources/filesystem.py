@@ -1,6 +1,5 @@
 """The few file operations that jobs need, on whatever storage Spark is configured for."""
 
-import hashlib
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -34,13 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short id that stays the same until the file, or an entry of the folder, changes."""
-    storage, location = _locate(spark, path)
-    entries = sorted(
-        f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}"
-        for entry in storage.listStatus(location)
-    )
-    return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:16]
+    """A short id that stays the same until a file at the path changes. No content is read."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(digest).first()[0]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,7 +61,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _move(spark, pending, path)
 
 
-def replace_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+def replace_output(
+    spark: SparkSession, folder: str, name: str, write: Callable[[str], None]
+) -> str:
     """Have `write` fill a new path, then give that the `name` in `folder`; returns its path.
 
     An earlier output stays in place until the new one is complete, and is then kept under

@@ -174,7 +174,7 @@ class Draft(Release):
         self.folders[table.name] = kept + self._write(table, change(stored))
 
     def resume(self, table: Table) -> bool:
-        """Take over the `replace` that a stopped attempt at this run finished; false if none did."""
+        """Take over the `replace` that an earlier attempt at this run finished; false if none."""
         spark, home = self.store.spark, f"{self.store.root}/{table.name}"
         for part in filesystem.list_names(spark, home):
             ours = part.rpartition(".")[0] == f"part={self.run_id}"

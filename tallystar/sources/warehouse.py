@@ -95,7 +95,7 @@ class Warehouse(Store):
             self._register_folders(table, release.folders.get(table.name, []))
 
         pointer = f"{self.namespace(FACT)}.release_{self._tag}"
-        live = (f"{name}/{folder}" for name, folders in release.folders.items() for folder in folders)
+        live = (f"{name}/{path}" for name, paths in release.folders.items() for path in paths)
         listed = ", ".join(map(_quoted, live))
         self._define_view(pointer, f"SELECT cast(array({listed}) AS array<string>) AS folders")
         for table in tables:
@@ -123,8 +123,8 @@ class Warehouse(Store):
 
     def _define_view(self, name: str, query: str) -> None:
         # Replacing a view drops it first; altering it leaves no moment without it.
-        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {name} AS {query}")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        self.spark.sql(f"ALTER VIEW {name} AS {query}")
 
 
 def _partition_columns(table: Table) -> dict[str, str]:

@@ -88,5 +88,6 @@ def dominant_partners(summaries: DataFrame, min_share: float = 0.01) -> DataFram
     return (
         summaries.select("*", F.inline("counters"))
         .where(at_most >= F.col("region_revenue") * exact(min_share))
-        .select("region", "partner_id", F.col("revenue").alias("estimated_revenue"), "region_revenue")
+        .withColumnRenamed("revenue", "estimated_revenue")
+        .select("region", "partner_id", "estimated_revenue", "region_revenue")
     )

@@ -71,7 +71,8 @@ def ingest_files(files: DataFrame) -> StreamJob:
             with cached(cleaning.validate(deliveries.file_records(first_copies))) as records:
                 clean = cleaning.clean_rows(records)
                 rejects = cleaning.quarantine_rows(records, keep=_POSITION.names)
-                counted = entries.join(records.groupBy("file_id").agg(*_outcomes()), "file_id", "left")
+                outcomes = records.groupBy("file_id").agg(*_outcomes())
+                counted = entries.join(outcomes, "file_id", "left")
                 side_by_side(
                     batch.sparkSession,
                     lambda: draft.append(CLEAN_RECORDS, clean),

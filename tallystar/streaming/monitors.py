@@ -11,7 +11,17 @@ from tallystar.functions.arithmetic import exact, money_or_zero, percent
 from tallystar.functions.dates import utc_midnight
 from tallystar.operators import cleaning, health, reports
 from tallystar.operators.rollups import partner_months
-from tallystar.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, PERCENT, RATE, TEXT, TIMESTAMP, schema
+from tallystar.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    MONEY_TOTAL,
+    PERCENT,
+    RATE,
+    TEXT,
+    TIMESTAMP,
+    schema,
+)
 from tallystar.sources.releases import Draft, Table
 from tallystar.sources.workspace import cached, checkpoint
 from tallystar.streaming.runner import StreamJob

@@ -48,7 +48,7 @@ class _Draws(random.Random):
         return self.choice([f"Shop {self.randrange(40)}", " ", '"Quoted", \r\nLtd.\\', "商店 😀 "])
 
     def day(self) -> date:
-        months = self.choice([0, 1, 2, 3, 4, 5, 6, 9, 10, 11, 12, 13, 17, 26, 27, 29])
+        months = self.choice([0, 1, 2, 3, 4, 5, 6, 9, 10, 11, 12, 13, 17, 20, 26, 27, 29])
         return month(months) + timedelta(self.choice([0, 1, 27]))
 
     def often(self, usual, rare):
@@ -130,9 +130,10 @@ class _Draws(random.Random):
     def history(self) -> list[tuple]:
         spans = {"Creator": range(27), "Voucher Portal": range(0, 26, 2), "": range(20, 27)}
         spans |= {"Unknown": range(4), "Six": range(6), "Three": range(3), None: range(9)}
-        return [
-            (self.partner(), None, kind, self.often(month(n), [None, month(n) + timedelta(9)]), sum_)
-            for kind, months in spans.items()
-            for n in months
-            for sum_ in self.choices(AMOUNTS, k=3)
-        ]
+        rows = []
+        for kind, months in spans.items():
+            for start in map(month, months):
+                for amount in self.choices(AMOUNTS, k=3):
+                    partner, day = self.partner(), self.often(start, [None, start + timedelta(9)])
+                    rows.append((partner, None, kind, day, amount))
+        return rows

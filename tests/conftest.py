@@ -5,7 +5,7 @@ import pytest
 
 from tallystar.session import build_session
 from tests.awkward_data import write_awkward_folder
-from tests.support import settings, write_data_folder
+from tests.support import LIKE_A_CLUSTER, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests are many short jobs, on which the optimising JIT compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -32,12 +35,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep every shuffle partition and broadcast nothing unasked, as happens with large tables."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 

@@ -36,6 +36,12 @@ FEED_ROW = {
 }
 FACT_ROW = {**FEED_ROW, "campaign_id": 1, "clicks": 100, "conversions": 5}
 
+# Keep every shuffle partition and broadcast nothing unasked, as happens with large tables.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # These round doubles to cents, where two engines may take a near-tie differently.
 ROUNDED_DOUBLES = {
     "revenue_forecast",

@@ -7,6 +7,8 @@ import pytest
 
 from tallystar.operators import dashboard, diagnosis, health, reconciliation, retention
 from tallystar.operators.rollups import partner_months
+from tallystar.plans import reporting
+from tallystar.sources.extracts import export_csv
 from tests.support import facts, month, monthly_facts, partners, sorted_tuples, table, tuples
 
 
@@ -55,6 +57,13 @@ def test_silent_months_are_skipped_and_unknown_partners_move_the_midpoint(spark)
     assert row[3:] == (5, Decimal("3.33"), Decimal("-33.3"), "At Risk")
 
 
+def test_the_fact_extract_may_carry_its_key_and_load_time(spark, tmp_path):
+    fact_csv = export_csv(monthly_facts(spark, {"P1": [100, 80]}), str(tmp_path), "fact")
+    partners_csv = export_csv(partners(spark, "P1"), str(tmp_path), "partners")
+    counts = reporting.health_from_extracts(spark, fact_csv, partners_csv, str(tmp_path))
+    assert tuples(counts) == [("At Risk", 1)]
+
+
 def test_the_band_can_be_widened(spark):
     fact = monthly_facts(spark, {"P1": [100, 80]})
     report = health.partner_health(fact, partners(spark, "P1"), band=health.Band(0.75, 1.25))

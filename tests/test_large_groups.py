@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallystar.operators import aliases, cleaning, ordered, skew
-from tests.support import feed, sorted_tuples, table, tuples
+from tests.support import feed, settings, sorted_tuples, table, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -60,10 +60,23 @@ def test_sliced_windows_equal_plain_ones(skewed, by):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = table(spark, "key string, label int", [("hot", 1), ("a", 2), ("unused", 3), (None, 4)])
-    salted = skew.salted_join(skewed, lookup, "key", how)
+    salted = skew.lookup_join(skewed, lookup, "key", how)
     assert sorted_tuples(salted) == sorted_tuples(skewed.join(lookup, "key", how))
 
 
+def test_only_a_lookup_within_the_limit_is_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert skew.fits_broadcast(spark.range(1000))
+        assert not skew.fits_broadcast(spark.range(10**12).join(spark.range(10**12), "id"))
+
+
+def test_group_figures_equal_a_window(skewed):
+    total = F.sum("amount")
+    figures = skew.with_group_figures(skewed, "key", total.alias("total"))
+    plain = skewed.withColumn("total", total.over(Window.partitionBy("key")))
+    assert sorted_tuples(figures) == sorted_tuples(plain)
+
+
 def test_salt_splits_hot_keys_and_copies_no_others(spark, skewed):
     rows, lookup = skew.salt(skewed, table(spark, "key string", [("hot",), ("a",)]), "key")
     assert largest_share(skewed, "key") > 0.5

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallystar.queries.catalog import QUERIES
 from tests.support import settings
@@ -22,12 +23,25 @@ ONE_PASS_OVER_THE_FACT = [
     "revenue_bridge",
     "campaign_drilldown",
     "approx_active_partners",
+    "revenue_pareto",
+    "concentration_by_month",
+    "health_evidence",
+    "health_change_causes",
+    "retention_budget_plan",
+    "partner_trend_clusters",
+    "commission_cut_effect",
+    "row_lineage_audit",
 ]
 
 
 @pytest.fixture
-def executed(spark, data_root, like_a_cluster):
-    """Run a query; gives one line per operator that did work, a reused shuffle counting once."""
+def executed(spark, data_root, like_a_cluster, monkeypatch):
+    """Run a query; gives one line per operator that did work, before its checkpoints too.
+
+    A reused shuffle counts once.
+    """
+    frames, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
 
     def operators(node):
         kind = node.getClass().getSimpleName()
@@ -45,7 +59,8 @@ def executed(spark, data_root, like_a_cluster):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows = QUERIES[name](spark, str(data_root / "sf0.01"))
             rows.collect()
-            return list(operators(rows._jdf.queryExecution().executedPlan()))
+            plans = [frame._jdf.queryExecution().executedPlan() for frame in (*frames, rows)]
+            return [line for plan in plans for line in operators(plan)]
 
     return run
 

@@ -1,12 +1,20 @@
 """Every query that has a DuckDB statement agrees with it, and every query copes with no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tallystar.queries import predictions
 from tallystar.queries.catalog import QUERIES
-from tests.support import assert_matches_statement, settings, statement_of
+from tests.support import LIKE_A_CLUSTER, assert_matches_statement, settings, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
+CASES = [
+    *(("sample", name) for name in STATED),
+    *(("awkward", name) for name in STATED),
+    *(("empty", name) for name in QUERIES),
+]
 
 
 def test_only_models_samples_sketches_and_csv_parsing_lack_a_statement():
@@ -22,21 +30,35 @@ def test_only_models_samples_sketches_and_csv_parsing_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_root, name):
-    assert_matches_statement(spark, name, data_root / "sf0.01")
+def check(spark, name, folder):
+    if name in STATED:
+        assert_matches_statement(spark, name, folder)
+    else:
+        assert QUERIES[name](spark, str(folder)).collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, data_root, awkward_dir, empty_dir):
+    """Runs all selected checks of a folder together, as one small query leaves most cores idle."""
+    elsewhere = {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"}
+    setups = {
+        "sample": (data_root / "sf0.01", {}),
+        "awkward": (awkward_dir, elsewhere),
+        "empty": (empty_dir, {}),
+    }
+    users = (item for item in request.session.items if "outcome_of" in item.fixturenames)
+    selected = [item.callspec.params for item in users]
 
+    @cache
+    def run_all(tables):
+        folder, changed = setups[tables]
+        names = [case["name"] for case in selected if case["tables"] == tables]
+        with settings(spark, changed), ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(check, spark, name, folder) for name in names}
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_statement(spark, name, awkward_dir)
+    return lambda tables, name: run_all(tables)[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        assert_matches_statement(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(outcome_of, tables, name):
+    outcome_of(tables, name)

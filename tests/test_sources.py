@@ -49,7 +49,8 @@ def test_a_failed_export_leaves_the_earlier_output(spark, tmp_path):
 
 
 def test_extracts_from_other_tools_may_have_a_byte_order_mark_and_crlf(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes('\ufeffcampaign_id,campaign_name\r\n1,a\r\n2,"b,c"\r\n'.encode())
+    content = '\ufeffcampaign_id,campaign_name\r\n1,a\r\n2,"b,c"\r\n'
+    (tmp_path / "in.csv").write_bytes(content.encode())
     rows = extracts.read_typed_csv(spark, str(tmp_path), schemas.DIM_CAMPAIGN)
     assert tuples(rows) == [(1, "a"), (2, "b,c")]
 
@@ -139,7 +140,8 @@ def test_a_rewrite_touches_only_its_partitions_and_drops_emptied_ones(spark, tmp
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_fact_files_hold_one_month_and_a_narrow_range_of_partners(spark, tmp_path):
-    rows = [{"partner_id": f"P{n % 97:02}", "click_date": f"2025-0{n % 2 + 1}-09"} for n in range(800)]
+    days = ("2025-01-09", "2025-02-09")
+    rows = [{"partner_id": f"P{n % 97:02}", "click_date": days[n % 2]} for n in range(800)]
     draft = Store(spark, str(tmp_path)).draft("one")
     draft.replace(replace(FACT, cluster_by=("partner_id",)), facts(spark, *rows))
     by_file = {}

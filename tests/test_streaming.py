@@ -52,9 +52,10 @@ def run_with_failures(job, store, monkeypatch):
             if draft.run_id == "batch-1":
                 raise OSError("a failure made up for the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Draft, "publish", failing)
-            job.catch_up(store)
+            with pytest.raises(StreamingQueryException, match="made up"):
+                job.catch_up(store)
     return job.catch_up(store)
 
 
@@ -137,7 +138,8 @@ def test_health_is_right_after_every_batch(spark, tmp_path):
     for seen, row in enumerate(rows, 1):
         inbox.deliver([row])
         report = tuples(job.catch_up(inbox.store).read(monitors.PARTNER_HEALTH))
-        assert report == tuples(health.partner_health(table(spark, schemas.FACT, rows[:seen]), known))
+        so_far = table(spark, schemas.FACT, rows[:seen])
+        assert report == tuples(health.partner_health(so_far, known))
         segments.append(report[0][-1])
     assert segments == ["Stagnant", "At Risk", "Stagnant"]
 
@@ -145,7 +147,8 @@ def test_health_is_right_after_every_batch(spark, tmp_path):
 def test_a_late_fact_joins_two_spells(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.FACT)
     job = monitors.track_activity_spells(inbox.stream)
-    inbox.deliver(fact_rows(*({"click_date": d} for d in ("2025-01-01", "2025-03-02", "2025-04-02"))))
+    days = ("2025-01-01", "2025-03-02", "2025-04-02")
+    inbox.deliver(fact_rows(*({"click_date": day} for day in days)))
     assert job.catch_up(inbox.store).read(monitors.ACTIVITY_SPELLS).count() == 3
     inbox.deliver(fact_rows({"click_date": "2025-01-31"}))
     assert sorted_tuples(job.catch_up(inbox.store).read(monitors.ACTIVITY_SPELLS)) == [
@@ -196,7 +199,8 @@ def test_dominance_needs_bounded_state_and_survives_failures(spark, tmp_path, mo
     draw, inbox, earned = random.Random(4), Inbox(spark, tmp_path, schemas.FACT), Counter()
     for _ in range(3):
         amounts = [(f"P{int(5000 ** draw.random())}", draw.randrange(1, 99)) for _ in range(4000)]
-        inbox.deliver(fact_rows(*({"partner_id": p, "revenue": r, "region": None} for p, r in amounts)))
+        rows = ({"partner_id": key, "revenue": amount, "region": None} for key, amount in amounts)
+        inbox.deliver(fact_rows(*rows))
         for partner, revenue in amounts:
             earned[None, partner] += revenue
     job = dominance.track_dominant_partners(inbox.stream)
