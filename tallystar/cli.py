@@ -88,7 +88,6 @@ def run_update(spark: SparkSession, args: Namespace) -> None:
     warehouse, updates = _loaded(spark, args), _parquet(spark, args.updates, schemas.FEED_UPDATES)
     run_id = args.run_id or filesystem.fingerprint(spark, args.updates)
     maintenance.apply_updates(warehouse, updates, run_id)
-    warehouse.register()
 
 
 def run_check(spark: SparkSession, args: Namespace) -> None:
@@ -265,6 +264,9 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # Spark reads an absent column as nulls, and a wrong table would load as an empty star.
+    if absent := set(schema.names) - set(spark.read.parquet(path).columns):
+        raise SystemExit(f"{path} lacks the columns {', '.join(sorted(absent))}.")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -12,8 +12,9 @@ from tallystar.operators.skew import lookup_join
 from tallystar.sources.workspace import materialize
 
 # The peer groups whose median rate is tried in turn, with the rows each needs. The quarter
-# follows a change of terms; medians ignore payment errors.
-_PEER_GROUPS = ((["partner_id", "quarter"], 3), (["partner_id"], 1), (["partner_type"], 1), ([], 1))
+# follows a change of terms; medians ignore payment errors. A row without any peers gets the
+# middle one of the last grouping's rates.
+_PEER_GROUPS = ((["partner_id", "quarter"], 3), (["partner_id"], 1), (["partner_type"], 1))
 
 
 def estimate_commissions(rows: DataFrame, training: DataFrame) -> DataFrame:
@@ -25,20 +26,19 @@ def estimate_commissions(rows: DataFrame, training: DataFrame) -> DataFrame:
 
     rates = asked.select("context").distinct().withColumn("rate", F.lit(None).cast("bigint"))
     for keys, min_rows in _PEER_GROUPS:
-        peers = rate_quartiles(rated.withColumn("peers", _peer_key(keys)), ["peers"])
-        usual = materialize(peers.where(F.col("rows") >= min_rows).select("peers", "median"))
-        matched = lookup_join(rates.withColumn("peers", _peer_key(keys)), usual, "peers", "left")
+        key = F.struct(*(f"context.{name}" for name in keys))
+        quartiles = rate_quartiles(rated.withColumn("peers", key), ["peers"])
+        usual = materialize(quartiles.where(F.col("rows") >= min_rows).drop("lower", "upper"))
+        matched = lookup_join(rates.withColumn("peers", key), usual, "peers", "left")
         rates = matched.select("context", F.coalesce("rate", "median").alias("rate"))
+    everyone = usual.agg(F.zeroifnull(F.percentile("median", 0.5, F.col("rows")))).scalar()
+    rates = rates.withColumn("rate", F.coalesce("rate", everyone))
     estimate = F.greatest(F.col("revenue").cast("double") * F.col("rate") / 10_000, F.lit(0.0))
     return lookup_join(asked, rates, "context").select(
         *rows.columns, estimate.alias("estimated_commission")
     )
 
 
-def _peer_key(keys: list[str]) -> Column:
-    return F.struct(*(F.col("context")[key].alias(key) for key in keys)) if keys else F.lit("all")
-
-
 def estimate_missing(validated: DataFrame, hold_out_every: int = 20) -> DataFrame:
     """Estimates for the rows that lack only a commission, and for a test set of clean rows.
 

@@ -21,22 +21,23 @@ from tallystar.sources.warehouse import (
     RECOVERED_ROWS,
     REMOVED_COPIES,
     UNNUMBERED_UPDATES,
+    Warehouse,
 )
 from tallystar.sources.workspace import checkpoint, materialize
 
 
-def apply_updates(warehouse: Store, updates: DataFrame, run_id: str) -> None:
+def apply_updates(warehouse: Warehouse, updates: DataFrame, run_id: str) -> None:
     """Merge raw updates into all tables in one release, unless a run with this id already did."""
-    if IncrementalLoad.is_done(warehouse, run_id):
-        return
-    load = IncrementalLoad(warehouse, materialize(cleaning.validate(updates)), run_id)
-    load.set_aside()
-    load.recover_rejects()
-    load.merge_partners()
-    load.extend_campaigns()
-    load.merge_facts()
-    load.refresh_ledger()
-    load.publish()
+    if not IncrementalLoad.is_done(warehouse, run_id):
+        load = IncrementalLoad(warehouse, materialize(cleaning.validate(updates)), run_id)
+        load.set_aside()
+        load.recover_rejects()
+        load.merge_partners()
+        load.extend_campaigns()
+        load.merge_facts()
+        load.refresh_ledger()
+        load.publish()
+    warehouse.register()
 
 
 class IncrementalLoad:

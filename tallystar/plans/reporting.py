@@ -24,7 +24,7 @@ from tallystar.plans.load import append_quarantine
 from tallystar.session import side_by_side
 from tallystar.sources.extracts import csv_header, read_typed_csv, save_report
 from tallystar.sources.releases import Release, Store, Table
-from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE
+from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE, Warehouse
 from tallystar.sources.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
@@ -72,12 +72,13 @@ def run_business_reports(warehouse: Release, output: str) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(warehouse.store.spark, *saves))
 
 
-def refresh_dashboard(warehouse: Store, run_id: str) -> DataFrame:
+def refresh_dashboard(warehouse: Warehouse, run_id: str) -> DataFrame:
     """Replace the dashboard's partner-level table; returns the scorecards over it."""
     draft = warehouse.draft(run_id)
     assessed = health.assess(partner_months(draft.read(FACT)), draft.read(DIM_PARTNER))
     draft.replace(DASHBOARD_HEALTH, assessed)
     draft.publish()
+    warehouse.register([DASHBOARD_HEALTH])
     return dashboard.scorecards_by_type(draft.read(DASHBOARD_HEALTH))
 
 

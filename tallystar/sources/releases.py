@@ -35,12 +35,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and file layout."""
+    """A table's name, columns and file layout.
+
+    `summaries` names tables that must agree with this one. A change drops them from the release
+    unless the same run then writes them again.
+    """
 
     name: str
     schema: StructType
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
+    summaries: tuple[str, ...] = ()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in."""
@@ -86,13 +91,13 @@ class Store:
 
         They may be deleted while no job is running on this root.
         """
-        return [
-            f"{self.root}/{table}/{folder}"
-            for table, live in self.current().folders.items()
-            for part in filesystem.list_names(self.spark, f"{self.root}/{table}")
-            for folder in self.folders_of(table, part) or [part]
-            if folder not in live
-        ]
+        unused = []
+        for table, live in self.current().folders.items():
+            live_parts = {folder.split("/")[0] for folder in live}
+            for part in filesystem.list_names(self.spark, f"{self.root}/{table}"):
+                inside = self.folders_of(table, part) if part in live_parts else [part]
+                unused += [f"{self.root}/{table}/{path}" for path in inside if path not in live]
+        return unused
 
     def folders_of(self, table: str, part: str) -> list[str]:
         """The partition folders inside a part of a table."""
@@ -154,13 +159,13 @@ class Draft(Release):
 
         Turn `redistribute` off to save a shuffle when each task's rows fall in few partitions.
         """
-        self.folders[table.name] = self._write(table, rows, redistribute)
+        self._point(table, self._write(table, rows, redistribute))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         if self._is_inherited(table):
             rows = self.read(table).unionByName(rows.select(*table.schema.names))
-        self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)
+        self._point(table, self.folders.get(table.name, []) + self._write(table, rows))
 
     def rewrite(
         self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
@@ -171,7 +176,7 @@ class Draft(Release):
         """
         stored = self.read(table, None if self._is_inherited(table) else partitions)
         kept = [f for f in self.folders.get(table.name, []) if _partition(f) not in partitions]
-        self.folders[table.name] = kept + self._write(table, change(stored))
+        self._point(table, kept + self._write(table, change(stored)))
 
     def resume(self, table: Table) -> bool:
         """Take over the `replace` that an earlier attempt at this run finished; false if none."""
@@ -179,20 +184,21 @@ class Draft(Release):
         for part in filesystem.list_names(spark, home):
             ours = part.rpartition(".")[0] == f"part={self.run_id}"
             if ours and filesystem.exists(spark, f"{home}/{part}/_SUCCESS"):
-                self.folders[table.name] = self._folders_in(table, part)
+                self._point(table, self._folders_in(table, part))
                 return True
         return False
 
-    def retire(self, table: Table) -> None:
-        """Leave the table out of this release."""
-        self.folders.pop(table.name, None)
-
     def publish(self) -> None:
         """Show all changes at once. Raises `FileExistsError` if another run published first."""
         runs = self.runs if self.is_repeat else [*self.runs, self.run_id]
         record = json.dumps({"runs": runs, "folders": self.folders}, indent=1)
         filesystem.create_text(self.store.spark, self.store.release_path(self.number), record)
 
+    def _point(self, table: Table, folders: list[str]) -> None:
+        self.folders[table.name] = folders
+        for name in table.summaries:
+            self.folders.pop(name, None)
+
     def _write(self, table: Table, rows: DataFrame, redistribute: bool = True) -> list[str]:
         part = f"part={self.run_id}.{uuid4().hex[:12]}"
         writer = _writer(rows.select(*table.schema.names), table, redistribute)

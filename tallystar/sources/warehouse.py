@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import schemas
 from tallystar.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, PERCENT, TEXT, TIMESTAMP, schema
-from tallystar.sources.releases import Partitioning, Store, Table
+from tallystar.sources.releases import Partitioning, Release, Store, Table
 
 BY_CLICK_MONTH = Partitioning("click_month", "date", "trunc(click_date, 'month')")
 
 LANDING = Table("landing", schemas.FEED)
 DIM_PARTNER = Table("dim_partner", schemas.DIM_PARTNER)
 DIM_CAMPAIGN = Table("dim_campaign", schemas.DIM_CAMPAIGN)
-FACT = Table("fact_performance", schemas.FACT, BY_CLICK_MONTH, ("partner_id", "click_date"))
+FACT = Table(
+    "fact_performance",
+    schemas.FACT,
+    BY_CLICK_MONTH,
+    cluster_by=("partner_id", "click_date"),
+    summaries=("monthly_ledger",),
+)
 QUARANTINE = Table("performance_quarantine", schemas.QUARANTINE)
 STAR = (DIM_PARTNER, DIM_CAMPAIGN, FACT)
 
@@ -73,53 +79,49 @@ class Warehouse(Store):
         self.namespace_prefix = namespace_prefix
         self._tag = hashlib.sha256(self.root.encode()).hexdigest()[:10]
 
-    def namespace(self, table: Table) -> str:
-        """The namespace that holds a table."""
-        return self.namespace_prefix + ("raw" if table.name == LANDING.name else "analytics")
-
-    def sql_name(self, table: Table) -> str:
+    def sql_name(self, table: str) -> str:
         """The name under which SQL finds a registered table."""
-        return f"{self.namespace(table)}.{table.name}"
+        return f"{self.namespace_prefix}{'raw' if table == LANDING.name else 'analytics'}.{table}"
 
     def register(self, tables: Sequence[Table] = (LANDING, *STAR, QUARANTINE)) -> None:
-        """Show the current release in the session's catalog.
+        """Give tables SQL names, and move all tables that have one to the current release.
 
-        Each table is a view that picks its live folders from one shared pointer view. Changing
+        Each name is a view that picks its live folders from one shared pointer view. Changing
         that pointer moves all tables at once, and the choice is made by partition pruning.
         """
-        release = self.current()
-        for namespace in {self.namespace(table) for table in (*tables, FACT)}:
-            location = _quoted(f"{self.root}/_catalog/{namespace}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+        for namespace in ("raw", "analytics"):
+            name, home = self.namespace_prefix + namespace, f"{self.root}/_catalog/{namespace}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home)}")
         for table in tables:
-            self._register_folders(table, release.folders.get(table.name, []))
-
-        pointer = f"{self.namespace(FACT)}.release_{self._tag}"
-        live = (f"{name}/{path}" for name, paths in release.folders.items() for path in paths)
-        listed = ", ".join(map(_quoted, live))
-        self._define_view(pointer, f"SELECT cast(array({listed}) AS array<string>) AS folders")
+            keys = ", ".join(f"{name} {kind}" for name, kind in _partition_columns(table).items())
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._all_parts(table.name)} "
+                f"({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) "
+                f"LOCATION {_quoted(f'{self.root}/{table.name}')}"
+            )
+        pointer = self._point_at(self.current())
         for table in tables:
-            keys = _partition_columns(table)
-            folder = ", ".join(f"'/{key}=', {key}" for key in keys)
+            folder = ", ".join(f"'/{key}=', {key}" for key in _partition_columns(table))
             self._define_view(
-                self.sql_name(table),
-                f"SELECT * EXCEPT (part) FROM {self._all_parts(table)} WHERE array_contains("
+                self.sql_name(table.name),
+                f"SELECT * EXCEPT (part) FROM {self._all_parts(table.name)} WHERE array_contains("
                 f"(SELECT folders FROM {pointer}), concat('{table.name}', {folder}))",
             )
 
-    def _all_parts(self, table: Table) -> str:
-        return f"{self.sql_name(table)}_parts_{self._tag}"
+    def _point_at(self, release: Release) -> str:
+        """Add the release's folders to the catalog, then make them live; returns the pointer."""
+        live = []
+        for table, folders in release.folders.items():
+            if folders and self.spark.catalog.tableExists(self._all_parts(table)):
+                added = " ".join(map(_partition_clause, folders))
+                self.spark.sql(f"ALTER TABLE {self._all_parts(table)} ADD IF NOT EXISTS {added}")
+                live += [_quoted(f"{table}/{folder}") for folder in folders]
+        pointer, listed = self.sql_name(f"release_{self._tag}"), ", ".join(live)
+        self._define_view(pointer, f"SELECT cast(array({listed}) AS array<string>) AS folders")
+        return pointer
 
-    def _register_folders(self, table: Table, folders: Sequence[str]) -> None:
-        keys = ", ".join(f"{name} {kind}" for name, kind in _partition_columns(table).items())
-        location = _quoted(f"{self.root}/{table.name}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._all_parts(table)} ({table.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({keys}) LOCATION {location}"
-        )
-        if folders:
-            partitions = " ".join(map(_partition_clause, folders))
-            self.spark.sql(f"ALTER TABLE {self._all_parts(table)} ADD IF NOT EXISTS {partitions}")
+    def _all_parts(self, table: str) -> str:
+        return f"{self.sql_name(table)}_parts_{self._tag}"
 
     def _define_view(self, name: str, query: str) -> None:
         # Replacing a view drops it first; altering it leaves no moment without it.

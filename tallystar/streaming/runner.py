@@ -33,6 +33,8 @@ class StreamJob:
             if draft.is_repeat:
                 # Spark saves an aggregation's state only for batches that are read to the end.
                 batch.write.format("noop").mode("append").save()
+            elif draft.number != number + 1:
+                raise RuntimeError(f"{store.root} holds releases that are not from this stream")
             else:
                 self.write_batch(draft, batch)
                 # Only the latest batch is ever replayed, so the earlier ones need no record.

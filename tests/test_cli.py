@@ -100,3 +100,8 @@ def test_a_stream_is_resumed_without_counting_twice(spark, run, data_root, tmp_p
 def test_a_mistyped_warehouse_is_an_error_not_an_empty_report(run):
     with pytest.raises(SystemExit, match="No star"):
         run("report --warehouse ~nowhere --output ~reports")
+
+
+def test_a_table_that_is_no_feed_is_not_loaded(run):
+    with pytest.raises(SystemExit, match="lacks the columns"):
+        run("load --feed @dim_partner.parquet --warehouse ~warehouse")

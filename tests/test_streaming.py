@@ -127,6 +127,14 @@ def test_a_replayed_table_comes_in_several_batches(spark, awkward_dir, tmp_path)
     assert sorted(n for rows in written for (n,) in tuples(rows, "update_id")) == list(range(500))
 
 
+def test_a_stream_refuses_tables_that_its_checkpoint_does_not_account_for(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.FEED_UPDATES)
+    inbox.store.draft("another-job").publish()
+    inbox.deliver(update_rows({}))
+    with pytest.raises(StreamingQueryException, match="not from this stream"):
+        ingest.ingest_updates(inbox.stream).catch_up(inbox.store)
+
+
 def test_health_is_right_after_every_batch(spark, tmp_path):
     inbox, known = Inbox(spark, tmp_path, schemas.FACT), partners(spark, "P1")
     rows = fact_rows(

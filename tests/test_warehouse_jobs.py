@@ -7,7 +7,7 @@ import pytest
 from tallystar import schemas
 from tallystar.operators import audits, cleaning, incremental, star
 from tallystar.plans import maintenance, transfer
-from tallystar.plans.load import FullLoad, IntegrityError
+from tallystar.plans.load import FullLoad, IntegrityError, import_tables
 from tallystar.plans.maintenance import IncrementalLoad, apply_updates
 from tallystar.sources import warehouse as tables
 from tallystar.sources.warehouse import DIM_PARTNER, FACT, LANDING, QUARANTINE, STAR, Warehouse
@@ -63,6 +63,22 @@ def test_a_restart_ignores_a_half_written_table(spark, warehouse, tmp_path):
     assert tuples(spark.table("analytics.dim_partner"), "partner_id") == [("P2",)]
 
 
+def test_a_restart_refuses_a_fact_that_lost_files_meanwhile(spark, warehouse, tmp_path):
+    hollow = tmp_path / "it's a warehouse/fact_performance/part=load.second.000000000000"
+    hollow.mkdir()
+    (hollow / "_SUCCESS").touch()
+    with pytest.raises(IntegrityError, match="wrote 0 of 1 facts"):
+        FullLoad(warehouse, feed(spark, {}), "second").run()
+    assert spark.table("analytics.fact_performance").count() == 2
+    assert f"file:{hollow}" in warehouse.unused_folders()
+
+
+def test_registering_one_table_keeps_the_others_whole(spark, warehouse):
+    import_tables(warehouse, {FACT: facts(spark, {}, {}, {})}, "unregistered")
+    warehouse.register([LANDING])
+    assert spark.table("analytics.fact_performance").count() == 3
+
+
 def test_a_load_that_breaks_a_constraint_is_landed_and_nothing_more(spark, warehouse):
     before = contents(warehouse)
     rows = feed(spark, {"region": "😀" * 10}, {"revenue": "-1", "region": "x" * 11}, BROKEN)
