@@ -101,11 +101,8 @@ class IncrementalLoad:
         changes = materialize(
             incremental.fact_changes(fact, self._superseded, self._current, campaigns)
         )
-        dates = changes.select("click_date").union(self._superseded.select("click_date"))
         self._draft.rewrite(
-            FACT,
-            FACT.partitions_of(dates),
-            lambda stored: incremental.apply_fact_changes(stored, changes),
+            FACT, self._months, lambda stored: incremental.apply_fact_changes(stored, changes)
         )
         return changes
 
@@ -128,9 +125,17 @@ class IncrementalLoad:
     def _current(self) -> DataFrame:
         return materialize(incremental.current_rows(self._clean))
 
+    @cached_property
+    def _months(self) -> set[str]:
+        """The months that rows leave or enter. Only two columns of the other months are read."""
+        dated = self._before.read(FACT).select("source_row_id", "click_date")
+        leaving = incremental.superseded_facts(dated, self._current)
+        return FACT.partitions_of(leaving.unionByName(self._current.select(*dated.columns)))
+
     @cached_property
     def _superseded(self) -> DataFrame:
-        return materialize(incremental.superseded_facts(self._before.read(FACT), self._current))
+        affected = self._before.read(FACT, self._months)
+        return materialize(incremental.superseded_facts(affected, self._current))
 
 
 def rebuild_partner_history(

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -91,3 +91,10 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     storage.mkdirs(location)
     storage.deleteOnExit(location)
     return path
+
+
+def expire_checkpoint(saved: DataFrame) -> None:
+    """Have the files of a checkpoint just made removed when the application ends."""
+    path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    storage, location = _locate(saved.sparkSession, path)
+    storage.deleteOnExit(location)

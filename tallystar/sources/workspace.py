@@ -55,7 +55,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     # A checkpoint keeps the column identities of its source, which would confuse a join of the two.
-    return rows.toDF(*rows.columns).checkpoint()
+    saved = rows.toDF(*rows.columns).checkpoint()
+    filesystem.expire_checkpoint(saved)
+    return saved
 
 
 @contextmanager

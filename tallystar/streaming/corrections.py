@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.operators import cleaning, incremental, ordered
+from tallystar.operators.skew import lookup_join
 from tallystar.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema
 from tallystar.sources.releases import Draft, Partitioning, Release, Table
 from tallystar.sources.workspace import cached
@@ -78,7 +79,7 @@ def track_repairs(updates: DataFrame, within: timedelta = ONE_WEEK) -> StreamJob
         with cached(batch):
             draft.append(ROW_VERSIONS, batch)
             touched = batch.select("source_row_id").distinct()
-            versions = draft.read(ROW_VERSIONS).join(touched, "source_row_id", "left_semi")
+            versions = lookup_join(draft.read(ROW_VERSIONS), touched, "source_row_id", "left_semi")
             draft.append(REPAIR_LOG, match_repairs(versions, within))
 
     numbered = cleaning.validate(updates).where("source_row_id IS NOT NULL")

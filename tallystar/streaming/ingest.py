@@ -102,10 +102,12 @@ def _ledger_entries(files: DataFrame, ledger: DataFrame) -> DataFrame:
     status = F.when(deliveries.has_feed_header(F.col("content")), "loaded").otherwise("refused")
     described = files.withColumns({"content_sha256": F.sha2("content", 256), "status": status})
     entries = described.drop("content")
+    seen = ledger.where("first_copy").select("content_sha256", "first_copy")
     unseen = (
-        entries.join(ledger.where("first_copy"), "content_sha256", "left_anti")
-        .groupBy("content_sha256")
+        entries.groupBy("content_sha256")
         .agg(F.min("file_id").alias("file_id"))
+        .join(seen, "content_sha256", "left")
+        .where("first_copy IS NULL")
         .select("file_id", F.lit(True).alias("first_copy"))
     )
     return entries.join(unseen, "file_id", "left").fillna({"first_copy": False})

@@ -30,6 +30,16 @@ def test_rows_are_numbered_without_gaps(skewed):
     assert sorted_tuples(numbered, "serial", "n") == [(n + 1, 1199 - n) for n in range(1200)]
 
 
+def test_numbers_are_the_same_after_all_shuffle_output_and_caches_are_lost(spark, skewed):
+    numbered = ordered.number_rows(skewed.repartition(5), "serial", ["amount"])
+    before = sorted(numbered.collect())
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnHost(runtime.blockManager().blockManagerId().host())
+    for held in spark._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert sorted(numbered.select("*").collect()) == before
+
+
 def test_identical_rows_spread_over_slices(spark):
     copies = spark.range(0, 4000, 1, 16).select(F.lit("same").alias("value"))
     assert largest_share(ordered.slice_in_order(copies, ["value"]), ordered.SLICE) <= 0.25

@@ -13,7 +13,7 @@ from tallystar.sources import extracts, workspace
 from tallystar.sources.database import Database, embedded_database, key_ranges
 from tallystar.sources.releases import Store
 from tallystar.sources.warehouse import DIM_PARTNER, FACT
-from tests.support import facts, partners, sorted_tuples, table, tuples
+from tests.support import facts, feed, partners, settings, sorted_tuples, table, tuples
 
 PIECES = ['"', ",", "\\", "\n", "\r", " ", "\t", "a", "#", "'", "😀", "\ufeff", "\x00", "\u2028"]
 HOSTILE_TEXT = [
@@ -55,6 +55,15 @@ def test_extracts_from_other_tools_may_have_a_byte_order_mark_and_crlf(spark, tm
     assert tuples(rows) == [(1, "a"), (2, "b,c")]
 
 
+def test_a_feed_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path):
+    written = feed(spark, *[{"revenue": "$1,000.00"}] * 200)
+    path = extracts.export_csv(written.coalesce(1), str(tmp_path), "feed")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = extracts.read_raw_csv(spark, path, line_breaks_in_cells=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted_tuples(rows) == sorted_tuples(written)
+
+
 @pytest.mark.parametrize(
     "content",
     [
