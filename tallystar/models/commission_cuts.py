@@ -62,10 +62,11 @@ def commission_cut_effect(
     A partner's growth is the share that the months after hold of those before and after. It is
     compared with the mean growth of the never-cut partners of its type in whom a cut could have
     been seen in the same month, which removes season, trend and selection for staying active.
-    Partners weigh equally, so one giant cannot decide a type's result.
+    Where its type has none, those of all types stand in. Partners weigh equally, so one giant
+    cannot decide a type's result.
 
-    `revenue_effect_pct` is negative for a loss and comes with a 95% interval. Partners that left
-    too soon to confirm their cut are not seen, so the loss is a cautious estimate.
+    `revenue_effect_pct` is negative for a loss and comes with a 95% interval; it is null if there
+    is nobody to compare with. Partners that left too soon to confirm their cut are not seen.
     """
     before, after = F.col("revenue_before"), F.col("revenue_after")
     observed = checkpoint(
@@ -79,22 +80,23 @@ def commission_cut_effect(
         )
     )
     growth = F.col("growth")
-    usual = (
-        observed.where("first_cut IS NULL")
-        .groupBy("peers")
-        .agg(F.avg(growth).alias("usual"), F.variance(growth).alias("usual_variance"))
-    )
+    cuts = observed.where("month = first_cut").withColumn("norm", F.lit(None))
+    norm = F.struct(F.avg(growth).alias("usual"), F.variance(growth).alias("usual_variance"))
+    for key in ("peers", "month"):
+        norms = observed.where("first_cut IS NULL").groupBy(key).agg(norm.alias("found"))
+        matched = lookup_join(cuts, norms, key, "left")
+        cuts = matched.withColumn("norm", F.coalesce("norm", "found")).drop("found")
     # A few cut partners can agree by chance, so they count as no steadier than their peers.
     variance = F.greatest(F.variance(growth - F.col("usual")), F.avg("usual_variance"))
     types = (
-        lookup_join(observed.where("month = first_cut"), usual, "peers")
+        cuts.select("*", "norm.*")
         .groupBy("partner_type")
         .agg(
             F.count("*").alias("cut_partners"),
             F.round(100 - 100 * F.avg("rate_kept"), 1).alias("avg_rate_cut_pct"),
             money_sum(before).alias("revenue_before"),
             money_sum(after).alias("revenue_after"),
-            F.avg("growth").alias("growth"),
+            F.avg(F.when(F.col("usual").isNotNull(), growth)).alias("growth"),
             F.avg("usual").alias("usual"),
             (_Z_95 * F.sqrt(variance / F.count("*"))).alias("margin"),
         )

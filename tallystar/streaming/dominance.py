@@ -42,13 +42,9 @@ def merge_into_summaries(summaries: DataFrame, facts: DataFrame, counters: int)
     )
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("revenue")))
     leaders = merged.withColumn("rank", rank).where(F.col("rank") <= counters + 1)
-    parts = (
-        leaders.unionByName(summaries.drop("counters"), allowMissingColumns=True)
-        .unionByName(
-            facts.select("region", F.col("revenue").alias("region_revenue")),
-            allowMissingColumns=True,
-        )
-    )
+    earned = facts.groupBy("region").agg(money_sum("revenue").alias("region_revenue"))
+    totals = summaries.drop("counters").unionByName(earned, allowMissingColumns=True)
+    parts = leaders.unionByName(totals, allowMissingColumns=True)
     fits, cut = F.col("rank") <= counters, F.col("cut")
     regions = parts.groupBy("region").agg(
         money_sum("region_revenue").alias("region_revenue"),

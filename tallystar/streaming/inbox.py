@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from tallystar.sources.workspace import work_folder
 
+_ROWS_WORTH_A_TASK = 25_000
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
@@ -24,8 +26,9 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files <= batches:
-        path = work_folder(spark)
-        rows_per_file = math.ceil(table.count() / batches)
+        path, rows_per_batch = work_folder(spark), math.ceil(table.count() / batches)
+        tasks = min(1 + rows_per_batch // _ROWS_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(rows_per_batch / tasks)
         table.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return watch_folder(spark, path, schema, math.ceil(files / batches))

@@ -1,5 +1,6 @@
 """Loads, updates and migrations: what readers see when they succeed, fail, stop or repeat."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -19,12 +20,20 @@ JOINED = """SELECT partner_name, campaign_name, count(*) AS facts FROM analytics
     GROUP BY ALL"""
 
 
+@pytest.fixture(scope="module")
+def loaded_once(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("loaded")
+    rows = feed(spark, {}, {"click_date": "2025-02-15"}, BROKEN)
+    FullLoad(Warehouse(spark, str(root)), rows, "first").run()
+    return root
+
+
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def warehouse(spark, loaded_once, tmp_path):
     """Rows 1 and 2 are loaded, in January and February; row 3 is quarantined."""
-    loaded = Warehouse(spark, str(tmp_path / "it's a warehouse"))
-    FullLoad(loaded, feed(spark, {}, {"click_date": "2025-02-15"}, BROKEN), "first").run()
-    return loaded
+    copy = Warehouse(spark, str(shutil.copytree(loaded_once, tmp_path / "it's a warehouse")))
+    copy.register()
+    return copy
 
 
 def contents(warehouse, *shown):
