@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whatever storage Spark is configured for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -93,6 +94,17 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder in `parent` that is removed when the block ends."""
+    path = create_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
 def expire_checkpoint(saved: DataFrame) -> None:
     """Have the files of a checkpoint just made removed when the application ends."""
     path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

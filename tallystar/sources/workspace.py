@@ -1,14 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -39,10 +43,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that a second run could change, and lets later steps
     prune columns. Spark also learns the true size, on which it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark)
+    return _write_and_read(rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Save]:
+    """Give a block its own `materialize`, whose tables are removed when the block ends.
+
+    Inside the block, Spark also frees each step's shuffle files as soon as the step is written.
+    A long job then needs disk for its largest step, not for the sum of its steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
