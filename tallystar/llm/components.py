@@ -1,0 +1,48 @@
+"""Connected components of a graph that fits neither one task nor one machine."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallystar.sources.workspace import Save
+
+
+def connected_components(links: DataFrame, save: Save) -> DataFrame:
+    """Each linked `node` that is not the smallest of its component, with that smallest, its `root`.
+
+    `links` has two id columns. Large-star and small-star steps alternate until every component is a
+    star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Their number grows
+    with the logarithm of a component's size, and no step gathers a node's neighbours in one place.
+    """
+    edges = _downwards(links, save)
+    while not _only_stars(edges):
+        edges = _downwards(_large_star(edges, save), save)
+        edges = _downwards(_small_star(edges, save), save)
+    return edges
+
+
+def _downwards(links: DataFrame, save: Save) -> DataFrame:
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    return save(links.select(*ends).where("node != root").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether no node has two edges downwards, or one downwards and one from above."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, upper)")
+    degrees = ends.groupBy("id").agg(F.count("*").alias("edges"), F.max("upper").alias("upper"))
+    return degrees.where("upper AND edges > 1").count() == 0
+
+
+def _lowest_neighbours(edges: DataFrame, save: Save) -> DataFrame:
+    return save(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+
+
+def _large_star(edges: DataFrame, save: Save) -> DataFrame:
+    """Attach each node's larger neighbours to its smallest one."""
+    lowest = _lowest_neighbours(edges, save).withColumnRenamed("node", "root")
+    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("to"))
+
+
+def _small_star(edges: DataFrame, save: Save) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    lowest = _lowest_neighbours(edges, save)
+    return edges.join(lowest, "node").select("root", "lowest").union(lowest)
