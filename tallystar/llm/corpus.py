@@ -8,12 +8,24 @@ from tallystar.sources.tables import table_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LAST_ID = 2**63 - 1
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `pages` from a data folder."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it sets a size.
+
+    Each batch is held several times outside the heap, which at Spark's default size takes a
+    gigabyte per executor. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The column as a string, with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import offsets_of, pieces, ranges
 from tallystar.llm.components import connected_components
-from tallystar.llm.corpus import row_key, text_or_empty
+from tallystar.llm.corpus import row_key, text_or_empty, use_small_batches
 from tallystar.llm.pigeonhole import Scheme
 from tallystar.llm.shingles import exact_shingles, shingle_hashes
 from tallystar.operators.ordered import running_totals, slice_in_order
@@ -53,6 +53,7 @@ def near_duplicate_groups(
     take no part. Of rows that share an id, one text, chosen by its hash, stands for that id. Other
     columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
     texts = docs.where("doc_id IS NOT NULL").select(*row_key(), text_or_empty().alias("text"))
     with scratch(docs.sparkSession) as save:
