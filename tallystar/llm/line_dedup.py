@@ -24,6 +24,8 @@ from tallystar.sources.workspace import materialize, scratch, shared_folder
 MIN_KEY_CHARS = 10
 LINES_PER_BUCKET = 2_000_000
 
+_RUN = "digest BINARY, doc BIGINT"
+
 
 class LineIndex:
     """The levelled runs in a folder, which one job at a time may extend.
@@ -63,8 +65,7 @@ class LineIndex:
                 runs = [tables.write(fresh)]
                 self._publish(batch_id, self._compacted(runs[0], tables))
             # Joining on the owner too spreads the occurrences of a very common line.
-            owned = reduce(DataFrame.union, map(tables.read, runs))
-            dropped = lines.join(owned, ["digest", "doc"], "left_anti")
+            dropped = lines.join(tables.read_together(runs), ["digest", "doc"], "left_anti")
             numbers = F.collect_set("number").alias("dropped")
             return materialize(dropped.groupBy("doc", "variant").agg(numbers))
 
@@ -78,7 +79,7 @@ class LineIndex:
             level.append(run)
             if len(level) < self.fanout:
                 break
-            run = tables.write(self._as_run(reduce(DataFrame.union, map(tables.read, level))))
+            run = tables.write(self._as_run(tables.read_together(level)))
             level.clear()
         return levels if levels[-1] else levels[:-1]
 
@@ -108,6 +109,10 @@ class _RunTables:
         """A run's `digest` and owning `doc`."""
         return self.spark.table(self._name(run))
 
+    def read_together(self, runs: list[str]) -> DataFrame:
+        """The entries of several runs, without their bucketing."""
+        return self.spark.read.schema(_RUN).parquet(*(f"{self.folder}/{run}" for run in runs))
+
     def write(self, entries: DataFrame) -> str:
         """Save a new run and return its name."""
         run = uuid4().hex
@@ -123,7 +128,7 @@ class _RunTables:
         if run not in self.names:
             name, location = f"line_run_{uuid4().hex}", json.dumps(f"{self.folder}/{run}")
             self.spark.sql(
-                f"CREATE TABLE {name} (digest BINARY, doc BIGINT) USING parquet"
+                f"CREATE TABLE {name} ({_RUN}) USING parquet"
                 f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
                 f" LOCATION {location}"
             )
