@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import LETTER_OR_DIGIT, Words, merge_spans, pieces, window_hashes
-from tallystar.llm.corpus import text_or_empty
+from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.expressions import ascii_lower, bind
 from tallystar.sources.workspace import materialize, scratch
 
@@ -57,6 +57,7 @@ def mark_overlap(
     words has no window, a repeated item counts once, and an item without an id hits words but is
     not listed. An empty benchmark hits nothing.
     """
+    use_small_batches(docs.sparkSession)
     marked = docs.withColumn("overlap", F.lit(None).cast(f"struct<{OVERLAP}>"))
     for number, share in enumerate(_broadcast_shares(benchmark, width, max_broadcast_bytes)):
         earlier = materialize(marked) if number else marked

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import PIECE_BYTES, offsets_of, pieces
-from tallystar.llm.corpus import text_or_empty
+from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.tokenizing import encoder_for
 from tallystar.sources.workspace import materialize
 
@@ -44,6 +44,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = MAX_LEN
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import text_bytes
-from tallystar.llm.corpus import row_key, text_or_empty, with_findings
+from tallystar.llm.corpus import row_key, text_or_empty, use_small_batches, with_findings
 from tallystar.llm.splitters import SAMPLES_PER_RANGE, splitters_of_sample
 from tallystar.llm.suffixes import (
     Geometry,
@@ -65,6 +65,7 @@ def repeated_spans(
 ) -> DataFrame:
     """The `removed` runs of each `row_key` that has any."""
     spark, geometry = docs.sparkSession, Geometry(length)
+    use_small_batches(spark)
     texts = docs.select(*row_key(), text_or_empty().alias("text"))
     chosen = splitters_of_sample(_sample(texts, geometry, max(per_bucket // SAMPLES_PER_RANGE, 1)))
     splitters = spark.sparkContext.broadcast(np.array(chosen, f"S{length + 8}"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import LETTER_OR_DIGIT, Words, eight_bytes_at, lists, mix, pieces
-from tallystar.llm.corpus import text_or_empty
+from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.sources.workspace import scratch
 
 THRESHOLD = 0.5
@@ -75,6 +75,7 @@ class ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` that score below `threshold`, unchanged. Each row is judged alone."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score() < threshold)
 
 
@@ -100,6 +101,7 @@ def fit(
     are not learnt from, and an id counts once. Without positives or texts, or with a prior of 0,
     the model has no features and flags nothing.
     """
+    use_small_batches(docs.sparkSession)
     with scratch(docs.sparkSession) as save:
         sample = save(_sample(docs, confirmed, training))
         features = _telling_features(sample, training) if prior else []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.corpus import text_or_empty
+from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.expressions import ascii_lower, bind
 from tallystar.llm.splitters import range_finder, splitters_by_weight
 
@@ -43,6 +43,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     one. Rules without a host, or with a verdict other than `allow` or `block`, fit nothing.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     intervals = _intervals(rules)
     depths = intervals.where("path NOT IN ('', '/')").select(_depth("host")).distinct().collect()
     probes = _probes(pages, [depth for (depth,) in depths])

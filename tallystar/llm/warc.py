@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallystar.llm import warc_format
-from tallystar.llm.corpus import text_or_empty
+from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.splitters import range_finder, splitters_by_weight
 from tallystar.sources import filesystem
 from tallystar.sources.workspace import scratch
@@ -85,6 +85,7 @@ def write_archive(
             entries = _write_files(records, folder, first["shard"], date, layout.file_bytes)
             yield pa.RecordBatch.from_pylist(entries, MANIFEST)
 
+    use_small_batches(spark)
     keyed = _keyed(pages)
     with scratch(spark) as save:
         weight = (F.length("payload").cast("long") + _HEADER_BYTES).alias("weight")
