@@ -1,6 +1,7 @@
 """Jobs that save reports. Each output is a named subfolder, which a rerun replaces."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ _CONTROL_COLUMNS = {
 }
 
 
-def business_reports(warehouse: Release) -> dict[str, DataFrame]:
+def business_reports(warehouse: Release, midpoint: str = "elapsed") -> dict[str, DataFrame]:
     """The six standing reports by name, all from one release.
 
     Four need no more detail than partner and month. They share one rollup of that grain, which
@@ -49,7 +50,7 @@ def business_reports(warehouse: Release) -> dict[str, DataFrame]:
     rollup = materialize(by_month.agg(*(F.sum(name).alias(name) for name in schemas.MEASURES)))
     campaigns, rejects = warehouse.read(DIM_CAMPAIGN), warehouse.read(QUARANTINE)
     return {
-        "partner_health": health.partner_health(rollup, partners),
+        "partner_health": health.partner_health(rollup, partners, midpoint),
         "revenue_concentration": concentration.revenue_concentration(rollup, partners),
         "campaign_effectiveness": reports.campaign_effectiveness(fact, campaigns),
         "partner_type_roi": reports.partner_type_roi(rollup, partners),
@@ -58,7 +59,7 @@ def business_reports(warehouse: Release) -> dict[str, DataFrame]:
     }
 
 
-def run_business_reports(warehouse: Release, output: str) -> DataFrame:
+def run_business_reports(warehouse: Release, output: str, midpoint: str = "elapsed") -> DataFrame:
     """Save the `business_reports`; returns each saved one's row count and control total."""
 
     def save(name: str, report: DataFrame) -> DataFrame:
@@ -68,30 +69,58 @@ def run_business_reports(warehouse: Release, output: str) -> DataFrame:
             money_sum(_CONTROL_COLUMNS.get(name, "total_revenue")).alias("control_total"),
         )
 
-    saves = (partial(save, *named) for named in business_reports(warehouse).items())
+    saves = (partial(save, *named) for named in business_reports(warehouse, midpoint).items())
     return reduce(DataFrame.union, side_by_side(warehouse.store.spark, *saves))
 
 
-def refresh_dashboard(warehouse: Warehouse, run_id: str) -> DataFrame:
+def refresh_dashboard(warehouse: Warehouse, run_id: str, midpoint: str = "elapsed") -> DataFrame:
     """Replace the dashboard's partner-level table; returns the scorecards over it."""
     draft = warehouse.draft(run_id)
-    assessed = health.assess(partner_months(draft.read(FACT)), draft.read(DIM_PARTNER))
+    assessed = health.assess(partner_months(draft.read(FACT)), draft.read(DIM_PARTNER), midpoint)
     draft.replace(DASHBOARD_HEALTH, assessed)
     draft.publish()
     warehouse.register([DASHBOARD_HEALTH])
     return dashboard.scorecards_by_type(draft.read(DASHBOARD_HEALTH))
 
 
+def save_dashboard_page(
+    warehouse: Release,
+    output: str,
+    midpoint: str = "elapsed",
+    partner_types: Sequence[str] = (),
+    partner_names: Sequence[str] = (),
+) -> DataFrame:
+    """Save the dashboard's bars, scorecards and split under its filters, which move no midpoint.
+
+    Returns the saved bars, each with the scorecards beside it.
+    """
+    report = health.assess(partner_months(warehouse.read(FACT)), warehouse.read(DIM_PARTNER), midpoint)
+    shown = checkpoint(dashboard.filter_health(report, partner_types, partner_names))
+    parts = {
+        "dashboard_bars": health.worst_first(dashboard.trend_direction(shown)),
+        "dashboard_scorecards": dashboard.health_scorecards(shown),
+        "dashboard_split": dashboard.segment_share(shown),
+    }
+    saves = (partial(save_report, rows, output, name) for name, rows in parts.items())
+    bars, scorecards, _ = side_by_side(warehouse.store.spark, *saves)
+    counts = scorecards.first().asDict()
+    return bars.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+
+
 def health_from_extracts(
-    spark: SparkSession, fact_csv: str, partners_csv: str, output: str
+    spark: SparkSession,
+    fact_csv: str,
+    partners_csv: str,
+    output: str,
+    line_breaks_in_cells: bool = True,
 ) -> DataFrame:
     """Save partner health from two CSV extracts; returns the partners per saved segment.
 
     The fact's extract may come with or without `fact_id` and `loaded_at`.
     """
-    partners = read_typed_csv(spark, partners_csv, schemas.DIM_PARTNER)
-    keyed = "fact_id" in csv_header(spark, fact_csv)
-    fact = read_typed_csv(spark, fact_csv, schemas.FACT if keyed else schemas.FACT_EXTRACT)
+    partners = read_typed_csv(spark, partners_csv, schemas.DIM_PARTNER, line_breaks_in_cells)
+    columns = schemas.FACT if "fact_id" in csv_header(spark, fact_csv) else schemas.FACT_EXTRACT
+    fact = read_typed_csv(spark, fact_csv, columns, line_breaks_in_cells)
     # The rollup also counts the facts, so the large extract is parsed once.
     monthly = checkpoint(partner_months(fact, F.count("*").alias("facts")))
     facts_read = monthly.agg(F.zeroifnull(F.sum("facts"))).first()[0]

@@ -22,8 +22,9 @@ def _parsed_cells(feed: DataFrame, *columns: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a load sees it when delivered as CSV: every cell as text, empty ones null."""
-    path = extracts.export_csv(_feed(spark, data_dir), work_folder(spark), "feed")
-    return extracts.read_raw_csv(spark, path)
+    feed = _feed(spark, data_dir)
+    path = extracts.export_csv(feed, work_folder(spark), "feed")
+    return extracts.read_raw_csv(spark, path, extracts.has_line_breaks(feed))
 
 
 def feed_files_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallystar.operators.rollups import partner_months
 from tallystar.plans import reporting
 from tallystar.queries.trial import RUN_ID, trial_warehouse
 from tallystar.schemas import FACT_EXTRACT
-from tallystar.sources.extracts import export_csv
+from tallystar.sources.extracts import export_csv, has_line_breaks
 from tallystar.sources.tables import fact_and_partners, read_table
 from tallystar.sources.warehouse import DIM_PARTNER, FACT
 from tallystar.sources.workspace import work_folder
@@ -50,7 +50,8 @@ def health_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark)
     fact_csv = export_csv(fact.select(*FACT_EXTRACT.names), folder, FACT.name)
     partners_csv = export_csv(partners, folder, DIM_PARTNER.name)
-    return reporting.health_from_extracts(spark, fact_csv, partners_csv, folder)
+    line_breaks = has_line_breaks(fact) or has_line_breaks(partners)
+    return reporting.health_from_extracts(spark, fact_csv, partners_csv, folder, line_breaks)
 
 
 def feed_to_partner_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tallystar import schemas
 from tallystar.plans import transfer
-from tallystar.sources import extracts, workspace
+from tallystar.sources import extracts, filesystem, workspace
 from tallystar.sources.database import Database, embedded_database, key_ranges
 from tallystar.sources.releases import Store
 from tallystar.sources.warehouse import DIM_PARTNER, FACT
@@ -76,7 +76,15 @@ def test_a_feed_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path
 def test_an_extract_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        extracts.read_typed_csv(spark, str(tmp_path), schemas.DIM_CAMPAIGN).collect()
+        extracts.read_typed_csv(spark, str(tmp_path), schemas.DIM_CAMPAIGN).count()
+
+
+def test_a_line_break_in_a_cell_fails_a_read_that_was_promised_none(spark, tmp_path):
+    written = partners(spark, "a\nb")
+    path = extracts.export_csv(written, str(tmp_path), "partners")
+    assert extracts.has_line_breaks(written) and not extracts.has_line_breaks(partners(spark, "a"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        extracts.read_typed_csv(spark, path, written.schema, line_breaks_in_cells=False).count()
 
 
 def test_any_text_survives_a_database_and_a_rerun_replaces_it(spark):
@@ -167,6 +175,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_scratch_tables_end_with_their_block(spark):
+    with workspace.scratch(spark) as save:
+        (path,) = save(spark.range(0, 3, 1, 1)).inputFiles()
+        assert filesystem.exists(spark, path)
+    assert not filesystem.exists(spark, path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
