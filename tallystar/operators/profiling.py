@@ -1,6 +1,6 @@
 """Describe a raw feed before it is loaded, as evidence for the owner of the source."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import percent
@@ -65,34 +65,50 @@ def reject_rate_by_month(validated: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(feed: DataFrame, weeks: int = 4, min_usual_rows: int = 20) -> DataFrame:
-    """Rows per click date, beside the `usual_rows` of that weekday in the `weeks` before.
+def daily_volume(feed: DataFrame, weeks: int = 4, max_chance: float = 0.02) -> DataFrame:
+    """A row per day with rows, and per gap of days without, from `click_date` to `last_date`.
 
-    Validation sees only the rows that arrive; this shows the ones that did not. A day is `low`
-    or `high` at under half or over twice the median of those earlier days that have rows, and
-    `unknown` if that median is absent or under `min_usual_rows`. A day without rows is listed
-    while such an earlier day exists, so a stray date adds a few rows and not years of them.
+    Validation sees only the rows that arrive; this shows the ones that did not. A day's
+    `usual_rows` are the median of the last `weeks` same weekdays that had rows, however long ago,
+    and a gap's are the sum over its days. The `volume` is `low` or `high` at under half or over
+    twice the usual, provided that a Poisson count would stray so far with at most `max_chance`.
+    It is `unknown` only where no such weekday came before.
+
+    The windows run over one row per date, which the calendar bounds.
     """
-    days = checkpoint(feed.groupBy(parsed_cell("click_date").alias("day")).count())
-    later = F.col("weeks_later")
-    rows, usual = F.col("num_rows"), F.col("usual_rows")
-    volume = (
-        F.when(F.zeroifnull(usual) < min_usual_rows, "unknown")
-        .when(rows < usual / 2, "low")
-        .when(rows > usual * 2, "high")
-        .otherwise("normal")
+    counted = feed.groupBy(parsed_cell("click_date").alias("day")).count()
+    days, day = checkpoint(counted).where("day IS NOT NULL"), F.col("day")
+    day_before_next = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)
+    calendar = days.withColumn("until", day_before_next).withColumn(
+        "date", F.explode(F.sequence(day, "until"))
     )
-    return (
-        days.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .withColumn("click_date", F.date_add("day", later * 7))
-        .where(F.col("click_date") <= days.agg(F.max("day")).scalar())
-        .groupBy("click_date")
+    weekday = Window.partitionBy(F.weekday("date")).orderBy("date")
+    observed = F.col("date") == day
+    recent = Window.partitionBy(F.weekday("date"), observed).orderBy("date").rowsBetween(1 - weeks, 0)
+    counts = F.sort_array(F.collect_list("count").over(recent))
+    middles = (F.get(counts, ((F.size(counts) - back) / 2).cast("int")) for back in (0, 1))
+    earlier = weekday.rowsBetween(Window.unboundedPreceding, -1)
+    periods = (
+        calendar.withColumn("level", F.when(observed, sum(middles) / 2))
+        .withColumn("usual", F.last("level", ignorenulls=True).over(earlier))
+        .groupBy(day, observed.alias("observed"))
         .agg(
-            F.zeroifnull(F.max(F.when(later == 0, F.col("count")))).alias("num_rows"),
-            F.median(F.when(later > 0, F.col("count"))).alias("usual_rows"),
+            F.min("date").alias("click_date"),
+            F.max("date").alias("last_date"),
+            F.zeroifnull(F.max(F.when(observed, F.col("count")))).alias("num_rows"),
+            F.sum("usual").alias("usual_rows"),
         )
-        .withColumn("volume", volume)
     )
+    rows, usual = F.col("num_rows"), F.col("usual_rows")
+    # Chernoff's bound on the tail of a Poisson distribution.
+    chance = F.exp(rows - usual - F.zeroifnull(rows * F.log(rows / usual)))
+    volume = (
+        F.when(usual.isNull(), "unknown")
+        .when((chance <= max_chance) & (rows < usual / 2), "low")
+        .when((chance <= max_chance) & (rows > usual * 2), "high")
+        .otherwise("normal")
+    )
+    return periods.drop("day", "observed").withColumn("volume", volume)
 
 
 def attribute_conflicts(clean: DataFrame) -> DataFrame:

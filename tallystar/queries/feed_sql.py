@@ -158,16 +158,26 @@ QUALIFY 1 = row_number() OVER (
 )"""
 
 FEED_DAILY_VOLUME = f"""
-WITH days AS (SELECT click_date AS day, count(*) AS n FROM ({VALIDATED_FEED}) GROUP BY day),
-listed AS (SELECT DISTINCT day + unnest([0, 7, 14, 21, 28]) AS click_date FROM days)
-SELECT *, CASE WHEN coalesce(usual_rows, 0) < 20 THEN 'unknown'
-    WHEN 2 * num_rows < usual_rows THEN 'low' WHEN num_rows > 2 * usual_rows THEN 'high'
-    ELSE 'normal' END AS volume
-FROM (
-    SELECT click_date, coalesce((SELECT n FROM days WHERE day = click_date), 0) AS num_rows,
-        (SELECT median(n) FROM days WHERE click_date - day IN (7, 14, 21, 28)) AS usual_rows
-    FROM listed WHERE click_date <= (SELECT max(day) FROM days)
-)"""
+WITH days AS MATERIALIZED (
+    SELECT click_date AS day, count(*) AS n, lead(day) OVER (ORDER BY day) - day AS span
+    FROM ({VALIDATED_FEED}) WHERE click_date IS NOT NULL GROUP BY day
+),
+calendar AS (SELECT day, n, day + unnest(range(coalesce(span, 1)))::INT AS listed FROM days),
+expected AS (
+    SELECT *, (
+        SELECT list_median(list(n ORDER BY day DESC)[:4]) FROM days
+        WHERE day < listed AND (listed - day) % 7 = 0
+    ) AS usual
+    FROM calendar
+)
+SELECT min(listed) AS click_date, max(listed) AS last_date, max(if(listed = day, n, 0)) AS num_rows,
+    sum(usual) AS usual_rows,
+    CASE WHEN usual_rows IS NULL THEN 'unknown'
+        WHEN num_rows - usual_rows - num_rows * ln(greatest(num_rows, 1) / usual_rows) > ln(0.02)
+            THEN 'normal'
+        WHEN 2 * num_rows < usual_rows THEN 'low' WHEN num_rows > 2 * usual_rows THEN 'high'
+        ELSE 'normal' END AS volume
+FROM expected GROUP BY day, listed = day"""
 
 PARTNER_LOAD_PREVIEW = f"""
 SELECT partner_id, CASE WHEN s.partner_name IS NULL THEN 'added'

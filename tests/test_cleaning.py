@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -121,14 +122,17 @@ def test_the_sample_depends_on_the_seed_only_and_favours_no_rows(spark):
     assert all(70 < count < 130 for count in Counter(number // 500 for number in first).values())
 
 
-def test_lost_and_doubled_days_stand_out_from_their_weekday(spark):
-    mondays = {"2025-01-06": 4, "2025-01-13": 4, "2025-01-27": 9, "2025-02-03": 3, "junk": 1}
-    rows = feed(spark, *({"click_date": day} for day, size in mondays.items() for _ in range(size)))
-    days = sorted_tuples(profiling.daily_volume(rows, min_usual_rows=4))
-    assert [day[1:] for day in days] == [
-        (4, None, "unknown"),
-        (4, 4, "normal"),
-        (0, 4, "low"),
-        (9, 4, "high"),
-        (3, 4, "normal"),
+@pytest.mark.parametrize(("usual", "lost_day"), [(1, "normal"), (4, "low")])
+def test_a_long_outage_is_reported_whole_at_any_volume(spark, usual, lost_day):
+    def day(number):
+        return date(2025, 1, 1) + timedelta(number)
+
+    sizes = dict.fromkeys([*range(14), *range(70, 80)], usual) | {75: 0, 77: 5 * usual}
+    rows = feed(spark, *({"click_date": str(day(n))} for n in sizes for _ in range(sizes[n])))
+    days = sorted_tuples(profiling.daily_volume(rows.union(feed(spark, {"click_date": "junk"}))))
+    assert [row[-1] for row in days[:8]] == ["unknown"] * 7 + ["normal"]
+    assert [row for row in days if row[2] != usual] == [
+        (day(14), day(69), 0, 56 * usual, "low"),
+        (day(75), day(75), 0, usual, lost_day),
+        (day(77), day(77), 5 * usual, usual, "high"),
     ]
