@@ -48,34 +48,41 @@ def change_causes(fact: DataFrame, partners: DataFrame) -> DataFrame:
     """Split each known partner's change in average monthly revenue among its three factors.
 
     Revenue is traffic times conversion rate times order value. Weighing each factor's log change
-    by the logarithmic mean of the two revenues gives effects that add up to `monthly_change` and
-    favour no order of the factors. Only facts with all three measures count, and only partners
-    whose sums of them are positive in both halves.
+    by the logarithmic mean of the two revenues gives effects that favour no order of the factors.
+    They use the facts with all three measures, and need positive sums of them in both halves.
+    The rest of `monthly_change` is `unexplained`, so every partner with both averages has a row
+    that adds up.
     """
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _FUNNEL))
-    usable = fact.withColumns({name: F.when(complete, F.col(name)) for name in _FUNNEL})
-    monthly = partner_months(usable, *(F.sum(name).alias(name) for name in _FUNNEL[:2]))
-    halves = health.split_halves(monthly).groupBy("partner_id").agg(*map(_factors, HALVES))
+    sums = (F.sum(F.when(complete, F.col(name))).alias(name) for name in _FUNNEL)
+    earned = (in_half(half, "monthly_revenue") for half in HALVES)
+    first, second = (F.try_divide(F.sum(own).cast("double"), F.count(own)) for own in earned)
+    halves = (
+        health.split_halves(partner_months(fact, *sums))
+        .groupBy("partner_id")
+        .agg((second - first).alias("monthly_change"), *map(_factors, HALVES))
+    )
 
     change = F.col("second.revenue") - F.col("first.revenue")
     growth = F.log1p(change / F.col("first.revenue"))
     weight = F.coalesce(F.try_divide(change, growth), "first.revenue")
-    effects = (
-        (weight * F.log(F.col(f"second.{name}") / F.col(f"first.{name}"))).alias(f"{name}_effect")
-        for name in ("traffic", "conversion_rate", "order_value")
-    )
-    return with_partners(halves.dropna(subset=list(HALVES)), partners).select(
-        *DIM_PARTNER.names, change.alias("monthly_change"), *effects
+
+    def effect(factor: str) -> Column:
+        ratio = F.col(f"second.{factor}") / F.col(f"first.{factor}")
+        return F.zeroifnull(weight * F.log(ratio)).alias(f"{factor}_effect")
+
+    return with_partners(halves.dropna(subset="monthly_change"), partners).select(
+        *DIM_PARTNER.names,
+        "monthly_change",
+        *map(effect, ("traffic", "conversion_rate", "order_value")),
+        (F.col("monthly_change") - F.zeroifnull(change)).alias("unexplained"),
     )
 
 
 def _factors(half: str) -> Column:
     """Aggregate: a half's average monthly revenue and its factors; null unless all are above 0."""
-    clicks, conversions, revenue = (
-        F.sum(in_half(half, name)).cast("double")
-        for name in ("clicks", "conversions", "monthly_revenue")
-    )
-    months = F.count(in_half(half, "monthly_revenue"))
+    clicks, conversions, revenue = (F.sum(in_half(half, name)).cast("double") for name in _FUNNEL)
+    months = F.count(in_half(half, "revenue"))
     factors = F.struct(
         (revenue / months).alias("revenue"),
         (clicks / months).alias("traffic"),

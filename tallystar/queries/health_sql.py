@@ -141,6 +141,11 @@ halves AS (
     WHERE clicks IS NOT NULL AND conversions IS NOT NULL AND revenue IS NOT NULL
     GROUP BY ALL HAVING sum(clicks) > 0 AND sum(conversions) > 0 AND sum(revenue) > 0
 ),
+changes AS (
+    SELECT partner_id, avg(monthly_revenue) FILTER (half = 'second')
+        - avg(monthly_revenue) FILTER (half = 'first') AS whole
+    FROM ({SPLIT_ELAPSED}) GROUP BY partner_id HAVING whole IS NOT NULL
+),
 effects AS (
     SELECT partner_id, b.earned - a.earned AS monthly_change,
         if(abs(b.earned / a.earned - 1) < 1e-9, a.earned, monthly_change / ln(b.earned / a.earned))
@@ -150,7 +155,10 @@ effects AS (
         weight * ln(b.basket / a.basket) AS order_value_effect
     FROM halves a JOIN halves b USING (partner_id) WHERE a.half = 'first' AND b.half = 'second'
 )
-SELECT * EXCLUDE (weight) FROM dim_partner JOIN effects USING (partner_id)"""
+SELECT partner_id, partner_name, partner_type, whole AS monthly_change,
+    coalesce(COLUMNS('(.*_effect)'), 0) AS '\\1',
+    whole - coalesce(effects.monthly_change, 0) AS unexplained
+FROM dim_partner JOIN changes USING (partner_id) LEFT JOIN effects USING (partner_id)"""
 
 _PARTNER_REVENUE = """
 SELECT partner_id, sum(revenue) AS revenue, sum(sum(revenue)) OVER () AS programme

@@ -136,10 +136,17 @@ def test_causes_add_up_to_the_change_even_when_they_cancel(spark):
         {"partner_id": "b"},
         {"partner_id": "b", "clicks": 200, **later},
         {"partner_id": "c"},
+        {"partner_id": "d"},
+        {"partner_id": "d", "revenue": -10, **later},
+        {"partner_id": "e"},
+        {"partner_id": "e", "revenue": 80, **later},
+        {"partner_id": "e", "clicks": None, "revenue": 7, **later},
     )
-    causes = sorted_tuples(diagnosis.change_causes(fact, partners(spark, *"abc")))
+    causes = sorted_tuples(diagnosis.change_causes(fact, partners(spark, *"abcde")))
     doubled = 50 * math.log(2)
     assert [row[3:] for row in causes] == [
-        pytest.approx((-40, -40, 0, 0)),
-        pytest.approx((0, doubled, -doubled, 0)),
+        pytest.approx((-40, -40, 0, 0, 0)),
+        pytest.approx((0, doubled, -doubled, 0, 0)),
+        pytest.approx((-60, 0, 0, 0, -60)),
+        pytest.approx((37, 0, 0, 30, 7)),
     ]
