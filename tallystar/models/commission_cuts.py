@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_sum
 from tallystar.functions.dates import month_number
 from tallystar.operators.commissions import paired_amounts
-from tallystar.operators.rollups import partner_months
+from tallystar.operators.rollups import partner_months, programme
 from tallystar.operators.skew import lookup_join
 from tallystar.schemas import MONEY_TOTAL
 from tallystar.sources.workspace import checkpoint
@@ -18,7 +18,9 @@ def possible_cuts(fact: DataFrame, months: int, confirming: int, min_cut: float)
     """The partner months in which a cut could be seen, with the revenue of the `months` around.
 
     It is a cut if the rates of `confirming` active months from then on all lie `min_cut` or more
-    below those of as many before, which noise and single wrong payments do not produce.
+    below those of as many before, which noise and single wrong payments do not produce. For a
+    partner that leaves sooner, all its remaining payments must lie that low. Silent months earn 0,
+    and only the table's last months, where leaving cannot be told yet, are left out.
     `first_cut` is the partner's earliest such month, or null.
     """
     partner = Window.partitionBy("partner_id")
@@ -26,11 +28,17 @@ def possible_cuts(fact: DataFrame, months: int, confirming: int, min_cut: float)
     earlier, later = timeline.rowsBetween(-confirming, -1), timeline.rowsBetween(0, confirming - 1)
     revenue = F.sum("monthly_revenue")
     rate = F.col("rated_commission").cast("double") / F.col("rated_revenue")
-    is_cut = F.max(rate).over(later) < F.min(rate).over(earlier) * (1 - min_cut)
+    paid = F.when(F.col("revenue") > 0, F.col("commission_paid").cast("double") / F.col("revenue"))
+    monthly = partner_months(
+        fact.where("partner_id IS NOT NULL"), *paired_amounts(), F.max(paid).alias("top_rate")
+    )
+    stays = F.count("*").over(later) == confirming
+    highest = F.when(stays, F.max(rate).over(later)).otherwise(F.max("top_rate").over(later))
+    could_stay = F.add_months("month", confirming - 1) <= F.col("last_month")
     return (
-        partner_months(fact.where("partner_id IS NOT NULL"), *paired_amounts())
-        .withColumns(
+        monthly.withColumns(
             {
+                "last_month": programme(monthly)["last_month"],
                 "revenue_before": revenue.over(timeline.rangeBetween(-months, -1)),
                 "revenue_after": revenue.over(timeline.rangeBetween(0, months - 1)),
             }
@@ -38,14 +46,14 @@ def possible_cuts(fact: DataFrame, months: int, confirming: int, min_cut: float)
         .where("rated_revenue > 0 AND rated_commission >= 0")
         .withColumns(
             {
-                "rates_seen": F.count("*").over(earlier) + F.count("*").over(later),
+                "visible": (F.count("*").over(earlier) == confirming) & could_stay,
                 "rate_kept": F.try_divide(F.min(rate).over(later), F.min(rate).over(earlier)),
-                "is_cut": is_cut,
+                "is_cut": highest < F.min(rate).over(earlier) * (1 - min_cut),
             }
         )
-        .where(F.col("rates_seen") == 2 * confirming)
+        .where("visible")
         .withColumn("first_cut", F.min(F.when(F.col("is_cut"), F.col("month"))).over(partner))
-        .where("revenue_before > 0 AND revenue_after > 0")
+        .where("revenue_before > 0")
         .select("partner_id", "month", "first_cut", "rate_kept", "revenue_before", "revenue_after")
     )
 
@@ -59,65 +67,49 @@ def commission_cut_effect(
 ) -> DataFrame:
     """Per partner type, the revenue lost in the `months` from its partners' first rate cut.
 
-    A partner's growth is the share that the months after hold of those before and after. It is
-    compared with the mean growth of the never-cut partners of its type in whom a cut could have
-    been seen in the same month, which removes season, trend and selection for staying active.
-    Where its type has none, those of all types stand in. Partners weigh equally, so one giant
-    cannot decide a type's result.
+    Without the cut, a partner's revenue is expected to have moved like that of the never-cut
+    partners of its type in whom a cut could have been seen in the same month. That removes season,
+    trend and the leaving that happens anyway. Where its type has none, those of all types stand in.
 
-    `revenue_effect_pct` is negative for a loss and comes with a 95% interval; it is null if there
-    is nobody to compare with. Partners that left too soon to confirm their cut are not seen.
+    `revenue_effect_pct` compares the cut partners' revenue, leavers included, with the expected.
+    It is negative for a loss, comes with a 95% interval, and is null with nobody to compare with.
     """
-    before, after = F.col("revenue_before"), F.col("revenue_after")
+    before, after = (F.col(name).cast("double") for name in ("revenue_before", "revenue_after"))
     observed = checkpoint(
         possible_cuts(fact, months, confirming, min_cut)
         .join(partners.select("partner_id", "partner_type"), "partner_id")
-        .withColumns(
-            {
-                "peers": F.struct("partner_type", "month"),
-                "growth": after.cast("double") / (before + after),
-            }
-        )
+        .withColumn("peers", F.struct("partner_type", "month"))
     )
-    growth = F.col("growth")
+    growth, scatter = _ratio_and_scatter(after, before)
+    norm = F.struct(growth.alias("growth"), (scatter / F.sum(before * before)).alias("variance"))
     cuts = observed.where("month = first_cut").withColumn("norm", F.lit(None))
-    norm = F.struct(F.avg(growth).alias("usual"), F.variance(growth).alias("usual_variance"))
     for key in ("peers", "month"):
         norms = observed.where("first_cut IS NULL").groupBy(key).agg(norm.alias("found"))
         matched = lookup_join(cuts, norms, key, "left")
         cuts = matched.withColumn("norm", F.coalesce("norm", "found")).drop("found")
+
+    expected = before * F.col("norm.growth")
+    kept, scatter = _ratio_and_scatter(F.when(expected.isNotNull(), after), expected)
     # A few cut partners can agree by chance, so they count as no steadier than their peers.
-    variance = F.greatest(F.variance(growth - F.col("usual")), F.avg("usual_variance"))
-    types = (
-        cuts.select("*", "norm.*")
-        .groupBy("partner_type")
-        .agg(
-            F.count("*").alias("cut_partners"),
-            F.round(100 - 100 * F.avg("rate_kept"), 1).alias("avg_rate_cut_pct"),
-            money_sum(before).alias("revenue_before"),
-            money_sum(after).alias("revenue_after"),
-            F.avg(F.when(F.col("usual").isNotNull(), growth)).alias("growth"),
-            F.avg("usual").alias("usual"),
-            (_Z_95 * F.sqrt(variance / F.count("*"))).alias("margin"),
-        )
-    )
-    kept = _odds(growth) / _odds(F.col("usual"))
-    spread = F.exp(F.col("margin") / (growth * (1 - growth)))
+    noise = F.greatest(scatter, F.sum(before * before * F.col("norm.variance")))
+    margin = F.try_divide(_Z_95 * F.sqrt(noise), F.abs(F.sum(expected)))
     effects = {
         "revenue_effect_pct": kept,
-        "effect_low_pct": kept / spread,
-        "effect_high_pct": kept * spread,
+        "effect_low_pct": kept - margin,
+        "effect_high_pct": kept + margin,
     }
-    return types.select(
-        "partner_type",
-        "cut_partners",
-        "avg_rate_cut_pct",
-        before,
-        after,
+    return cuts.groupBy("partner_type").agg(
+        F.count("*").alias("cut_partners"),
+        F.round(100 - 100 * F.avg("rate_kept"), 1).alias("avg_rate_cut_pct"),
+        money_sum("revenue_before").alias("revenue_before"),
+        money_sum("revenue_after").alias("revenue_after"),
         *(F.round(100 * factor - 100, 1).alias(name) for name, factor in effects.items()),
-        (after / kept - after).try_cast(MONEY_TOTAL).alias("estimated_revenue_lost"),
+        F.sum(expected - after).try_cast(MONEY_TOTAL).alias("estimated_revenue_lost"),
     )
 
 
-def _odds(share: Column) -> Column:
-    return share / (1 - share)
+def _ratio_and_scatter(actual: Column, base: Column) -> tuple[Column, Column]:
+    """Aggregates: the ratio of the two sums, and the squared residuals that it leaves."""
+    ratio = F.try_divide(F.sum(actual), F.sum(base))
+    squares = F.sum(actual * actual) - 2 * ratio * F.sum(actual * base) + ratio**2 * F.sum(base * base)
+    return ratio, F.greatest(squares, F.lit(0.0))
