@@ -1,8 +1,8 @@
 """Divide a quarter's retention budget among At Risk partners to keep the most revenue.
 
-The tables do not record how partners respond to spending, so the response is an assumption:
+Partners respond to spending along a curve, which is assumed or learnt by `retention_response`:
 
-    kept = recoverable_share * revenue_at_stake * (1 - exp(-spend / quarterly_commission))
+    kept = recoverable_share * revenue_at_stake * (1 - exp(-spend / (effort * quarterly_commission)))
 
 At stake are three months of the gap between the partner's two half averages. Returns diminish, and
 a bonus counts relative to the commission that the partner would earn on its former revenue.
@@ -19,11 +19,15 @@ from tallystar.operators import health
 from tallystar.operators.commissions import paired_amounts
 from tallystar.operators.ordered import running_totals, slice_in_order
 from tallystar.operators.rollups import partner_months, programme, with_partners
+from tallystar.operators.skew import lookup_join
 from tallystar.schemas import DIM_PARTNER, MONEY_TOTAL
 
 # A partner without recorded commission is not free to keep: it counts as paid at this rate.
 _MIN_COMMISSION_RATE = 0.01
 
+# The allocation takes the logarithm of each gain, which must therefore be above 0.
+_MIN_SHARE = 1e-9
+
 
 def allocate(candidates: DataFrame, budget: Column) -> DataFrame:
     """Add the `spend` that maximises the sum of `gain * (1 - exp(-spend / scale))`.
@@ -47,29 +51,39 @@ def retention_budget_plan(
     budget: Decimal | float | None = None,
     commission_share: float = 0.02,
     recoverable_share: float = 0.5,
+    response: DataFrame | None = None,
 ) -> DataFrame:
     """Each At Risk partner's `allocated_budget`, possibly 0, and the revenue it should keep.
 
     Without a `budget`, it is `commission_share` of the programme's commission in an average
-    quarter. Amounts are cut to cents, so they never add up to more.
+    quarter. Amounts are cut to cents, so they never add up to more. `response` gives the curve of
+    each partner type; a type that it lacks has `recoverable_share` and an effort of 1.
     """
+    if response is None:
+        curves = partners.withColumns({"recoverable_share": F.lit(None), "effort": F.lit(None)})
+    else:
+        kind = F.struct("partner_type").alias("kind")
+        by_kind = response.select(kind, "recoverable_share", "effort")
+        curves = lookup_join(partners.select("*", kind), by_kind, "kind", "left")
+    share = F.coalesce("recoverable_share", F.lit(recoverable_share))
     monthly = partner_months(fact, *paired_amounts())
     rate = F.try_divide(F.sum("rated_commission").cast("double"), F.sum("rated_revenue"))
     totals = health.half_totals(
         health.split_halves(monthly), F.greatest(rate, F.lit(_MIN_COMMISSION_RATE)).alias("rate")
     )
     former, recent = (F.col(f"{half}_half_avg_monthly_revenue") for half in health.HALVES)
-    at_stake = F.col("revenue_at_stake")
+    at_stake, commission = F.col("revenue_at_stake"), former * 3 * F.col("rate")
     candidates = (
-        health.classify(with_partners(totals, partners))
+        health.classify(with_partners(totals, curves))
         .withColumn("revenue_at_stake", ((former - recent) * 3).cast(MONEY_TOTAL))
         .where((F.col("health_segment") == health.AT_RISK) & (former > 0) & (at_stake > 0))
         .select(
             *DIM_PARTNER.names,
             "pct_change",
             at_stake,
-            (at_stake.cast("double") * recoverable_share).alias("gain"),
-            (former * 3 * F.col("rate")).alias("scale"),
+            commission.cast(MONEY_TOTAL).alias("quarterly_commission"),
+            (at_stake.cast("double") * F.greatest(share, F.lit(_MIN_SHARE))).alias("gain"),
+            (commission * F.coalesce("effort", F.lit(1.0))).alias("scale"),
         )
     )
     months = month_number(F.max("month")) - month_number(F.min("month")) + 1
@@ -85,7 +99,7 @@ def retention_budget_plan(
             *DIM_PARTNER.names,
             "pct_change",
             at_stake,
-            F.col("scale").cast(MONEY_TOTAL).alias("quarterly_commission"),
+            "quarterly_commission",
             spent,
             kept.cast(MONEY_TOTAL).alias("expected_revenue_kept"),
         )

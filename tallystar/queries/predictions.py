@@ -11,9 +11,10 @@ from tallystar.models import (
     retention_budget,
     trend_clusters,
 )
+from tallystar.models.retention_response import fit_response
 from tallystar.operators import cleaning
 from tallystar.plans.modelling import save_with_quality
-from tallystar.sources.tables import fact_and_partners, read_table
+from tallystar.sources.tables import fact_and_partners, read_table, read_tables
 from tallystar.sources.workspace import work_folder
 
 
@@ -66,3 +67,15 @@ def commission_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarter's retention budget, divided so that the expected revenue kept is greatest."""
     return retention_budget.retention_budget_plan(*fact_and_partners(spark, data_dir))
+
+
+def retention_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its lost revenue each partner type recovers, and at what spending."""
+    return fit_response(*read_tables(spark, data_dir, "retention_spend", "dim_partner"))
+
+
+def learnt_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention budget, divided by the response that past spending shows."""
+    return retention_budget.retention_budget_plan(
+        *fact_and_partners(spark, data_dir), response=retention_response(spark, data_dir)
+    )

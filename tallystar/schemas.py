@@ -92,3 +92,9 @@ QUARANTINE = schema(
     source_row_id=BIGINT, quarantine_reason=TEXT, raw_data=TEXT, quarantined_at=TIMESTAMP
 )
 REVENUE_HISTORY = schema(DIM_PARTNER, month=DATE, monthly_revenue=MONEY_TOTAL)
+RETENTION_SPEND = schema(
+    spend_id=BIGINT,
+    partner_id=TEXT,
+    quarter=DATE,
+    **dict.fromkeys(("spend", "stake", "usual_commission", "revenue_kept"), MONEY_TOTAL),
+)

@@ -13,6 +13,7 @@ SCHEMAS = {
     "fact_performance": schemas.FACT,
     "performance_quarantine": schemas.QUARANTINE,
     "revenue_history": schemas.REVENUE_HISTORY,
+    "retention_spend": schemas.RETENTION_SPEND,
 }
 
 

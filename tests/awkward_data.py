@@ -22,7 +22,7 @@ AMOUNTS = ["0", "0", "10", "10", "-10", "9", "11", "0.01", "33.35", "1234.56", N
 
 
 def write_awkward_folder(folder: Path, seed: int = 0) -> str:
-    """Write all eight tables and return the folder."""
+    """Write the tables and return the folder."""
     draw = _Draws(seed)
     return write_data_folder(
         folder,
