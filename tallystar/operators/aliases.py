@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import money_sum
+from tallystar.operators.components import connected_components
 from tallystar.operators.skew import lookup_join, with_group_figures
 from tallystar.sources.workspace import materialize
 
@@ -36,38 +37,3 @@ def alias_groups(clean: DataFrame) -> DataFrame:
     )
     figures = (F.count("*").alias("group_size"), money_sum("revenue").alias("group_revenue"))
     return with_group_figures(members, "group_id", *figures).drop("revenue")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links from a `high` node to a lower `low` one into links to each component's least.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The links never grow in number, and a chain halves in each pass.
-    """
-    links = materialize(links.select("high", "low").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
-
-
-def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(key, "least")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's low end on to that node's least neighbour."""
-    onward = lookup_join(links, _least_neighbours(links, "low"), "low", "left")
-    return onward.select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the least of them."""
-    around = lookup_join(links, _least_neighbours(links, "high"), "high")
-    return around.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that links downward is in no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, links_down)")
-    unsettled = F.bool_or("links_down") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.functions.dates import month_of, utc_date
 from tallystar.operators.ordered import slice_in_order, with_next
-from tallystar.operators.skew import lookup_join
 from tallystar.schemas import FACT, FACT_GRAIN, MEASURES
 
 # Facts that agree in these columns are copies of each other.
@@ -50,7 +49,7 @@ def removed_copies(fact: DataFrame, kept: DataFrame) -> DataFrame:
     """The facts that `deduplicate` left out of `kept`, each with its `kept_fact_id`."""
     figures = F.struct(*FIGURES).alias("figures")
     survivors = kept.where("copies > 1").select(figures, F.col("fact_id").alias("kept_fact_id"))
-    matched = lookup_join(fact.select("*", figures), survivors, "figures")
+    matched = fact.select("*", figures).join(survivors, "figures")
     return matched.where("fact_id != kept_fact_id").select(*FACT.names, "kept_fact_id")
 
 

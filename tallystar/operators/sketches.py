@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_number, month_of
-from tallystar.operators.skew import lookup_join
 
 QUANTILES = {"p50_revenue": 0.5, "p90_revenue": 0.9, "p99_revenue": 0.99}
 
@@ -44,7 +43,7 @@ def approx_revenue_quantiles(
     )
     estimates = F.percentile_approx("revenue", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        lookup_join(amounts, partners.select("partner_id", "partner_type"), "partner_id")
+        amounts.join(partners.select("partner_id", "partner_type"), "partner_id")
         .groupBy("partner_type", "month")
         .agg(
             F.count("*").alias("fact_rows"),

@@ -1,58 +1,22 @@
 """Look up a row per key when a few keys may hold much of the data."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.sources.workspace import checkpoint
+from tallystar.sources.workspace import checkpoint, materialize
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`rows.join(lookup, key, how)` with no task holding all rows of a hot key.
+    """`rows.join(lookup, key, how)` for a computed lookup, with no task holding a whole hot key.
 
-    A lookup within Spark's broadcast limit is broadcast. A larger one is joined on a salted key,
-    which costs one more pass over the key, so `rows` should be cheap to read again.
+    The lookup is written first. Spark then knows its true size and broadcasts it if that is within
+    the limit. Beyond it, adaptive execution splits the hot keys of `rows`, which it cannot do in a
+    join that follows the lookup's aggregation directly. A stored lookup needs only a plain join.
 
     `how` is inner or one of the left joins. Make `key` a struct to match on several columns;
     nulls inside a struct equal each other.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    scattered, copied = salt(rows, lookup, key)
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def hot_keys(rows: DataFrame, key: str) -> pa.Table:
-    """The `_digest` of each key that overfills a shuffle partition, and the `_splits` it needs.
-
-    There are fewer such keys than partitions.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(key).alias("_digest")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    needs = counts.select("_digest", F.ceil(share * partitions).alias("_splits"))
-    return needs.where("_splits > 1").toArrow()
-
-
-def salt(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides: hot rows are scattered, and their lookup row is copied to each."""
-    hot = rows.sparkSession.createDataFrame(hot_keys(rows, key))
-
-    def with_splits(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
-
-    scattered = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_splits"))
-    copies = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_splits") - 1)))
-    return (
-        with_splits(rows).select(*rows.columns, F.zeroifnull(scattered).alias("_salt")),
-        with_splits(lookup).select(*lookup.columns, copies.alias("_salt")),
-    )
+    return rows.join(materialize(lookup), key, how)
 
 
 def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:

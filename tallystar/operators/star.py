@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.ordered import number_rows
-from tallystar.operators.skew import lookup_join
 from tallystar.schemas import DIM_PARTNER, FACT_EXTRACT, without
 
 
@@ -36,11 +35,11 @@ def dim_campaign(clean: DataFrame) -> DataFrame:
 def with_campaign_ids(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Clean rows in the fact's layout, still without `fact_id` and `loaded_at`.
 
-    Pass a stored dimension: its size is then known, and it is broadcast while it is small.
+    Pass a stored dimension: its size is then known, and Spark broadcasts it while it is small.
     """
     ids = campaigns.withColumnRenamed("campaign_name", "campaign")
     rows = clean.select("campaign", *without(FACT_EXTRACT, "campaign_id").names)
-    return lookup_join(rows, ids, "campaign").select(*FACT_EXTRACT.names)
+    return rows.join(ids, "campaign").select(*FACT_EXTRACT.names)
 
 
 def fact_performance(clean: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallystar.operators import aliases, cleaning, ordered, skew
-from tests.support import feed, settings, sorted_tuples, table, tuples
+from tallystar.operators import aliases, cleaning, components, ordered, skew
+from tests.support import feed, sorted_tuples, table, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -68,16 +68,10 @@ def test_sliced_windows_equal_plain_ones(skewed, by):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+def test_a_lookup_join_equals_a_plain_one(spark, skewed, how):
     lookup = table(spark, "key string, label int", [("hot", 1), ("a", 2), ("unused", 3), (None, 4)])
-    salted = skew.lookup_join(skewed, lookup, "key", how)
-    assert sorted_tuples(salted) == sorted_tuples(skewed.join(lookup, "key", how))
-
-
-def test_only_a_lookup_within_the_limit_is_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
-        assert skew.fits_broadcast(spark.range(1000))
-        assert not skew.fits_broadcast(spark.range(10**12).join(spark.range(10**12), "id"))
+    looked_up = skew.lookup_join(skewed, lookup, "key", how)
+    assert sorted_tuples(looked_up) == sorted_tuples(skewed.join(lookup, "key", how))
 
 
 def test_group_figures_equal_a_window(skewed):
@@ -87,20 +81,13 @@ def test_group_figures_equal_a_window(skewed):
     assert sorted_tuples(figures) == sorted_tuples(plain)
 
 
-def test_salt_splits_hot_keys_and_copies_no_others(spark, skewed):
-    rows, lookup = skew.salt(skewed, table(spark, "key string", [("hot",), ("a",)]), "key")
-    assert largest_share(skewed, "key") > 0.5
-    assert largest_share(rows, "key", "_salt") < 0.15
-    assert lookup.where("key = 'a'").count() == 1
-
-
 def test_components_of_long_chains_and_hubs(spark):
     draw = random.Random(5)
     chain = draw.sample(range(300), 300)
     pairs = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (801, 800), (801, 800)]
     links = table(spark, "high int, low int", [(max(pair), min(pair)) for pair in pairs])
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in range(501, 700)]
-    assert sorted_tuples(aliases.connected_components(links)) == [*expected, (801, 800), (999, 500)]
+    assert sorted_tuples(components.connected_components(links)) == [*expected, (801, 800), (999, 500)]
 
 
 def test_only_ascii_case_and_plain_spaces_are_ignored_in_names(spark):
