@@ -101,8 +101,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        storage, location = _locate(spark, path)
-        storage.delete(location, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made, under a name of its own, in this run."""
+    storage, location = _locate(spark, path)
+    storage.delete(location, True)
 
 
 def expire_checkpoint(saved: DataFrame) -> None:

@@ -7,14 +7,16 @@ one small release file that lists the folders now making up every table:
     <root>/_releases/<number>.json
 
 Readers follow the latest release. A job that stops midway has changed nothing for them, and a
-release records its run's id, so that a repeated run is recognised. No file is ever overwritten or
-deleted. One job may write to a root at a time.
+release records its run's id, so that a repeated run is recognised. No file is ever overwritten, and a
+job frees only what it wrote itself. One job may write to a root at a time.
 """
 
 import json
 import re
+import time
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,7 +40,7 @@ class Table:
     """A table's name, columns and file layout.
 
     `summaries` names tables that must agree with this one. A change drops them from the release
-    unless the same run then writes them again.
+    unless the same run then writes them again. `file_rows` limits a file's rows, unless it is 0.
     """
 
     name: str
@@ -46,6 +48,7 @@ class Table:
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
     summaries: tuple[str, ...] = ()
+    file_rows: int = 0
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in."""
@@ -66,6 +69,7 @@ class Store:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.inherited = dict(inherited or {})
+        self.own_parts: set[str] = set()
         names = filesystem.list_names(spark, f"{self.root}/_releases")
         self._latest = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
@@ -79,26 +83,47 @@ class Store:
             self._latest += 1
         if self._latest == 0:
             return Release(self, 0, [], {})
-        record = json.loads(filesystem.read_text(self.spark, self.release_path(self._latest)))
+        record = self._record(self._latest)
         return Release(self, self._latest, record["runs"], record["folders"])
 
     def read(self, table: Table) -> DataFrame:
         """One table as now published. Use `current` to read several consistently."""
         return self.current().read(table)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders outside the current release: superseded, abandoned or being written.
+    def unused_folders(self, keep: timedelta = timedelta(0)) -> list[str]:
+        """The data folders that no release has needed for `keep`: superseded or abandoned ones.
 
         They may be deleted while no job is running on this root.
         """
+        needed, since = {}, time.time() - keep.total_seconds()
+        for number in range(self.current().number, 0, -1):
+            record = self._record(number)
+            for table, folders in record["folders"].items():
+                needed.setdefault(table, set()).update(folders)
+            if record.get("time", 0) <= since:
+                break
         unused = []
-        for table, live in self.current().folders.items():
+        for table, live in needed.items():
             live_parts = {folder.split("/")[0] for folder in live}
             for part in filesystem.list_names(self.spark, f"{self.root}/{table}"):
                 inside = self.folders_of(table, part) if part in live_parts else [part]
                 unused += [f"{self.root}/{table}/{path}" for path in inside if path not in live]
         return unused
 
+    def free_own_folders(self, keep: timedelta) -> list[str]:
+        """Remove the `unused_folders` that were written through this object; returns the others."""
+        others = []
+        for path in self.unused_folders(keep):
+            if {path, path.rpartition("/")[0]} & self.own_parts:
+                filesystem.remove_own(self.spark, path)
+                self.own_parts.discard(path)
+            else:
+                others.append(path)
+        return others
+
+    def _record(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self.release_path(number)))
+
     def folders_of(self, table: str, part: str) -> list[str]:
         """The partition folders inside a part of a table."""
         names = filesystem.list_names(self.spark, f"{self.root}/{table}/{part}")
@@ -123,21 +148,27 @@ class Release:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. A table that was never written is empty."""
-        spark = self.store.spark
-        if self._is_inherited(table):
-            rows = self.store.inherited[table.name]
-            if partitions is None:
-                return rows
-            return rows.where(F.expr(table.partitioning.expression).isin(list(partitions)))
+        return self.read_partitioned(table, partitions).select(*table.schema.names)
+
+    def read_partitioned(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """`read` with the table's partition column, on which a filter skips whole folders."""
+        spark, home, layout = self.store.spark, f"{self.store.root}/{table.name}", table.partitioning
         paths = [
-            f"{self.store.root}/{table.name}/{folder}"
+            f"{home}/{folder}"
             for folder in self.folders.get(table.name, [])
             if partitions is None or _partition(folder) in partitions
         ]
-        if not paths:
+        if paths and layout:
+            columns = f"{table.schema.toDDL()}, part string, {layout.column} {layout.kind}"
+            return spark.read.schema(columns).option("basePath", home).parquet(*paths).drop("part")
+        if paths:
+            return spark.read.schema(table.schema).parquet(*paths)
+        if self._is_inherited(table):
+            rows = _within(self.store.inherited[table.name], table, partitions)
+        else:
             blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-            return spark.range(0).select(*blank).limit(0)
-        return spark.read.schema(table.schema).parquet(*paths)
+            rows = spark.range(0).select(*blank).limit(0)
+        return rows.withColumn(layout.column, F.expr(layout.expression)) if layout else rows
 
     def _is_inherited(self, table: Table) -> bool:
         return table.name not in self.folders and table.name in self.store.inherited
@@ -157,7 +188,7 @@ class Draft(Release):
     def replace(self, table: Table, rows: DataFrame, redistribute: bool = True) -> None:
         """Make `rows` the whole table.
 
-        Turn `redistribute` off to save a shuffle when each task's rows fall in few partitions.
+        Without `redistribute` nothing is shuffled: each task writes its own file per partition.
         """
         self._point(table, self._write(table, rows, redistribute))
 
@@ -167,16 +198,30 @@ class Draft(Release):
             rows = self.read(table).unionByName(rows.select(*table.schema.names))
         self._point(table, self.folders.get(table.name, []) + self._write(table, rows))
 
+    def replace_partitions(
+        self, table: Table, partitions: Collection[str], rows: DataFrame, redistribute: bool = True
+    ) -> None:
+        """`replace`, given that only these partitions differ; one that ends up empty disappears."""
+        if self._is_inherited(table) or not table.partitioning:
+            self.replace(table, rows, redistribute)
+        else:
+            kept = [f for f in self.folders.get(table.name, []) if _partition(f) not in partitions]
+            changed = self._write(table, _within(rows, table, partitions), redistribute)
+            self._point(table, kept + changed)
+
     def rewrite(
-        self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        redistribute: bool = True,
     ) -> None:
-        """Replace some partitions by `change` of their rows; one that ends up empty disappears.
+        """Replace some partitions by `change` of their rows.
 
         `change` must pass rows of other partitions through: it gets all of an inherited table.
         """
         stored = self.read(table, None if self._is_inherited(table) else partitions)
-        kept = [f for f in self.folders.get(table.name, []) if _partition(f) not in partitions]
-        self._point(table, kept + self._write(table, change(stored)))
+        self.replace_partitions(table, partitions, change(stored), redistribute)
 
     def resume(self, table: Table) -> bool:
         """Take over the `replace` that an earlier attempt at this run finished; false if none."""
@@ -191,7 +236,7 @@ class Draft(Release):
     def publish(self) -> None:
         """Show all changes at once. Raises `FileExistsError` if another run published first."""
         runs = self.runs if self.is_repeat else [*self.runs, self.run_id]
-        record = json.dumps({"runs": runs, "folders": self.folders}, indent=1)
+        record = json.dumps({"time": time.time(), "runs": runs, "folders": self.folders}, indent=1)
         filesystem.create_text(self.store.spark, self.store.release_path(self.number), record)
 
     def _point(self, table: Table, folders: list[str]) -> None:
@@ -201,8 +246,10 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame, redistribute: bool = True) -> list[str]:
         part = f"part={self.run_id}.{uuid4().hex[:12]}"
+        path = f"{self.store.root}/{table.name}/{part}"
         writer = _writer(rows.select(*table.schema.names), table, redistribute)
-        writer.parquet(f"{self.store.root}/{table.name}/{part}")
+        writer.option("maxRecordsPerFile", table.file_rows).parquet(path)
+        self.store.own_parts.add(path)
         return self._folders_in(table, part)
 
     def _folders_in(self, table: Table, part: str) -> list[str]:
@@ -228,5 +275,11 @@ def _writer(rows: DataFrame, table: Table, redistribute: bool) -> DataFrameWrite
     return rows.sortWithinPartitions(*order).write.partitionBy(column)
 
 
+def _within(rows: DataFrame, table: Table, partitions: Collection[str] | None) -> DataFrame:
+    if partitions is None:
+        return rows
+    return rows.where(F.expr(table.partitioning.expression).isin(list(partitions)))
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -2,8 +2,10 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, PERCENT, TEXT, TIMESTAMP, schema
@@ -57,11 +59,22 @@ MONTHLY_LEDGER = Table(
     "monthly_ledger", schema(partner_id=TEXT, month=DATE, fact_rows=BIGINT, revenue=MONEY_TOTAL)
 )
 UNNUMBERED_UPDATES = Table("unnumbered_updates", schemas.CLEAN_UPDATES)
+APPLIED_UPDATES = Table(
+    "applied_updates",
+    schema(update_id=BIGINT, sent_at=TIMESTAMP, source_row_id=BIGINT, partner_id=TEXT, clean=BOOLEAN),
+)
 RECOVERED_ROWS = Table("recovered_rows", schema(schema(update_id=BIGINT), schemas.CLEAN))
 DISTINCT_FACT = Table("fact_deduplicated", schema(schemas.FACT, copies=BIGINT))
 REMOVED_COPIES = Table("fact_removed_copies", schema(schemas.FACT, kept_fact_id=BIGINT))
 
 
+def facts_between(release: Release, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The facts from one click date to another, read from the folders of those months only."""
+    in_months = F.col(BY_CLICK_MONTH.column).between(str(first.replace(day=1)), str(last))
+    on_days = F.col("click_date").between(str(first), str(last))
+    return release.read_partitioned(FACT).where(in_months & on_days).select(*FACT.schema.names)
+
+
 class Warehouse(Store):
     """A store whose tables can be registered in the `raw` and `analytics` namespaces.
 
