@@ -137,16 +137,17 @@ def clean_feed(feed: DataFrame) -> DataFrame:
 
 def load_summary(validated: DataFrame) -> DataFrame:
     """One row that accounts for a load: rows read, kept and rejected, partners and campaigns."""
-    pairs = validated.groupBy(
-        is_clean().alias("clean"),
-        F.when(is_clean(), F.col("partner_id")).alias("partner"),
-        F.when(is_clean(), F.col("campaign")).alias("campaign_name"),
-    ).count()
-    rows, clean = F.col("count"), F.col("clean")
-    return pairs.agg(
+    groups = validated.groupBy(is_clean().alias("clean"), "partner_id", "campaign")
+    return summarize_rollup(groups.agg(F.count("*").alias("rows")))
+
+
+def summarize_rollup(rollup: DataFrame) -> DataFrame:
+    """`load_summary` from the number of `rows` by `clean`, `partner_id` and `campaign`."""
+    rows, clean = F.col("rows"), F.col("clean")
+    return rollup.agg(
         F.zeroifnull(F.sum(rows)).alias("raw_rows"),
         F.zeroifnull(F.sum(F.when(clean, rows))).alias("clean_rows"),
         F.zeroifnull(F.sum(F.when(~clean, rows))).alias("quarantined_rows"),
-        F.count_distinct("partner").alias("unique_partners"),
-        F.count_distinct("campaign_name").alias("unique_campaigns"),
+        F.count_distinct(F.when(clean, F.col("partner_id"))).alias("unique_partners"),
+        F.count_distinct(F.when(clean, F.col("campaign"))).alias("unique_campaigns"),
     ).withColumn("quarantine_rate_pct", percent("quarantined_rows", "raw_rows", 1))
