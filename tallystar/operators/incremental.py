@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.functions.dates import month_of
 from tallystar.operators import ordered
-from tallystar.operators.skew import lookup_join
 from tallystar.operators.star import campaign_names, with_campaign_ids
 from tallystar.schemas import DIM_PARTNER, FACT, FACT_EXTRACT
 from tallystar.sources.workspace import checkpoint
@@ -31,6 +30,15 @@ def current_rows(updates: DataFrame) -> DataFrame:
     return latest_versions(updates.where("source_row_id IS NOT NULL"), ["source_row_id"])
 
 
+def newer_than_applied(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """Those of the `latest_versions` that no `applied` update with the same key is ahead of."""
+    version = F.struct("sent_at", "update_id")
+    touched = applied.join(latest.select(key), key, "left_semi")
+    stored = touched.groupBy(key).agg(F.max(version).alias("stored"))
+    newer = F.col("stored").isNull() | (version > F.col("stored"))
+    return latest.join(stored, key, "left").where(newer).select(*latest.columns)
+
+
 def upsert_partners(partners: DataFrame, updates: DataFrame) -> DataFrame:
     """The dimension with each partner's latest name and type, and the kind of `change`."""
     state = F.struct("partner_name", "partner_type")
@@ -80,7 +88,16 @@ def partner_history(partners: DataFrame, updates: DataFrame) -> DataFrame:
 
 def superseded_facts(fact: DataFrame, current: DataFrame) -> DataFrame:
     """The stored facts that the `current_rows` replace."""
-    return lookup_join(fact, current.select("source_row_id"), "source_row_id", "left_semi")
+    return fact.join(current, "source_row_id", "left_semi")
+
+
+def mark_superseded(fact: DataFrame, current: DataFrame) -> DataFrame:
+    """All stored facts, with whether the `current_rows` have `superseded` them.
+
+    With `current` stored, this is one plain left join, which Spark splits on a hot row number.
+    """
+    replacing = current.select("source_row_id", F.lit(True).alias("superseded"))
+    return fact.join(replacing, "source_row_id", "left").fillna({"superseded": False})
 
 
 def fact_changes(
@@ -95,29 +112,23 @@ def fact_changes(
     values = F.struct(*FACT_EXTRACT.names)
     stored = F.struct("fact_id", "loaded_at", values.alias("values"))
     first_stored = superseded.groupBy("source_row_id").agg(F.min(stored).alias("stored"))
-    rows = with_campaign_ids(current, campaigns)
+    rows = checkpoint(with_campaign_ids(current, campaigns).join(first_stored, "source_row_id", "left"))
 
     unchanged_since = F.when(values == F.col("stored.values"), F.col("stored.loaded_at"))
-    updated = rows.join(first_stored, "source_row_id").withColumns(
+    updated = rows.where("stored IS NOT NULL").withColumns(
         {
             "fact_id": F.col("stored.fact_id"),
             "loaded_at": unchanged_since.otherwise(F.current_timestamp()),
             "change": F.lit("updated"),
         }
     )
-    unseen = rows.join(first_stored, "source_row_id", "left_anti")
+    unseen = rows.where("stored IS NULL").drop("stored")
     inserted = _number_after(fact, "fact_id", unseen, "source_row_id").withColumns(
         {"loaded_at": F.current_timestamp(), "change": F.lit("inserted")}
     )
     return updated.select(*FACT.names, "change").unionByName(inserted)
 
 
-def apply_fact_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fact with the `fact_changes` in place of every row of the same source row number."""
-    kept = lookup_join(fact, changes.select("source_row_id"), "source_row_id", "left_anti")
-    return kept.select(*FACT.names).unionByName(changes.select(*FACT.names))
-
-
 def monthly_ledger(fact: DataFrame) -> DataFrame:
     """`fact_rows` and `revenue` per partner and month. Both are additive, hence maintainable."""
     return _ledger(fact, F.lit(1))

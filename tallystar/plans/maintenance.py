@@ -1,16 +1,18 @@
 """Jobs that keep a loaded warehouse current: merging updates, recovering rejects, deduplicating."""
 
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import money_or_zero
 from tallystar.operators import audits, cleaning, incremental, quarantine
 from tallystar.schemas import FEED_COLUMNS
 from tallystar.session import side_by_side
 from tallystar.sources.extracts import export_csv
 from tallystar.sources.releases import Release, Store
 from tallystar.sources.warehouse import (
+    APPLIED_UPDATES,
     DIM_CAMPAIGN,
     DIM_PARTNER,
     DISTINCT_FACT,
@@ -27,15 +29,24 @@ from tallystar.sources.workspace import checkpoint, materialize
 
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame, run_id: str) -> None:
-    """Merge raw updates into all tables in one release, unless a run with this id already did."""
-    if not IncrementalLoad.is_done(warehouse, run_id):
-        load = IncrementalLoad(warehouse, materialize(cleaning.validate(updates)), run_id)
-        load.set_aside()
-        load.recover_rejects()
-        load.merge_partners()
-        load.extend_campaigns()
-        load.merge_facts()
-        load.refresh_ledger()
+    """Merge a delivery of raw updates into all tables in one release.
+
+    Deliveries may come in any order and any number of times: an `update_id` is applied once, and
+    an older version of a row or partner never replaces a newer one.
+    """
+    applied = warehouse.read(APPLIED_UPDATES)
+    unseen = updates.join(applied, "update_id", "left_anti").distinct()
+    validated = materialize(cleaning.validate(unseen))
+    if not validated.isEmpty():
+        load = IncrementalLoad(warehouse, validated, run_id)
+
+        def merge_figures() -> None:
+            load.extend_campaigns()
+            load.merge_facts()
+            load.refresh_ledger()
+
+        others = load.merge_partners, load.set_aside, load.recover_rejects, load.record_applied
+        side_by_side(warehouse.spark, merge_figures, *others)
         load.publish()
     warehouse.register()
 
@@ -44,8 +55,8 @@ class IncrementalLoad:
     """The steps that merge one set of validated updates into a warehouse.
 
     Each step writes its tables and returns an account of what it changed. All of them compare
-    with the warehouse as it was before this load, and nothing shows until `publish`. The fact
-    does not record when a row was sent, so sets of updates must be applied in the order sent.
+    with the warehouse as it was before this load, and nothing shows until `publish`. Stored rows
+    count as older than every update, unless `APPLIED_UPDATES` knows their version.
     """
 
     def __init__(self, warehouse: Store, validated: DataFrame, run_id: str) -> None:
@@ -53,11 +64,11 @@ class IncrementalLoad:
         self._clean = cleaning.clean_rows(validated)
         self._before = warehouse.current()
         self._draft = warehouse.draft(f"update.{run_id}")
+        self._marked: DataFrame | None = None
 
-    @staticmethod
-    def is_done(warehouse: Store, run_id: str) -> bool:
-        """Whether a load with this id was published."""
-        return f"update.{run_id}" in warehouse.current().runs
+    def record_applied(self) -> None:
+        """Remember these updates' ids and versions for later loads."""
+        self._draft.append(APPLIED_UPDATES, self._validated.withColumn("clean", cleaning.is_clean()))
 
     def set_aside(self) -> None:
         """Quarantine the rejected updates, and keep apart the clean ones without a row number."""
@@ -81,7 +92,9 @@ class IncrementalLoad:
     def merge_partners(self) -> DataFrame:
         """Overwrite names and types with the latest; returns the dimension with its `change`."""
         stored = self._before.read(DIM_PARTNER)
-        merged = checkpoint(incremental.upsert_partners(stored, self._clean))
+        sent = self._clean.select(*stored.columns, "sent_at", "update_id")
+        latest = self._still_newest(incremental.latest_versions(sent, ["partner_id"]), "partner_id")
+        merged = checkpoint(incremental.upsert_partners(stored, latest))
         self._draft.replace(DIM_PARTNER, merged)
         return merged
 
@@ -93,22 +106,28 @@ class IncrementalLoad:
         return self._draft.read(DIM_CAMPAIGN).withColumn("is_new", ~was_stored.eqNullSafe(True))
 
     def merge_facts(self) -> DataFrame:
-        """Rewrite the months that rows leave or enter; returns the changed rows only.
+        """Rewrite the months that rows leave or enter; returns the whole fact with each `change`.
 
-        It needs `extend_campaigns` to have run, as every campaign must have an id.
+        The fact is shuffled at most once to meet the updates, and once for its layout. This needs
+        `extend_campaigns` to have run, as every campaign must have an id.
         """
-        fact, campaigns = self._before.read(FACT), self._draft.read(DIM_CAMPAIGN)
-        changes = materialize(
-            incremental.fact_changes(fact, self._superseded, self._current, campaigns)
-        )
-        self._draft.rewrite(
-            FACT, self._months, lambda stored: incremental.apply_fact_changes(stored, changes)
-        )
-        return changes
+        marked = materialize(incremental.mark_superseded(self._before.read(FACT), self._current))
+        self._marked, superseded = marked, marked.where("superseded")
+        campaigns = self._draft.read(DIM_CAMPAIGN)
+        changes = materialize(incremental.fact_changes(marked, superseded, self._current, campaigns))
+        kept = marked.where("NOT superseded").withColumn("change", F.lit("kept"))
+        merged = kept.select(*changes.columns).union(changes)
+        months = FACT.partitions_of(superseded.select("click_date").union(changes.select("click_date")))
+        self._draft.replace_partitions(FACT, months, merged)
+        return merged
 
     def refresh_ledger(self) -> DataFrame:
         """Book the updates into the monthly ledger; returns the figures that were restated."""
-        changes = incremental.ledger_changes(self._superseded, self._current)
+        if self._marked is None:
+            superseded = incremental.superseded_facts(self._before.read(FACT), self._current)
+        else:
+            superseded = self._marked.where("superseded")
+        changes = checkpoint(incremental.ledger_changes(superseded, self._current))
         if MONTHLY_LEDGER.name in self._before.folders:
             ledger = self._before.read(MONTHLY_LEDGER)
         else:
@@ -123,19 +142,36 @@ class IncrementalLoad:
 
     @cached_property
     def _current(self) -> DataFrame:
-        return materialize(incremental.current_rows(self._clean))
-
-    @cached_property
-    def _months(self) -> set[str]:
-        """The months that rows leave or enter. Only two columns of the other months are read."""
-        dated = self._before.read(FACT).select("source_row_id", "click_date")
-        leaving = incremental.superseded_facts(dated, self._current)
-        return FACT.partitions_of(leaving.unionByName(self._current.select(*dated.columns)))
-
-    @cached_property
-    def _superseded(self) -> DataFrame:
-        affected = self._before.read(FACT, self._months)
-        return materialize(incremental.superseded_facts(affected, self._current))
+        return self._still_newest(incremental.current_rows(self._clean), "source_row_id")
+
+    def _still_newest(self, latest: DataFrame, key: str) -> DataFrame:
+        stored = materialize(latest)
+        if APPLIED_UPDATES.name not in self._before.folders:
+            return stored
+        applied = self._before.read(APPLIED_UPDATES).where("clean")
+        return materialize(incremental.newer_than_applied(stored, applied, key))
+
+
+def describe_release(release: Release, first_partners: DataFrame, load_id: int) -> DataFrame:
+    """One row of counts and revenue, and how many of `first_partners` have changed since."""
+    partners = release.read(DIM_PARTNER)
+    amount = F.col("revenue")
+    tallies = (
+        partners.select(F.lit(1).alias("partner_rows")),
+        first_partners.subtract(partners).select(F.lit(1).alias("updated_partners")),
+        release.read(DIM_CAMPAIGN).select(F.lit(1).alias("campaign_rows")),
+        release.read(FACT).select(F.lit(1).alias("fact_rows"), amount.alias("fact_revenue")),
+        release.read(QUARANTINE).select(F.lit(1).alias("quarantine_rows")),
+        release.read(MONTHLY_LEDGER).select(
+            F.lit(1).alias("monthly_rows"), amount.alias("monthly_revenue")
+        ),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    totals = (
+        (money_or_zero(F.sum(name)) if name.endswith("revenue") else F.count(name)).alias(name)
+        for name in stacked.columns
+    )
+    return stacked.agg(F.lit(load_id).cast("bigint").alias("load_id"), *totals)
 
 
 def rebuild_partner_history(

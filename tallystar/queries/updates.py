@@ -1,5 +1,7 @@
 """Queries that merge later deliveries into the stored warehouse."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallystar.plans.maintenance import IncrementalLoad
 from tallystar.queries.trial import RUN_ID, trial_warehouse
 from tallystar.sources.releases import Table
 from tallystar.sources.tables import read_table, read_tables
-from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE
+from tallystar.sources.warehouse import DIM_CAMPAIGN, DIM_PARTNER, FACT, QUARANTINE, STAR
 from tallystar.sources.workspace import materialize
 
 
@@ -28,9 +30,21 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load = IncrementalLoad(warehouse, materialize(_validated_updates(spark, data_dir)), RUN_ID)
     load.set_aside()
     load.extend_campaigns()
-    changes = load.merge_facts().select("fact_id", "change")
-    merged = load.publish().read(FACT).drop("loaded_at")
-    return merged.join(changes, "fact_id", "left").fillna({"change": "kept"})
+    merged = load.merge_facts()
+    load.publish()
+    return merged.drop("loaded_at")
+
+
+def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries one by one; returns what the warehouse held after each."""
+    warehouse = trial_warehouse(spark, data_dir, *STAR, QUARANTINE)
+    updates, first_partners = read_tables(spark, data_dir, "feed_updates", "dim_partner")
+    states = [maintenance.describe_release(warehouse.current(), first_partners, 0).limit(0)]
+    for (load_id,) in sorted(updates.select("load_id").distinct().collect()):
+        delivery = updates.where(F.col("load_id") == load_id)
+        maintenance.apply_updates(warehouse, delivery, str(load_id))
+        states.append(maintenance.describe_release(warehouse.current(), first_partners, load_id))
+    return reduce(DataFrame.union, states)
 
 
 def dim_partner_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `tallystar.queries.updates`."""
 
-from tallystar.queries.feed_sql import CLEAN_UPDATES
+from tallystar.queries.feed_sql import CLEAN_UPDATES, VALIDATED_UPDATES
 
 _FACT_VALUES = """source_row_id, partner_id, campaign_id, click_date, clicks, conversions, revenue,
     commission_paid, device_type, region"""
@@ -91,3 +91,38 @@ WINDOW alike AS (
         commission_paid, device_type, region
 )
 QUALIFY fact_id = min(fact_id) OVER alike"""
+
+WAREHOUSE_UPDATE = f"""
+WITH loads AS (SELECT DISTINCT load_id AS upto FROM feed_updates),
+so_far AS MATERIALIZED (FROM loads JOIN ({VALIDATED_UPDATES}) ON load_id <= upto),
+clean AS (FROM so_far WHERE quarantine_reason IS NULL),
+newest AS MATERIALIZED (
+    SELECT *,
+        row_number() OVER (PARTITION BY upto, partner_id ORDER BY sent_at DESC, update_id DESC) = 1
+            AS names_partner,
+        source_row_id IS NOT NULL AND row_number()
+            OVER (PARTITION BY upto, source_row_id ORDER BY sent_at DESC, update_id DESC) = 1
+            AS is_current
+    FROM clean
+),
+facts AS MATERIALIZED (
+    SELECT upto, partner_id, click_date, revenue FROM (FROM loads, fact_performance)
+    ANTI JOIN newest USING (upto, source_row_id)
+    UNION ALL SELECT upto, partner_id, click_date, revenue FROM newest WHERE is_current
+)
+SELECT upto AS load_id,
+    (SELECT count(*) FROM (SELECT partner_id FROM dim_partner
+        UNION SELECT partner_id FROM clean WHERE upto = loads.upto)) AS partner_rows,
+    (SELECT count(*) FROM newest n JOIN dim_partner p USING (partner_id)
+        WHERE upto = loads.upto AND names_partner AND (n.partner_name <> p.partner_name
+            OR n.partner_type IS DISTINCT FROM p.partner_type)) AS updated_partners,
+    (SELECT count(*) FROM (SELECT campaign_name FROM dim_campaign
+        UNION SELECT campaign FROM clean WHERE upto = loads.upto)) AS campaign_rows,
+    (SELECT count(*) FROM facts WHERE upto = loads.upto) AS fact_rows,
+    coalesce(revenue, 0)::DECIMAL(22, 2) AS fact_revenue,
+    (SELECT count(*) FROM performance_quarantine)
+        + (SELECT count(quarantine_reason) FROM so_far WHERE upto = loads.upto) AS quarantine_rows,
+    (SELECT count(DISTINCT (partner_id, date_trunc('month', click_date))) FROM facts
+        WHERE upto = loads.upto) AS monthly_rows,
+    fact_revenue AS monthly_revenue
+FROM loads LEFT JOIN (SELECT upto, sum(revenue) AS revenue FROM facts GROUP BY upto) USING (upto)"""

@@ -11,6 +11,7 @@ from tallystar.plans import maintenance, transfer
 from tallystar.plans.load import FullLoad, IntegrityError, import_tables
 from tallystar.plans.maintenance import IncrementalLoad, apply_updates
 from tallystar.sources import warehouse as tables
+from tallystar.sources.extracts import read_raw_csv
 from tallystar.sources.warehouse import DIM_PARTNER, FACT, LANDING, QUARANTINE, STAR, Warehouse
 from tests.support import facts, feed, partners, sorted_tuples, table, tuples, updates
 
@@ -154,7 +155,51 @@ def test_updates_can_be_stopped_and_applied_again(spark, warehouse):
     apply_updates(warehouse, sent, "week-1")
     assert contents(warehouse, *merged, QUARANTINE) == once
     apply_updates(warehouse, sent, "week-1-sent-again")
-    assert contents(warehouse, *merged) == once[:-1]
+    assert contents(warehouse, *merged, QUARANTINE) == once
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_deliveries_give_the_same_tables_in_any_order(spark, warehouse, order):
+    february, march = {"load_id": 2, "partner_name": "Older"}, {"sent_at": "2025-03-01"}
+    sent = updates(
+        spark,
+        {"row_id": "1", "revenue": "300", "partner_name": "Newer", **march},
+        {"row_id": "1", "revenue": "200", "click_date": "2024-12-01", **february},
+        {"row_id": "2", **march, **BROKEN},
+        {"row_id": "2", "revenue": "20", "click_date": "2025-02-15", **february},
+        {"row_id": "9", "revenue": "1"},
+        {"row_id": "9", "revenue": "2", **february},
+    )
+    first, second = order
+    apply_updates(warehouse, sent.where(f"load_id = {first}"), "first")
+    apply_updates(warehouse, sent.where(f"load_id = {second} OR update_id = 3"), "second")
+    release = warehouse.current()
+    assert sorted_tuples(release.read(FACT), "fact_id", "revenue") == [(1, 300), (2, 20), (3, 2)]
+    assert tuples(release.read(DIM_PARTNER), "partner_name") == [("Newer",)]
+    assert sorted_tuples(release.read(QUARANTINE), "source_row_id") == [(2,), (3,)]
+    assert sorted_tuples(release.read(tables.MONTHLY_LEDGER)) == [
+        ("P1", date(2025, 1, 1), 2, 302),
+        ("P1", date(2025, 2, 1), 1, 20),
+    ]
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_csv_record_with_a_stray_comma_fails_the_load(spark, tmp_path, line_breaks):
+    # The unquoted amount, which splits in two, is made up for the test.
+    record = "1,P1,First,Blog,2025-01-15,100,5,$1,730.50,173.05,Spring,Phone,North"
+    (tmp_path / "feed.csv").write_text(f"{','.join(schemas.FEED_COLUMNS)}\n{record}\n")
+    rows = read_raw_csv(spark, str(tmp_path / "feed.csv"), line_breaks)
+    empty = Warehouse(spark, str(tmp_path / "warehouse"))
+    for read in (FullLoad(empty, rows, "first").run, rows.count, rows.where("region = 'x'").count):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            read()
+    assert empty.current().number == 0
+
+
+def test_a_fact_with_repeated_ids_is_not_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(star, "fact_performance", lambda *_: facts(spark, {}, {"fact_id": 1}))
+    with pytest.raises(IntegrityError, match="fact ids"):
+        FullLoad(Warehouse(spark, str(tmp_path)), feed(spark, {}, {}), "first").run()
 
 
 def test_a_full_load_retires_the_ledger_of_the_old_fact(spark, warehouse):
