@@ -72,7 +72,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's spells of activity."""
     job = monitors.track_activity_spells(_replay_revenue(spark, data_dir))
-    return _run(job).read(monitors.ACTIVITY_SPELLS)
+    return monitors.activity_spells(_run(job))
 
 
 def stream_dominant_partners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Follow the source's corrections: the current version of each row, and repairs of rejects."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.operators import cleaning, incremental, ordered
-from tallystar.operators.skew import lookup_join
 from tallystar.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema
 from tallystar.sources.releases import Draft, Partitioning, Release, Table
-from tallystar.sources.workspace import cached
-from tallystar.streaming.runner import StreamJob
+from tallystar.sources.workspace import materialize
+from tallystar.streaming.runner import StreamJob, merge_touched
 
 # Runs of a million row numbers share a folder, so new rows touch few. The remainder bounds the
 # number of folders however sparse the numbers are.
@@ -22,7 +22,11 @@ LATEST_ROWS = Table(
 )
 
 _VERSION = schema(update_id=BIGINT, source_row_id=BIGINT, sent_at=TIMESTAMP)
-ROW_VERSIONS = Table("row_versions", schema(_VERSION, clean=BOOLEAN))
+_WEEKS = 1024
+_BY_WEEK_SENT = Partitioning(
+    "week_sent", "bigint", f"pmod(floor(unix_seconds(sent_at) / (7 * 86400)), {_WEEKS})"
+)
+ROW_VERSIONS = Table("row_versions", schema(_VERSION, clean=BOOLEAN), _BY_WEEK_SENT)
 REPAIR_LOG = Table("repair_log", schema(_VERSION, repair_update_id=BIGINT, repaired_at=TIMESTAMP))
 
 ONE_WEEK = timedelta(days=7)
@@ -31,16 +35,16 @@ ONE_WEEK = timedelta(days=7)
 def keep_latest_rows(updates: DataFrame) -> StreamJob:
     """Keep one row per source row number in `LATEST_ROWS`, whatever order versions arrive in.
 
-    The table is the job's only state, and a batch rewrites just the row ranges that it touches.
+    The table is the job's only state, and a batch is compared with just the rows that it touches.
     """
 
     def write_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            draft.rewrite(
-                LATEST_ROWS,
-                LATEST_ROWS.partitions_of(batch),
-                lambda stored: incremental.current_rows(batch.unionByName(stored)),
-            )
+        arrived = materialize(batch)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return incremental.current_rows(arrived.unionByName(stored))
+
+        merge_touched(draft, LATEST_ROWS, arrived, "source_row_id", merge)
 
     numbered = cleaning.clean_feed(updates).where("source_row_id IS NOT NULL")
     return StreamJob(numbered.select(*LATEST_ROWS.schema.names), write_batch)
@@ -71,16 +75,21 @@ def match_repairs(versions: DataFrame, within: timedelta = ONE_WEEK) -> DataFram
 def track_repairs(updates: DataFrame, within: timedelta = ONE_WEEK) -> StreamJob:
     """Match rejects with their repairs as either arrives. Read the result with `reject_repairs`.
 
-    A batch is matched against the earlier versions of its own row numbers only, and both tables
-    are only appended to.
+    A batch is matched only against the versions of its own row numbers that were sent in the weeks
+    around its own, and both tables are only appended to.
     """
 
     def write_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            draft.append(ROW_VERSIONS, batch)
-            touched = batch.select("source_row_id").distinct()
-            versions = lookup_join(draft.read(ROW_VERSIONS), touched, "source_row_id", "left_semi")
-            draft.append(REPAIR_LOG, match_repairs(versions, within))
+        arrived, reach = materialize(batch), math.ceil(within / ONE_WEEK)
+        draft.append(ROW_VERSIONS, arrived)
+        weeks = {
+            str((int(week) + shift) % _WEEKS)
+            for week in ROW_VERSIONS.partitions_of(arrived)
+            for shift in range(-reach, reach + 1)
+        }
+        touched = arrived.select("source_row_id")
+        versions = draft.read(ROW_VERSIONS, weeks).join(touched, "source_row_id", "left_semi")
+        draft.append(REPAIR_LOG, match_repairs(versions, within))
 
     numbered = cleaning.validate(updates).where("source_row_id IS NOT NULL")
     return StreamJob(

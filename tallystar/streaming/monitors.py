@@ -1,14 +1,13 @@
-"""Reports that are kept current by streaming aggregations.
+"""Reports that are kept current as rows arrive.
 
-Spark's state store holds the aggregate, and each batch republishes the report from all of it.
-The state has one row per month, window, partner month or spell, never one per input row.
+Those with a row per month or window are streaming aggregations, republished whole. Those that grow
+with the partners keep their state in their own tables, and a batch works on its partners only.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import exact, money_or_zero, percent
-from tallystar.functions.dates import utc_midnight
+from tallystar.functions.arithmetic import exact, money_or_zero, money_sum, percent
 from tallystar.operators import cleaning, health, reports
 from tallystar.operators.rollups import partner_months
 from tallystar.schemas import (
@@ -22,9 +21,11 @@ from tallystar.schemas import (
     TIMESTAMP,
     schema,
 )
-from tallystar.sources.releases import Draft, Table
-from tallystar.sources.workspace import cached, checkpoint
-from tallystar.streaming.runner import StreamJob
+from tallystar.sources.releases import Draft, Partitioning, Release, Table
+from tallystar.sources.workspace import checkpoint, materialize
+from tallystar.streaming.runner import StreamJob, merge_touched
+
+_BY_PARTNER = Partitioning("partner_group", "int", "pmod(hash(partner_id), 16)")
 
 MONTHLY_TREND = Table(
     "monthly_trend",
@@ -36,7 +37,11 @@ MONTHLY_TREND = Table(
         conversion_rate_pct=RATE,
     ),
 )
-PARTNER_HEALTH = Table("partner_health", health.HEALTH)
+PARTNER_HEALTH = Table("partner_health", health.HEALTH, _BY_PARTNER)
+PARTNER_MONTHS = Table(
+    "partner_months", schema(partner_id=TEXT, month=DATE, monthly_revenue=MONEY_TOTAL), _BY_PARTNER
+)
+PERIOD_ENDS = Table("period_ends", schema(month=DATE))
 REJECT_RATE = Table(
     "reject_rate",
     schema(
@@ -55,8 +60,8 @@ ACTIVITY_SPELLS = Table(
         last_date=DATE,
         fact_rows=BIGINT,
         total_revenue=MONEY_TOTAL,
-        ended=BOOLEAN,
     ),
+    _BY_PARTNER,
 )
 
 
@@ -69,14 +74,43 @@ def track_monthly_trend(feed: DataFrame) -> StreamJob:
 def track_partner_health(facts: DataFrame, partners: DataFrame) -> StreamJob:
     """Keep `PARTNER_HEALTH` right for the facts seen so far.
 
-    A new month moves the midpoint for everyone, so each batch classifies all partners again,
-    from their monthly sums and not from the facts.
+    A batch reclassifies its own partners from their monthly sums. Only one that extends the period,
+    and so moves the midpoint, reclassifies everyone.
     """
 
-    def write_batch(draft: Draft, monthly: DataFrame) -> None:
-        draft.replace(PARTNER_HEALTH, health.assess(checkpoint(monthly), partners))
+    def write_batch(draft: Draft, batch: DataFrame) -> None:
+        arrived = materialize(partner_months(batch))
+        named = arrived.where("partner_id IS NOT NULL")
+
+        def add_up(stored: DataFrame) -> DataFrame:
+            months = stored.unionByName(named).groupBy("partner_id", "month")
+            return months.agg(money_sum("monthly_revenue").alias("monthly_revenue"))
+
+        def assess(monthly: DataFrame, known: DataFrame) -> DataFrame:
+            # The period's ends join in as months without a partner, to set the midpoint.
+            framed = monthly.unionByName(draft.read(PERIOD_ENDS), allowMissingColumns=True)
+            return health.assess(checkpoint(framed), known)
+
+        merge_touched(draft, PARTNER_MONTHS, named, "partner_id", add_up)
+        if _extend_period(draft, arrived):
+            draft.replace(PARTNER_HEALTH, assess(draft.read(PARTNER_MONTHS), partners))
+        else:
+            nearby = draft.read(PARTNER_MONTHS, PARTNER_MONTHS.partitions_of(named))
+            own, known = (rows.join(named, "partner_id", "left_semi") for rows in (nearby, partners))
+            merge_touched(draft, PARTNER_HEALTH, named, "partner_id", lambda _: assess(own, known))
+
+    return StreamJob(facts.select("partner_id", "click_date", "revenue"), write_batch)
+
 
-    return StreamJob(partner_months(facts), write_batch, "complete")
+def _extend_period(draft: Draft, arrived: DataFrame) -> bool:
+    """Widen `PERIOD_ENDS` to the arrived months; false if they lie within it."""
+    stored = draft.read(PERIOD_ENDS)
+    months = stored.union(arrived.select("month"))
+    ends = months.select(F.explode(F.array(F.min("month"), F.max("month"))).alias("month"))
+    extended = not ends.dropna().subtract(stored).isEmpty()
+    if extended:
+        draft.replace(PERIOD_ENDS, ends)
+    return extended
 
 
 def watch_reject_rate(
@@ -112,27 +146,37 @@ def watch_reject_rate(
 def track_activity_spells(facts: DataFrame, max_gap_days: int = 30) -> StreamJob:
     """Keep `ACTIVITY_SPELLS`: each partner's runs of facts at most `max_gap_days` apart.
 
-    A late fact can join two spells. A spell has `ended` once the newest fact of any partner is
-    more than that gap after it.
+    A late fact can join two spells. Read the result with `activity_spells`.
     """
-    # The extra hour makes a gap of exactly the limit overlap, and one day more fall short.
-    spell = F.session_window("day_start", f"{max_gap_days * 24 + 1} hours")
-    spells = (
-        facts.where("partner_id IS NOT NULL")
-        .withColumn("day_start", utc_midnight("click_date"))
-        .groupBy("partner_id", spell)
-        .agg(
-            F.min("click_date").alias("first_date"),
-            F.max("click_date").alias("last_date"),
-            F.count("*").alias("fact_rows"),
-            money_or_zero(F.sum("revenue")).alias("total_revenue"),
+    in_time = Window.partitionBy("partner_id").orderBy("first_date", "last_date")
+    reached = F.max("last_date").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+
+    def as_spells(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("partner_id", *keys).agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("fact_rows").alias("fact_rows"),
+            money_or_zero(F.sum("total_revenue")).alias("total_revenue"),
         )
-    )
 
-    def write_batch(draft: Draft, known: DataFrame) -> None:
-        with cached(known):
-            (newest,) = known.agg(F.max("last_date")).first()
-            silent_days = F.datediff(F.lit(newest), "last_date")
-            draft.replace(ACTIVITY_SPELLS, known.withColumn("ended", silent_days > max_gap_days))
+    def write_batch(draft: Draft, batch: DataFrame) -> None:
+        days = materialize(as_spells(batch, "click_date").drop("click_date"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            opens = F.datediff("first_date", reached) > max_gap_days
+            parts = stored.unionByName(days).withColumn("opens", opens)
+            return as_spells(parts.withColumn("spell", F.count_if("opens").over(in_time)), "spell")
+
+        merge_touched(draft, ACTIVITY_SPELLS, days, "partner_id", merge)
+
+    day, amount = F.col("click_date"), F.col("revenue")
+    single = {"first_date": day, "last_date": day, "fact_rows": F.lit(1), "total_revenue": amount}
+    named = facts.where("partner_id IS NOT NULL").select("partner_id", day, amount)
+    return StreamJob(named.withColumns(single), write_batch)
+
 
-    return StreamJob(spells, write_batch, "complete")
+def activity_spells(tables: Release, max_gap_days: int = 30) -> DataFrame:
+    """The spells, `ended` once the newest fact of any partner is more than the gap after them."""
+    spells = tables.read(ACTIVITY_SPELLS)
+    newest = spells.agg(F.max("last_date")).scalar()
+    return spells.withColumn("ended", F.datediff(newest, "last_date") > max_gap_days)

@@ -2,11 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.sources.releases import Draft, Release, Store
+from tallystar.sources.releases import Draft, Release, Store, Table
+
+# How long readers may go on using a release after the next one is published.
+KEEP_SUPERSEDED = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -20,12 +24,15 @@ class StreamJob:
     write_batch: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
 
-    def start(self, store: Store, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, store: Store, every: str | None = None, keep: timedelta = KEEP_SUPERSEDED
+    ) -> StreamingQuery:
         """Start or resume the job, in a store of its own.
 
         With an interval such as `"1 minute"` it keeps running; without, it stops when it has
         caught up. Every batch is one release, and a batch that Spark replays after a failure is
-        recognised by its number, so nothing is lost or doubled.
+        recognised by its number, so nothing is lost or doubled. The job frees the folders that it
+        has written itself once they have been superseded for `keep`.
         """
 
         def commit(batch: DataFrame, number: int) -> None:
@@ -33,13 +40,14 @@ class StreamJob:
             if draft.is_repeat:
                 # Spark saves an aggregation's state only for batches that are read to the end.
                 batch.write.format("noop").mode("append").save()
-            elif draft.number != number + 1:
+            elif not (f"batch-{number - 1}" in draft.runs if number else draft.number == 1):
                 raise RuntimeError(f"{store.root} holds releases that are not from this stream")
             else:
                 self.write_batch(draft, batch)
                 # Only the latest batch is ever replayed, so the earlier ones need no record.
                 draft.runs.clear()
                 draft.publish()
+                store.free_own_folders(keep)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -54,3 +62,19 @@ class StreamJob:
         """Process everything that has arrived; returns the tables as they then stand."""
         self.start(store).awaitTermination()
         return store.current()
+
+
+def merge_touched(
+    draft: Draft, table: Table, batch: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the stored rows that share a key with a materialised batch by `merge` of them.
+
+    Only the batch's partitions are read. Spark broadcasts the keys of a batch within its limit, so
+    the other rows of those partitions pass through without a shuffle.
+    """
+
+    def change(stored: DataFrame) -> DataFrame:
+        merged = merge(stored.join(batch.select(key), key, "left_semi")).select(*stored.columns)
+        return stored.join(batch.select(key), key, "left_anti").unionByName(merged)
+
+    draft.rewrite(table, table.partitions_of(batch), change, redistribute=False)

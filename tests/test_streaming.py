@@ -14,9 +14,9 @@ from tallystar.queries import streams
 from tallystar.sources.releases import Draft, Store
 from tallystar.sources.tables import SCHEMAS, read_table, table_path
 from tallystar.streaming import corrections, dominance, ingest, monitors
-from tallystar.streaming.inbox import replay_table, watch_folder
+from tallystar.streaming.inbox import replay_table
 from tests.support import (
-    arrow_table,
+    Inbox,
     duck,
     fact_rows,
     partners,
@@ -27,20 +27,6 @@ from tests.support import (
 )
 
 
-class Inbox:
-    """A watched folder in which every file is one batch, and the store that a job fills from it."""
-
-    def __init__(self, spark, folder, schema):
-        self.folder, self.schema = folder / "inbox", schema
-        self.folder.mkdir()
-        self.store = Store(spark, str(folder / "store"))
-        self.stream = watch_folder(spark, str(self.folder), schema, files_per_batch=1)
-
-    def deliver(self, rows):
-        name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.schema, rows), self.folder / name)
-
-
 def run_with_failures(job, store, monkeypatch):
     """Fail the second batch just before it is published, then just after, then let it finish."""
     publish = Draft.publish
@@ -103,7 +89,7 @@ JOBS = {
     "stream_activity_spells": (
         "fact_performance",
         monitors.track_activity_spells,
-        reading(monitors.ACTIVITY_SPELLS),
+        monitors.activity_spells,
     ),
 }
 
@@ -141,6 +127,7 @@ def test_health_is_right_after_every_batch(spark, tmp_path):
         {"click_date": "2025-01-09", "revenue": 100},
         {"click_date": "2025-02-09", "revenue": 50},
         {"click_date": "2025-06-09", "partner_id": None},
+        {"click_date": "2025-05-09", "revenue": 90},
     )
     job, segments = monitors.track_partner_health(inbox.stream, known), []
     for seen, row in enumerate(rows, 1):
@@ -149,7 +136,7 @@ def test_health_is_right_after_every_batch(spark, tmp_path):
         so_far = table(spark, schemas.FACT, rows[:seen])
         assert report == tuples(health.partner_health(so_far, known))
         segments.append(report[0][-1])
-    assert segments == ["Stagnant", "At Risk", "Stagnant"]
+    assert segments == ["Stagnant", "At Risk", "Stagnant", "Growing"]
 
 
 def test_a_late_fact_joins_two_spells(spark, tmp_path):
@@ -159,7 +146,7 @@ def test_a_late_fact_joins_two_spells(spark, tmp_path):
     inbox.deliver(fact_rows(*({"click_date": day} for day in days)))
     assert job.catch_up(inbox.store).read(monitors.ACTIVITY_SPELLS).count() == 3
     inbox.deliver(fact_rows({"click_date": "2025-01-31"}))
-    assert sorted_tuples(job.catch_up(inbox.store).read(monitors.ACTIVITY_SPELLS)) == [
+    assert sorted_tuples(monitors.activity_spells(job.catch_up(inbox.store))) == [
         ("P1", date(2025, 1, 1), date(2025, 3, 2), 3, 150, True),
         ("P1", date(2025, 4, 2), date(2025, 4, 2), 1, 50, False),
     ]
