@@ -6,23 +6,31 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar import schemas
-from tallystar.operators import constraints
+from tallystar.operators import constraints, health
 from tallystar.operators.forecasting import QUARTERLY, ForecastSettings
 from tallystar.operators.rollups import monthly_partner_revenue
-from tallystar.plans import load, maintenance, reporting, transfer
+from tallystar.plans import compaction, load, maintenance, relational, reporting, scripts, transfer
 from tallystar.queries.catalog import QUERIES
 from tallystar.session import build_session
 from tallystar.sources import extracts, filesystem
 from tallystar.sources.database import Database
 from tallystar.sources.releases import Store
 from tallystar.sources.tables import read_table
-from tallystar.sources.warehouse import DIM_PARTNER, FACT, QUARANTINE, STAR, Warehouse
+from tallystar.sources.warehouse import (
+    DIM_PARTNER,
+    FACT,
+    QUARANTINE,
+    STAR,
+    Warehouse,
+    facts_between,
+)
 from tallystar.streaming import corrections, dominance, ingest, monitors
 from tallystar.streaming.inbox import watch_folder
 
@@ -41,6 +49,15 @@ STREAMS = {
     "dominant-partners": (dominance.track_dominant_partners, schemas.FACT),
 }
 
+PARTITIONED_TABLES = (
+    FACT,
+    corrections.LATEST_ROWS,
+    corrections.ROW_VERSIONS,
+    monitors.PARTNER_HEALTH,
+    monitors.PARTNER_MONTHS,
+    monitors.ACTIVITY_SPELLS,
+)
+
 _LOCATIONS = {
     "feed": "the raw feed, as a Parquet table or with --csv as headed CSV",
     "history": "the monthly revenue extract, as a Parquet table or with --csv as headed CSV",
@@ -116,6 +133,26 @@ def run_unused(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge small files, then list the folders that are past their keeping time."""
+    store = Store(spark, args.warehouse)
+    if not (tables := compaction.stored_tables(store.current(), PARTITIONED_TABLES)):
+        raise SystemExit(f"No table has been published at {args.warehouse}.")
+    _show(compaction.compact(store, tables, args.target_rows))
+    for path in store.free_own_folders(timedelta(hours=args.keep_hours)):
+        print(path)
+
+
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL queries on the warehouse's tables, and save each result under its number."""
+    script = args.statement or filesystem.read_text(spark, args.script)
+    try:
+        for result in scripts.run_script(_loaded(spark, args), script, args.output):
+            _show(result)
+    except scripts.StatementError as error:
+        raise SystemExit(str(error)) from error
+
+
 def run_restore(spark: SparkSession, args: Namespace) -> None:
     """Export the quarantined rows as a CSV feed."""
     maintenance.restore_quarantine(_loaded(spark, args).read(QUARANTINE), args.output)
@@ -123,31 +160,41 @@ def run_restore(spark: SparkSession, args: Namespace) -> None:
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Save the six business reports."""
-    _show(reporting.run_business_reports(_loaded(spark, args).current(), args.output))
+    release = _loaded(spark, args).current()
+    _show(reporting.run_business_reports(release, args.output, args.midpoint))
 
 
 def run_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the health dashboard's table."""
-    _show(reporting.refresh_dashboard(_loaded(spark, args), _new_run_id()))
+    """Refresh the health dashboard's table or, given --output, save its page under filters."""
+    warehouse, filters = _loaded(spark, args), (args.partner_type, args.partner_name)
+    if args.output:
+        release = warehouse.current()
+        _show(reporting.save_dashboard_page(release, args.output, args.midpoint, *filters))
+    elif any(filters):
+        raise SystemExit("Filters apply to a saved page; give --output.")
+    else:
+        _show(reporting.refresh_dashboard(warehouse, _new_run_id(), args.midpoint))
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> None:
     """Save the monthly revenue per partner that the forecast reads."""
     release = _loaded(spark, args).current()
-    history = monthly_partner_revenue(release.read(FACT), release.read(DIM_PARTNER))
+    fact = facts_between(release, args.first_day, args.last_day)
+    history = monthly_partner_revenue(fact, release.read(DIM_PARTNER))
     extracts.export_csv(history, args.output, "monthly_partner_revenue")
 
 
 def run_forecast(spark: SparkSession, args: Namespace) -> None:
     """Save the revenue forecast per partner type, its backtest and its chart data."""
-    read = extracts.read_typed_csv if args.csv else _parquet
-    history = read(spark, args.history, schemas.REVENUE_HISTORY)
+    source = spark, args.history, schemas.REVENUE_HISTORY
+    history = extracts.read_typed_csv(*source, args.line_breaks) if args.csv else _parquet(*source)
     _show(reporting.run_forecast(history, args.output, ForecastSettings(horizon=args.horizon)))
 
 
 def run_health_from_csv(spark: SparkSession, args: Namespace) -> None:
     """Save partner health from CSV extracts of the fact and the partners."""
-    _show(reporting.health_from_extracts(spark, args.fact_csv, args.partners_csv, args.output))
+    sources = args.fact_csv, args.partners_csv
+    _show(reporting.health_from_extracts(spark, *sources, args.output, args.line_breaks))
 
 
 def run_health_from_feed(spark: SparkSession, args: Namespace) -> None:
@@ -170,8 +217,23 @@ def run_migrate(spark: SparkSession, args: Namespace) -> None:
 
 def run_to_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the star's tables in a relational database."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
-    transfer.star_to_database(_loaded(spark, args).current(), database)
+    transfer.star_to_database(_loaded(spark, args).current(), _database(args))
+
+
+def run_load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load a raw feed into a relational database: landing table, constrained star, quarantine."""
+    load_id = args.run_id or filesystem.fingerprint(spark, args.feed)
+    published = relational.load_database(_feed(spark, args), _database(args), load_id)
+    _show(relational.database_totals(spark, _database(args)))
+    if not published:
+        raise SystemExit("The load was refused; the star is unchanged.")
+
+
+def run_from_database(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from a relational database, and save its reports and dashboard page."""
+    relational.import_database(_database(args), Warehouse(spark, args.warehouse), _new_run_id())
+    run_report(spark, args)
+    run_dashboard(spark, args)
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -208,17 +270,51 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(flag, required=True, help=_LOCATIONS[location])
         if {"feed", "history"} & set(locations):
             options.add_argument("--csv", action="store_true", help="the input is CSV")
+        if {"feed", "history", "fact_csv"} & set(locations):
+            options.add_argument(
+                "--one-line-records",
+                dest="line_breaks",
+                action="store_false",
+                help="no CSV cell holds a line break, so large files are split over tasks",
+            )
+        if "url" in locations:
+            options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+            options.add_argument("--connections", type=int, default=Database.connections)
         return options
 
-    for run, source in ((run_load, "feed"), (run_update, "updates")):
-        options = command(run, source, "warehouse")
+    for options in (
+        command(run_load, "feed", "warehouse"),
+        command(run_update, "updates", "warehouse"),
+        command(run_load_database, "feed", "url"),
+    ):
         options.add_argument("--run-id", help="names the load; by default its input files do")
     command(run_import, "data", "warehouse")
     command(run_land_files, "files", "warehouse")
-    for run in (run_check, run_deduplicate, run_dashboard, run_unused):
+    for run in (run_check, run_deduplicate, run_unused):
         command(run, "warehouse")
-    for run in (run_report, run_extract, run_restore):
-        command(run, "warehouse", "output")
+    command(run_restore, "warehouse", "output")
+
+    report, page = command(run_report, "warehouse", "output"), command(run_dashboard, "warehouse")
+    page.add_argument("--output", help=_LOCATIONS["output"])
+    imported = command(run_from_database, "url", "warehouse", "output")
+    for options in (report, page, imported):
+        options.add_argument("--midpoint", choices=health.MIDPOINTS, default="elapsed")
+    for options in (page, imported):
+        for flag in ("--partner-type", "--partner-name"):
+            options.add_argument(flag, action="append", default=[], help="a filter; may be repeated")
+
+    options = command(run_extract, "warehouse", "output")
+    for flag, default in (("--first-day", date.min), ("--last-day", date.max)):
+        options.add_argument(flag, type=date.fromisoformat, default=default, help="as 2025-01-31")
+
+    sources = command(run_sql, "warehouse", "output").add_mutually_exclusive_group(required=True)
+    sources.add_argument("--statement", help="one or more queries, separated by semicolons")
+    sources.add_argument("--script", help="a file of such queries")
+
+    options = command(run_compact, "warehouse")
+    options.add_argument("--target-rows", type=int, default=compaction.TARGET_ROWS)
+    options.add_argument("--keep-hours", type=float, default=24, help="for readers of old releases")
+
     command(run_health_from_csv, "fact_csv", "partners_csv", "output")
     command(run_health_from_feed, "feed", "output")
     for run, source in ((run_forecast, "history"), (run_forecast_from_feed, "feed")):
@@ -229,9 +325,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--namespace-prefix", default="migrated_", help="begins the second warehouse's SQL names"
     )
 
-    options = command(run_to_database, "warehouse", "url")
-    options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    options.add_argument("--connections", type=int, default=Database.connections)
+    command(run_to_database, "warehouse", "url")
 
     options = command(run_stream, "inbox", "output")
     options.add_argument("job", choices=STREAMS)
@@ -259,7 +353,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.csv:
-        return extracts.read_raw_csv(spark, args.feed)
+        return extracts.read_raw_csv(spark, args.feed, args.line_breaks)
     return _parquet(spark, args.feed, schemas.FEED)
 
 
@@ -277,6 +371,10 @@ def _loaded(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _database(args: Namespace) -> Database:
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
+
+
 def _new_run_id() -> str:
     return uuid4().hex[:16]
 

@@ -13,15 +13,17 @@ from tallystar.queries import (
     predictions,
     quality,
     revenue,
+    storage,
     streams,
     updates,
 )
 
-_MODULES = (feed, loading, updates, quality, health, revenue, forecasts, predictions, streams)
+_JOBS = (feed, loading, updates, storage, streams)
+_ANALYSES = (quality, health, revenue, forecasts, predictions)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in _MODULES
+    for module in (*_JOBS, *_ANALYSES)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

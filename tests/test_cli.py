@@ -49,7 +49,7 @@ def test_from_a_csv_feed_to_reports_and_forecast(spark, run, tmp_path, caplog):
     run("migrate --warehouse ~warehouse --extracts ~csv --target ~second")
     extracts = "--fact-csv ~csv/fact_performance --partners-csv ~csv/dim_partner"
     with caplog.at_level(logging.INFO, "tallystar"):
-        run(f"health-from-csv {extracts} --output ~a")
+        run(f"health-from-csv {extracts} --one-line-records --output ~a")
     assert f"Read {facts} facts and {len(report)} partners" in caplog.text
     run("health-from-feed --feed @performance_feed.parquet --output ~b")
     assert saved_rows(tmp_path / "a/partner_health") == report
@@ -88,6 +88,23 @@ def test_maintaining_an_imported_warehouse(spark, run, tmp_path):
         assert database.count(spark, FACT.name) == merged
 
 
+def test_from_a_database_to_sql_and_a_filtered_dashboard(spark, run, tmp_path):
+    with embedded_database(spark) as database:
+        run(f"load-database --feed @performance_feed.parquet --url {database.url}")
+        run(f"from-database --url {database.url} --warehouse ~w --output ~all --midpoint calendar")
+    report = saved_rows(tmp_path / "all/partner_health")
+    creators = [row["pct_change"] for row in report if row["partner_type"] == "Creator"]
+    run("dashboard --warehouse ~w --output ~some --midpoint calendar --partner-type Creator")
+    assert [row["pct_change"] for row in saved_rows(tmp_path / "some/dashboard_bars")] == creators
+    assert 0 < len(creators) < len(report) == len(saved_rows(tmp_path / "all/dashboard_bars"))
+
+    spark.sql("DROP VIEW analytics.dim_partner")
+    (tmp_path / "count.sql").write_text("SELECT count(*) FROM analytics.dim_partner;")
+    run("sql --warehouse ~w --script ~count.sql --output ~results")
+    run("compact --warehouse ~w")
+    assert spark.read.parquet(str(tmp_path / "results/1")).first()[0] == len(report)
+
+
 def test_a_stream_is_resumed_without_counting_twice(spark, run, data_root, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(data_root / "sf0.001/performance_feed.parquet", tmp_path / "inbox")
