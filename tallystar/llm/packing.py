@@ -45,10 +45,13 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = MAX_LEN
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
     use_small_batches(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer).read_text("utf-8")})
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = encoder_for(definition.value), {}
+        # A Python worker keeps a broadcast value between tasks, and with it the words it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_for(shared.value["json"])
+        encoder, filled = shared.value["encoder"], {}
         for batch in batches:
             for piece in pieces(batch["text"], 4 * PIECE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][piece])
