@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import offsets_of, pieces, ranges
-from tallystar.llm.components import connected_components
 from tallystar.llm.corpus import row_key, text_or_empty, use_small_batches
 from tallystar.llm.pigeonhole import Scheme
 from tallystar.llm.shingles import exact_shingles, shingle_hashes
+from tallystar.operators.components import connected_components
 from tallystar.operators.ordered import running_totals, slice_in_order
 from tallystar.sources.workspace import Save, materialize, scratch
 
@@ -60,7 +60,7 @@ def near_duplicate_groups(
         members, hopeful = _distinct_sets(texts, width, scheme, save)
         sets = _signed_sets(texts.join(hopeful, ["doc", "variant"]), width, scheme, save)
         roots = _BlockJoin(sets, width, scheme, block_bytes, save).components()
-        grouped = members.join(roots.withColumnRenamed("node", "first"), "first", "left")
+        grouped = members.join(roots.toDF("first", "root"), "first", "left")
         columns = grouped.select("doc", "size", F.coalesce("root", "first"))
         return materialize(columns.toDF("doc_id", "n_shingles", "component_id"))
 
@@ -171,13 +171,15 @@ class _BlockJoin:
         self.block_bytes, self.save = block_bytes, save
 
     def components(self) -> DataFrame:
-        """Each linked `node` and its `root`."""
+        """Each set's `doc` and `component`."""
         alone = self.sets.select("doc", "family", "weight", F.col("doc").alias("component"))
-        nearby = connected_components(self._links(self._family_seats(alone)), self.save)
-        labelled = alone.join(nearby.withColumnRenamed("node", "doc"), "doc", "left")
-        grouped = labelled.withColumn("component", F.coalesce("root", "doc")).drop("root")
-        distant = self._links(self._visitor_seats(grouped))
-        return connected_components(nearby.union(distant), self.save)
+        related = self._merged(alone, self._family_seats(alone))
+        return self._merged(related, self._visitor_seats(related)).select("doc", "component")
+
+    def _merged(self, members: DataFrame, seats: DataFrame) -> DataFrame:
+        roots = connected_components(self._links(seats)).toDF("component", "root")
+        joined = members.join(roots, "component", "left")
+        return self.save(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
 
     def _blocks(self, members: DataFrame, *order: Column | str) -> DataFrame:
         totals = running_totals(slice_in_order(members, order), filled=F.col("weight"))
@@ -231,7 +233,7 @@ class _BlockJoin:
         width, scheme = self.width, self.scheme
         shifts = seats.join(self.sets.drop("family", "weight"), "doc").groupBy("block", "shift")
         return shifts.applyInArrow(
-            lambda seated: _join_block(seated, width, scheme), "node long, root long"
+            lambda seated: _join_block(seated, width, scheme), "high long, low long"
         )
 
 
@@ -246,9 +248,10 @@ def _seated(members: DataFrame, shift: Column, indexed: bool, probing: bool) ->
 
 
 def _join_block(seated: pa.Table, width: int, scheme: Scheme) -> pa.Table:
-    """Enough verified links between components to connect all that are linked in this block."""
+    """Each component that verified links in this block connect to lower ones, with the lowest."""
     sizes, shared = seated["size"].to_numpy(), seated["shared"].to_numpy()
-    labels = seated["component"].to_numpy().copy()
+    components = seated["component"].to_numpy()
+    labels = components.copy()
     hosts = np.flatnonzero(seated["indexed"].to_numpy())
     postings = seated["postings"].take(hosts).combine_chunks()
     order = np.argsort(signatures := postings.flatten().to_numpy())
@@ -258,7 +261,6 @@ def _join_block(seated: pa.Table, width: int, scheme: Scheme) -> pa.Table:
     def shingles(row: int) -> set[bytes]:
         return exact_shingles(seated["text"][row].as_buffer().to_pybytes(), width)
 
-    links = []
     for row in np.flatnonzero(seated["probing"].to_numpy()).tolist():
         probes = seated["probes"][row].values.to_numpy()
         lows = np.searchsorted(signatures, probes, "left")
@@ -270,10 +272,9 @@ def _join_block(seated: pa.Table, width: int, scheme: Scheme) -> pa.Table:
             if labels[other] != labels[row]:
                 own, theirs = shingles(row), shingles(other)
                 if scheme.similar(len(own & theirs), len(own), len(theirs)):
-                    links.append((labels[row], labels[other]))
-                    labels[labels == labels[row]] = labels[other]
-    nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": nodes, "root": roots})
+                    low, high = sorted((labels[row], labels[other]))
+                    labels[labels == high] = low
+    return pa.table({"high": components, "low": labels}).filter(components != labels)
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

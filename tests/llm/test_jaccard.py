@@ -7,12 +7,10 @@ import numpy as np
 import pytest
 
 from tallystar.llm import jaccard, queries
-from tallystar.llm.components import connected_components
 from tallystar.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tallystar.llm.pigeonhole import Scheme, allocate
-from tallystar.sources.workspace import materialize
 from tests.llm.support import documents, edited, prose, sample_rows, with_clashing_columns
-from tests.support import records, sorted_tuples, table
+from tests.support import records, sorted_tuples
 
 
 def brute_force(texts, width=5, threshold=Fraction(3, 4)):
@@ -128,11 +126,11 @@ def test_no_documents_give_no_groups(spark):
     assert records(near_duplicate_groups(documents(spark, []))) == []
 
 
-def test_a_long_chain_becomes_one_component(spark):
-    nodes = random.Random(1).sample(range(200), 200)
-    links = table(spark, "a long, b long", [*zip(nodes, nodes[1:]), (300, 301), (302, 302)])
-    expected = [*((node, 0) for node in range(1, 200)), (301, 300)]
-    assert sorted_tuples(connected_components(links, materialize)) == expected
+def test_a_long_chain_across_blocks_becomes_one_component(spark):
+    words, ids = prose(1, 1000).split(), random.Random(1).sample(range(150), 150)
+    texts = [(doc_id, " ".join(words[6 * n : 6 * n + 60])) for n, doc_id in enumerate(ids)]
+    groups = near_duplicate_groups(documents(spark, texts), block_bytes=3000)
+    assert sorted_tuples(groups) == [(doc_id, 56, 0) for doc_id in range(150)]
 
 
 def test_the_query_matches_brute_force(spark, data_root, sample_dir):
