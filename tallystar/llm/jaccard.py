@@ -10,9 +10,8 @@ A link is only ever made by comparing the shingles themselves. Pairs that are al
 skipped, so a large group of near copies costs about one comparison per member.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import offsets_of, pieces, ranges
+from tallystar.llm.arrays import offsets_of, pieces
+from tallystar.llm.block_index import block_components, block_pairs
 from tallystar.llm.corpus import row_key, text_or_empty, use_small_batches
 from tallystar.llm.pigeonhole import Scheme
-from tallystar.llm.shingles import exact_shingles, shingle_hashes
+from tallystar.llm.shingles import shingle_hashes
 from tallystar.operators.components import connected_components
 from tallystar.operators.ordered import running_totals, slice_in_order
 from tallystar.sources.workspace import Save, materialize, scratch
@@ -53,18 +53,31 @@ def near_duplicate_groups(
     take no part. Of rows that share an id, one text, chosen by its hash, stands for that id. Other
     columns are ignored, and an empty table gives no rows.
     """
-    use_small_batches(docs.sparkSession)
-    scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
-    texts = docs.where("doc_id IS NOT NULL").select(*row_key(), text_or_empty().alias("text"))
     with scratch(docs.sparkSession) as save:
-        members, hopeful = _distinct_sets(texts, width, scheme, save)
-        sets = _signed_sets(texts.join(hopeful, ["doc", "variant"]), width, scheme, save)
-        roots = _BlockJoin(sets, width, scheme, block_bytes, save).components()
-        grouped = members.join(roots.toDF("first", "root"), "first", "left")
+        members, join = _prepare(docs, width, threshold, block_bytes, save)
+        grouped = members.join(join.components().toDF("first", "root"), "first", "left")
         columns = grouped.select("doc", "size", F.coalesce("root", "first"))
         return materialize(columns.toDF("doc_id", "n_shingles", "component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: Fraction = THRESHOLD,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents have each set.
+
+    The first result has `low_id`, `high_id` and their `similarity`. The second gives each `doc_id`
+    the `first_id` with the same set, under which its links are listed. Odd rows are treated as in
+    `near_duplicate_groups`, which is the better choice where near copies come in large groups.
+    """
+    with scratch(docs.sparkSession) as save:
+        members, join = _prepare(docs, width, threshold, block_bytes, save)
+        membership = members.select("doc", "first").toDF("doc_id", "first_id")
+        return materialize(join.pairs()), materialize(membership)
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
@@ -74,6 +87,17 @@ def drop_near_duplicates(
     return wrapped.join(copies, "doc_id", "left_anti").select("row.*")
 
 
+def _prepare(
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int, save: Save
+) -> tuple[DataFrame, "_BlockJoin"]:
+    use_small_batches(docs.sparkSession)
+    scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
+    texts = docs.where("doc_id IS NOT NULL").select(*row_key(), text_or_empty().alias("text"))
+    members, hopeful = _distinct_sets(texts, width, scheme, save)
+    sets = _signed_sets(texts.join(hopeful, ["doc", "variant"]), width, scheme, save)
+    return members, _BlockJoin(sets, width, scheme, block_bytes, save)
+
+
 def _distinct_sets(
     texts: DataFrame, width: int, scheme: Scheme, save: Save
 ) -> tuple[DataFrame, DataFrame]:
@@ -100,7 +124,9 @@ def _distinct_sets(
         profiles = hold(texts.mapInArrow(profile, schema))
         one_text = F.min(F.struct("variant", "digest", "size")).alias("own")
         documents = hold(profiles.groupBy("doc").agg(one_text).select("doc", "own.*"))
-        firsts = hold(documents.where("size > 0").groupBy("digest").agg(F.min("doc").alias("first")))
+        firsts = hold(
+            documents.where("size > 0").groupBy("digest").agg(F.min("doc").alias("first"))
+        )
         joined = documents.join(firsts, "digest", "left").drop("digest")
         members = save(joined.withColumn("first", F.coalesce("first", "doc")))
         distinct = members.where("doc = first AND size > 0").select("doc", "variant", "size")
@@ -169,17 +195,24 @@ class _BlockJoin:
     def __init__(self, sets: DataFrame, width: int, scheme: Scheme, block_bytes: int, save: Save):
         self.sets, self.width, self.scheme = sets, width, scheme
         self.block_bytes, self.save = block_bytes, save
+        self.alone = sets.select("doc", "family", "weight", F.col("doc").alias("component"))
 
     def components(self) -> DataFrame:
         """Each set's `doc` and `component`."""
-        alone = self.sets.select("doc", "family", "weight", F.col("doc").alias("component"))
-        related = self._merged(alone, self._family_seats(alone))
+        related = self._merged(self.alone, self._family_seats(self.alone))
         return self._merged(related, self._visitor_seats(related)).select("doc", "component")
 
+    def pairs(self) -> DataFrame:
+        """All links, with their similarity."""
+        schema = "low_id long, high_id long, similarity double"
+        return self._per_shift(self._visitor_seats(self.alone), block_pairs, schema).distinct()
+
     def _merged(self, members: DataFrame, seats: DataFrame) -> DataFrame:
         roots = connected_components(self._links(seats)).toDF("component", "root")
         joined = members.join(roots, "component", "left")
-        return self.save(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
+        return self.save(
+            joined.withColumn("component", F.coalesce("root", "component")).drop("root")
+        )
 
     def _blocks(self, members: DataFrame, *order: Column | str) -> DataFrame:
         totals = running_totals(slice_in_order(members, order), filled=F.col("weight"))
@@ -227,14 +260,17 @@ class _BlockJoin:
         in_reach = self.scheme.similar(overlap, F.col("size"), F.col("least_size"))
         foreign = ~F.col("holder").eqNullSafe(F.col("component"))
         met = probes.join(self.save(directory), "signature").where(foreign & in_reach)
-        return met.where("least_size <= size").select("doc", "component", "weight", "block").distinct()
+        return met.where("least_size <= size").select(
+            "doc", "component", "weight", "block"
+        ).distinct()
 
     def _links(self, seats: DataFrame) -> DataFrame:
+        return self._per_shift(seats, block_components, "high long, low long")
+
+    def _per_shift(self, seats: DataFrame, join: Callable[..., pa.Table], schema: str) -> DataFrame:
         width, scheme = self.width, self.scheme
         shifts = seats.join(self.sets.drop("family", "weight"), "doc").groupBy("block", "shift")
-        return shifts.applyInArrow(
-            lambda seated: _join_block(seated, width, scheme), "high long, low long"
-        )
+        return shifts.applyInArrow(lambda seated: join(seated, width, scheme), schema)
 
 
 def _only(column: str) -> Column:
@@ -247,36 +283,6 @@ def _seated(members: DataFrame, shift: Column, indexed: bool, probing: bool) ->
     return members.select("doc", "component", "block", shift.alias("shift"), *roles)
 
 
-def _join_block(seated: pa.Table, width: int, scheme: Scheme) -> pa.Table:
-    """Each component that verified links in this block connect to lower ones, with the lowest."""
-    sizes, shared = seated["size"].to_numpy(), seated["shared"].to_numpy()
-    components = seated["component"].to_numpy()
-    labels = components.copy()
-    hosts = np.flatnonzero(seated["indexed"].to_numpy())
-    postings = seated["postings"].take(hosts).combine_chunks()
-    order = np.argsort(signatures := postings.flatten().to_numpy())
-    signatures, holders = signatures[order], hosts[postings.value_parent_indices().to_numpy()[order]]
-
-    @cache
-    def shingles(row: int) -> set[bytes]:
-        return exact_shingles(seated["text"][row].as_buffer().to_pybytes(), width)
-
-    for row in np.flatnonzero(seated["probing"].to_numpy()).tolist():
-        probes = seated["probes"][row].values.to_numpy()
-        lows = np.searchsorted(signatures, probes, "left")
-        met = holders[ranges(lows, np.searchsorted(signatures, probes, "right") - lows)]
-        met, meetings = np.unique(met[labels[met] != labels[row]], return_counts=True)
-        met = met[np.argsort(-meetings, kind="stable")]
-        in_reach = scheme.similar(np.minimum(shared[met], shared[row]), sizes[met], sizes[row])
-        for other in met[in_reach].tolist():
-            if labels[other] != labels[row]:
-                own, theirs = shingles(row), shingles(other)
-                if scheme.similar(len(own & theirs), len(own), len(theirs)):
-                    low, high = sorted((labels[row], labels[other]))
-                    labels[labels == high] = low
-    return pa.table({"high": components, "low": labels}).filter(components != labels)
-
-
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[piece] for batch in batches for piece in pieces(batch["text"]))
 

@@ -7,18 +7,23 @@ import numpy as np
 import pytest
 
 from tallystar.llm import jaccard, queries
-from tallystar.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tallystar.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallystar.llm.pigeonhole import Scheme, allocate
 from tests.llm.support import documents, edited, prose, sample_rows, with_clashing_columns
 from tests.support import records, sorted_tuples
 
 
-def brute_force(texts, width=5, threshold=Fraction(3, 4)):
+def shingle_sets(texts, width=5):
     sets = {}
     for doc_id, text in texts:
         words = (text or "").encode().lower().split()
         firsts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {b" ".join(words[first : first + width]) for first in firsts}
+    return sets
+
+
+def brute_force(texts, width=5, threshold=Fraction(3, 4)):
+    sets = shingle_sets(texts, width)
     label = {doc_id: doc_id for doc_id in sets}
     for (a, own), (b, other) in combinations(sets.items(), 2):
         shared = len(own & other)
@@ -42,7 +47,9 @@ def tangled_corpus():
     return list(enumerate(texts, -20))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(9, 10), Fraction(1)]
+)
 def test_similar_sets_always_share_a_signature(threshold):
     scheme, chance = Scheme(threshold), np.random.default_rng(1)
     for _ in range(1500):
@@ -51,7 +58,9 @@ def test_similar_sets_always_share_a_signature(threshold):
         common = -(-union * threshold.numerator // threshold.denominator)
         split = common + int(chance.integers(0, (union - common) // 2 + 1))
         small, large = tokens[:split], np.append(tokens[:common], tokens[split:])
-        known_small, known_large = (s[: chance.integers(common, len(s) + 1)] for s in (small, large))
+        known_small, known_large = (
+            s[: chance.integers(common, len(s) + 1)] for s in (small, large)
+        )
         probes = scheme.probes(len(large), known_large, chance.integers(2, 99, len(known_large)))
         assert set(probes) & set(scheme.postings(len(small), known_small))
 
@@ -71,6 +80,16 @@ def test_groups_match_brute_force(spark, width, threshold, block_bytes):
     assert sorted_tuples(groups) == brute_force(texts, width, threshold)
 
 
+def test_pairs_match_brute_force(spark):
+    texts, firsts = tangled_corpus(), {}
+    sets = shingle_sets(texts)
+    members = [(doc_id, firsts.setdefault(frozenset(sets[doc_id]), doc_id)) for doc_id in sets]
+    scored = ((firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2))
+    pairs, membership = similar_pairs(documents(spark, texts), block_bytes=20_000)
+    assert sorted_tuples(pairs) == [pair for pair in scored if pair[2] >= 0.75]
+    assert sorted_tuples(membership) == members
+
+
 def test_visits_alone_find_every_link(spark, monkeypatch):
     seats = jaccard._BlockJoin._family_seats
     monkeypatch.setattr(jaccard._BlockJoin, "_family_seats", lambda *given: seats(*given).limit(0))
