@@ -35,6 +35,7 @@ _OVERLAP = pa.struct(
         "spans": pa.list_(_SPAN),
     }
 )
+_INDEX_BYTES_PER_WINDOW = 64
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -117,7 +118,8 @@ def _broadcast_shares(benchmark: DataFrame, width: int, max_bytes: int) -> list[
     spark = benchmark.sparkSession
     with scratch(spark) as save:
         windows = save(benchmark_windows(benchmark, width))
-        size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", *windows.columns)) + 8)).first()[0]
+        row_bytes = F.octet_length(F.concat_ws(" ", *windows.columns)) + _INDEX_BYTES_PER_WINDOW
+        size = windows.agg(F.sum(row_bytes)).first()[0]
         count = math.ceil((size or 1) / max_bytes)
         share = F.pmod(F.xxhash64(*windows.columns), F.lit(count))
         return [
