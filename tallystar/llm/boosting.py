@@ -24,7 +24,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, count: int = 40, depth: int = 4, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        count: int = 40,
+        depth: int = 4,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Minimise the logistic loss with `count` Newton steps, each a tree."""
         rows, margins, trees = np.minimum(rows, _LARGEST_VALUE), np.zeros(len(rows)), []
@@ -49,7 +54,9 @@ class BoostedTrees:
             features, limits, leaves = map(np.array, tree.values())
             nodes = np.zeros(len(rows), np.int64)
             for _ in range(self.depth):
-                nodes = 2 * nodes + 1 + (rows[np.arange(len(rows)), features[nodes]] > limits[nodes])
+                nodes = 2 * nodes + 1 + (
+                    rows[np.arange(len(rows)), features[nodes]] > limits[nodes]
+                )
             margins += leaves[nodes - len(limits)]
         return margins
 

@@ -43,7 +43,11 @@ _FAMILIES = [
     ("ssn", ["#" * 9, "### ## ####"], _IDENTITY),
     ("iban", ["DE## #### #### #### #### ##", "FR" + "#" * 25, "ES" + "#" * 22], ["IBAN ", ""]),
     ("secret", [*_HEX, "#" + "*" * 23, "#" + "*" * 39, "~~_#" + "*" * 30], _SECRET),
-    (None, ["20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:3#:0#"], ["date ", *_NEUTRAL]),
+    (
+        None,
+        ["20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:3#:0#"],
+        ["date ", *_NEUTRAL],
+    ),
     (None, ["# ### ###", "#.###.###", "#####.##", "#.#######"], ["$", "total ", *_NEUTRAL]),
     (None, ["#" * n for n in (7, 8, 9, 10, 12, 13, 16)], _RECORD + _NEUTRAL),
     (None, [*_GROUPED, "978-#-###-#####-#", "###-###-####", "RR##########"], _RECORD),

@@ -45,7 +45,7 @@ class Limits:
 
 
 def judge_documents(docs: DataFrame, host: Column, limits: Limits = Limits()) -> DataFrame:
-    """A row per document: `measure`, a flag per rule, `failed`, `host_rate`, `host_blocked`, `kept`.
+    """Each row's `measure`, a flag per rule, `failed`, `host_rate`, `host_blocked` and `kept`.
 
     `host` names each row's domain. A document is kept if it fails no rule and its host is not
     blocked. Texts are read once and never shuffled; the counts are summed in each task first, and
@@ -148,7 +148,9 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["first"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, F.lit(width)))
+        gains = F.transform(
+            starts, lambda own, at: F.least(F.get(starts, at + 1) - own, F.lit(width))
+        )
         return total(gains)
 
     exact = bind(bind(F.sort_array(F.transform(firsts, spelled)), repeated_firsts), covered)

@@ -84,7 +84,9 @@ def repeated_spans(
             suffixes = Suffixes.joined([Suffixes.unpack(geometry, r.pop("block")) for r in rows])
             later = later_windows(suffixes)
             yield _later_marks(suffixes, later)
-            yield from _boundary_marks(suffixes, later, splitters.value[max(bucket - 1, 0) : bucket + 1])
+            yield from _boundary_marks(
+                suffixes, later, splitters.value[max(bucket - 1, 0) : bucket + 1]
+            )
 
     dealt = texts.mapInArrow(deal, "bucket int, block binary")
     with scratch(spark) as save:
@@ -92,7 +94,9 @@ def repeated_spans(
         return materialize(_merged(_settled(marks)))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], geometry: Geometry, size: int) -> Iterator[Suffixes]:
+def _suffixes(
+    batches: Iterator[pa.RecordBatch], geometry: Geometry, size: int
+) -> Iterator[Suffixes]:
     """The suffixes of a partition's texts, about `size` at a time."""
     waiting, count = [], 0
     for batch in batches:
@@ -166,4 +170,6 @@ def _merged(spans: DataFrame) -> DataFrame:
     runs = opened.withColumn("run", F.count_if("opens").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
     merged = runs.groupBy("doc", "variant", "run").agg(span)
-    return merged.groupBy("doc", "variant").agg(F.sort_array(F.collect_list("span")).alias("removed"))
+    return merged.groupBy("doc", "variant").agg(
+        F.sort_array(F.collect_list("span")).alias("removed")
+    )

@@ -196,7 +196,7 @@ class _SortedStrings:
 
 
 def later_windows(suffixes: Suffixes) -> np.ndarray:
-    """Per suffix and offset, whether the window that starts so far before it also starts earlier."""
+    """Per suffix and offset, whether the window starting so far before it has an earlier equal."""
     length, lead = suffixes.geometry.length, suffixes.geometry.lead
     later = np.zeros((len(suffixes), lead + 1), bool)
     ahead = _SortedStrings(suffixes.ahead)

@@ -152,7 +152,9 @@ def minimise_risk(
 
 def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
     def some(ids: DataFrame, count: int, flag: str) -> DataFrame:
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn(flag, F.lit(True))
+        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn(
+            flag, F.lit(True)
+        )
 
     @F.arrow_udf("array<long>")
     def features_of(texts: pa.Array) -> pa.Array:
@@ -177,7 +179,9 @@ def _telling_features(sample: DataFrame, training: Training) -> list[int]:
     if not usual or usual == 1:
         return []
     each = sample.select("positive", F.explode("features").alias("feature"))
-    counts = each.groupBy("feature").agg(F.count_if("positive").alias("hits"), F.count("*").alias("n"))
+    counts = each.groupBy("feature").agg(
+        F.count_if("positive").alias("hits"), F.count("*").alias("n")
+    )
     hits, texts = F.col("hits"), F.col("n")
 
     def surprise(observed: Column, share: float) -> Column:

@@ -138,7 +138,9 @@ def _keyed(pages: DataFrame) -> DataFrame:
 
 
 def _repeated_payloads(index: DataFrame) -> DataFrame:
-    groups = index.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    groups = index.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("n")
+    )
     return groups.where("n > 1 AND original IS NOT NULL").drop("n")
 
 
@@ -181,7 +183,9 @@ def _write_files(
                 size, count, record = size + len(record), count + 1, next(records, None)
         name = f"{shard:06d}-{len(entries):05d}-{digest.hexdigest()[:16]}.warc.gz"
         storage.move(pending, f"{root}/{name}")
-        entries.append({"file": name, "records": count, "bytes": size, "sha256": digest.hexdigest()})
+        entries.append(
+            {"file": name, "records": count, "bytes": size, "sha256": digest.hexdigest()}
+        )
     return entries
 
 

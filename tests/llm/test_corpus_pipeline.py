@@ -40,7 +40,9 @@ def corpus_folder(folder, **tables):
 def planted(spark, tmp_path):
     rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in TEXTS.items()]
     labels = [(n, int(n < 20)) for n in range(100)]
-    return corpus_folder(tmp_path, documents=[*rows, rows[50]], labels=labels, benchmark=[(1, QUESTION)])
+    return corpus_folder(
+        tmp_path, documents=[*rows, rows[50]], labels=labels, benchmark=[(1, QUESTION)]
+    )
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, planted):
@@ -59,7 +61,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, planted):
     }
     assert [doc_id for doc_id, row in rows.items() if FOOTER in (row["text"] or "")] == [20]
     assert all(row["n_chars"] == len(row["text"] or "") for row in rows.values())
-    stepwise, columns = corpus_pipeline.pack_sequences(spark, docs, planted), ("doc_id", "start", "ids")
+    stepwise, columns = corpus_pipeline.pack_sequences(spark, docs, planted), (
+        "doc_id", "start", "ids"
+    )
     whole = sorted_tuples(corpus_pipeline.run(spark, planted), *columns)
     assert whole == sorted_tuples(stepwise, *columns)
     assert {doc_id for doc_id, _, _ in whole} == set(rows)

@@ -71,8 +71,17 @@ def test_overlap_matches_brute_force_however_the_benchmark_is_divided(spark, lim
 def test_the_query_matches_brute_force_without_a_shuffle(spark, data_root, sample_dir):
     texts = sample_rows(data_root, "documents", "doc_id", "text")
     expected = [
-        (doc, n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < n <= 20 * hit)
-        for doc, n, hit, ids in brute_force(texts, sample_rows(data_root, "benchmark", "item_id", "text"))
+        (
+            doc,
+            n,
+            hit,
+            len(ids),
+            hashlib.sha256(",".join(ids).encode()).hexdigest(),
+            0 < n <= 20 * hit,
+        )
+        for doc, n, hit, ids in brute_force(
+            texts, sample_rows(data_root, "benchmark", "item_id", "text")
+        )
     ]
     result = queries.benchmark_overlap(spark, sample_dir)
     assert sorted_tuples(result) == in_order(expected)

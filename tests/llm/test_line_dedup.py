@@ -42,7 +42,9 @@ def test_hand_worked_lines(spark):
         (5, ""),
     ]
     docs = with_clashing_columns(documents(spark, rows), "dropped", "n_dropped", "doc")
-    assert sorted_tuples(dedup_lines(docs), "doc_id", "text", "n_lines", "n_dropped", "dropped") == [
+    assert sorted_tuples(
+        dedup_lines(docs), "doc_id", "text", "n_lines", "n_dropped", "dropped"
+    ) == [
         (None, "", 1, 1, "mine"),
         (1, LINE, 1, 0, "mine"),
         (*rows[1], 5, 0, "mine"),

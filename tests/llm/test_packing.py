@@ -55,7 +55,9 @@ def test_the_pieces_rebuild_each_document(spark, vocabulary):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sA\u0301")), max_size=4))
+@given(
+    st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sA\u0301")), max_size=4)
+)
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, texts):
     batch = pa.array(texts, pa.string())
     whole = tokenizing.TextEncoder.encode(word_encoder, batch)

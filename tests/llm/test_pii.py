@@ -83,7 +83,13 @@ def test_unseen_examples_are_found_precisely(spark, model):
 
 
 def test_very_long_and_hostile_texts_are_searched_whole(spark, model):
-    texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 20_000, "b@" + "c." * 100_000, "a@b.c " * 30_000]
+    texts = [
+        "a" * 500_000 + " @",
+        "1" * 500_000,
+        "1 " * 20_000,
+        "b@" + "c." * 100_000,
+        "a@b.c " * 30_000,
+    ]
     docs = documents(spark, [(n, f"{text} é z@example.org") for n, text in enumerate(texts)])
     for row in records(pii.redact(docs, model)):
         assert row["spans"][-1]["end"] == len(texts[row["doc_id"]]) + 16

@@ -31,7 +31,15 @@ def sourced(spark, rows):
 
 
 def test_counts_match_brute_force(spark):
-    texts = [None, "", " \n\n \n", "a " * 8, "a " * 9, "🙂\u00a0b\vc\r\nx#\nx#\nx# \n", prose(1, 150_000)]
+    texts = [
+        None,
+        "",
+        " \n\n \n",
+        "a " * 8,
+        "a " * 9,
+        "🙂\u00a0b\vc\r\nx#\nx#\nx# \n",
+        prose(1, 150_000),
+    ]
     texts.append(f"{prose(2, 100_000)} {prose(2, 20)}")
     texts += ["".join(random.Random(n).choices(["a ", "b\n", "a\t"], k=n)) for n in range(80)]
     measured = measure(documents(spark, enumerate(texts)), F.lit("host"))
@@ -54,7 +62,11 @@ def test_each_rule_starts_just_beyond_its_limit(spark):
 
 def test_only_hosts_with_enough_evidence_are_blocked(spark):
     good, bad = prose(1, 30), "too short"
-    hosts = {f"usual{n}": (90, 10) for n in range(30)} | {"spam": (20, 80), "tiny": (1, 2), None: (1, 50)}
+    hosts = {f"usual{n}": (90, 10) for n in range(30)} | {
+        "spam": (20, 80),
+        "tiny": (1, 2),
+        None: (1, 50),
+    }
     rows = [(1, host, text) for host, (n, m) in hosts.items() for text in [good] * n + [bad] * m]
     judged = records(sourced(spark, rows))
     kept = Counter(row["host"] for row in judged if row["kept"])
@@ -89,5 +101,7 @@ def test_the_query_matches_brute_force_and_keeps_good_documents(spark, data_root
         assert row["base_failed"] == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
         assert not (row["base_failed"] and row["kept"])
     labels = sample_rows(data_root, "labels", "doc_id", "quality")
-    good = [rows[doc]["kept"] for doc, quality in labels if quality and not rows[doc]["base_failed"]]
+    good = [
+        rows[doc]["kept"] for doc, quality in labels if quality and not rows[doc]["base_failed"]
+    ]
     assert sum(good) >= 0.99 * len(good)

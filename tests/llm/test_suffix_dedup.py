@@ -40,7 +40,15 @@ def test_copies_and_a_passage_in_many_buckets(spark, per_bucket):
     passage = prose(0, 40)
     texts = [f"{prose(n, n % 9)} {passage} {prose(-n, n % 5)}" for n in range(1, 120)]
     texts += [edited(prose(200, 150), n, n) for n in range(12)]
-    texts += [prose(201, 13)] * 400 + ["a" * 600, "\0" * 130, "abc語" * 90, None, "", "short", "short"]
+    texts += [prose(201, 13)] * 400 + [
+        "a" * 600,
+        "\0" * 130,
+        "abc語" * 90,
+        None,
+        "",
+        "short",
+        "short",
+    ]
     texts = list(zip(random.Random(1).sample(range(-500, 500), len(texts)), texts))
     assert results(documents(spark, texts), 100, per_bucket) == list(brute_force(texts))
 
@@ -53,7 +61,13 @@ def test_dense_repeats_of_other_lengths(spark, length):
 
 def test_a_repeat_needs_the_full_length_within_one_text(spark):
     unique = "".join(f"{n:04d}" for n in range(60))
-    texts = [(1, unique), (2, f"<{unique[:99]}>"), (3, f"<{unique[7:107]}>"), (4, unique[:60]), (5, unique[60:120])]
+    texts = [
+        (1, unique),
+        (2, f"<{unique[:99]}>"),
+        (3, f"<{unique[7:107]}>"),
+        (4, unique[:60]),
+        (5, unique[60:120]),
+    ]
     removed = {doc: runs for doc, runs, _ in results(documents(spark, texts, 1)) if runs}
     assert removed == {3: [{"start": 1, "end": 101}]}
 
@@ -80,7 +94,13 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 def test_the_query_matches_brute_force(spark, data_root, sample_dir):
     texts = dict(sample_rows(data_root, "documents", "doc_id", "text"))
     expected = [
-        (doc, size := len(texts[doc].encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (
+            doc,
+            size := len(texts[doc].encode()),
+            size - len(kept),
+            len(runs),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, runs, kept in brute_force(texts.items())
     ]
     assert sorted_tuples(queries.repeated_passages(spark, sample_dir)) == expected

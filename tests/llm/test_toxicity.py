@@ -47,7 +47,13 @@ def test_odd_rows_are_judged_alone_and_whole(spark, model):
 
 @pytest.mark.parametrize(
     ("count", "rows"),
-    [(0, [(1, 1)]), (20, []), (20, [(1, 0), (2, None), (None, 1)]), (20, [(99, 1)]), (1, [(0, 1)] * 2)],
+    [
+        (0, [(1, 1)]),
+        (20, []),
+        (20, [(1, 0), (2, None), (None, 1)]),
+        (20, [(99, 1)]),
+        (1, [(0, 1)] * 2),
+    ],
 )
 def test_without_evidence_nothing_is_flagged(spark, count, rows):
     blank = fit_from_labels(documents(spark, texts(range(count)) * 2), labels(spark, rows))
@@ -66,7 +72,9 @@ def test_the_corrected_risk_is_kept_from_going_negative():
 def test_held_out_accuracy(spark, data_root):
     folder = data_root / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder))
-    held = records(scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"))
+    held = records(
+        scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    )
     caught = sum(row["predicted"] & row["toxic"] for row in held)
     assert caught >= 0.8 * sum(row["toxic"] for row in held)
     assert caught >= 0.9 * sum(row["predicted"] for row in held)
@@ -82,4 +90,6 @@ def test_held_out_labels_change_no_score(spark, data_root, sample_dir, tmp_path)
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     scores = sorted_tuples(queries.toxicity_scores(spark, sample_dir))
     assert scores == sorted_tuples(queries.toxicity_scores(spark, str(tmp_path)))
-    assert all(held == held_out(doc) and flag == (score >= 0.5) for doc, held, score, flag in scores)
+    assert all(
+        held == held_out(doc) and flag == (score >= 0.5) for doc, held, score, flag in scores
+    )

@@ -25,7 +25,9 @@ def brute_force(urls, rules):
 
 def test_hand_worked_urls(spark):
     cases = {
-        "http://WWW.Example.ORG/es/x?q=/en/1": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "http://WWW.Example.ORG/es/x?q=/en/1": (
+            "www.example.org", "/es/x", "example.org/es/", "block"
+        ),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -49,7 +51,9 @@ def test_nested_rules_hold_across_range_boundaries(spark):
         return host, "".join(chance.choices(["/", "/a", "/ab", "/é"], k=chance.randrange(steps)))
 
     rules = [(chance.choice(["allow", "block"]), *place(3, 3)) for _ in range(150)]
-    urls = [(n, "http://{}{}".format(*place(4, 5)) if n % 3 else "http://b.a.a/a/") for n in range(2400)]
+    urls = [
+        (n, "http://{}{}".format(*place(4, 5)) if n % 3 else "http://b.a.a/a/") for n in range(2400)
+    ]
     assert sorted_tuples(judged(spark, urls, rules)) == list(brute_force(urls, rules))
 
 

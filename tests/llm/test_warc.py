@@ -46,7 +46,14 @@ def test_odd_pages_survive_the_trip(spark, tmp_path):
     assert sorted_tuples(read, *columns) == [
         (None, "g", "revisit", 1, 4, None),
         (None, "h", "response", None, 5, b"alone"),
-        (1, "http://example.org/%C3%BC%20x%0D%0AWARC-Type:%20revisit", "response", None, 4, b"same"),
+        (
+            1,
+            "http://example.org/%C3%BC%20x%0D%0AWARC-Type:%20revisit",
+            "response",
+            None,
+            4,
+            b"same",
+        ),
         (2, "about:blank", "response", None, len(framing) + 1, framing.encode()),
         (3, "about:blank", "response", None, 0, b""),
         (4, "d", "revisit", 3, 0, None),
