@@ -301,7 +301,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--midpoint", choices=health.MIDPOINTS, default="elapsed")
     for options in (page, imported):
         for flag in ("--partner-type", "--partner-name"):
-            options.add_argument(flag, action="append", default=[], help="a filter; may be repeated")
+            options.add_argument(
+                flag, action="append", default=[], help="a filter; may be repeated"
+            )
 
     options = command(run_extract, "warehouse", "output")
     for flag, default in (("--first-day", date.min), ("--last-day", date.max)):

@@ -95,7 +95,7 @@ def commission_cut_effect(
     margin = F.try_divide(_Z_95 * F.sqrt(noise), F.abs(F.sum(expected)))
     effects = {
         "revenue_effect_pct": kept,
-        "effect_low_pct": kept - margin,
+        "effect_low_pct": kept - F.least(margin, F.abs(kept)),
         "effect_high_pct": kept + margin,
     }
     return cuts.groupBy("partner_type").agg(
@@ -111,5 +111,7 @@ def commission_cut_effect(
 def _ratio_and_scatter(actual: Column, base: Column) -> tuple[Column, Column]:
     """Aggregates: the ratio of the two sums, and the squared residuals that it leaves."""
     ratio = F.try_divide(F.sum(actual), F.sum(base))
-    squares = F.sum(actual * actual) - 2 * ratio * F.sum(actual * base) + ratio**2 * F.sum(base * base)
+    squares = F.sum(actual * actual) - 2 * ratio * F.sum(actual * base) + ratio**2 * F.sum(
+        base * base
+    )
     return ratio, F.greatest(squares, F.lit(0.0))

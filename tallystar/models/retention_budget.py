@@ -2,7 +2,7 @@
 
 Partners respond to spending along a curve, which is assumed or learnt by `retention_response`:
 
-    kept = recoverable_share * revenue_at_stake * (1 - exp(-spend / (effort * quarterly_commission)))
+    kept = recoverable_share * at_stake * (1 - exp(-spend / (effort * quarterly_commission)))
 
 At stake are three months of the gap between the partner's two half averages. Returns diminish, and
 a bonus counts relative to the commission that the partner would earn on its former revenue.

@@ -17,15 +17,19 @@ EFFORTS = [2 ** (step / 4) for step in range(-16, 13)]
 def fit_response(spending: DataFrame, partners: DataFrame, min_cases: int = 30) -> DataFrame:
     """Each partner type's `recoverable_share` and `effort` by least squares, and its `cases`.
 
-    A type with fewer than `min_cases` is `pooled`: it gets the curve of all cases, or nulls if there
-    are none. A case is a reviewed row with positive amounts; rows entered twice count once, and a
-    review counts as no less than nothing and no more than the stake.
+    A type with fewer than `min_cases` is `pooled`: it gets the curve of all cases, or nulls if
+    there are none. A case is a reviewed row with positive amounts; rows entered twice count once,
+    and a review counts as no less than nothing and no more than the stake.
     """
     reviewed = spending.drop("spend_id").distinct().where(
         "revenue_kept IS NOT NULL AND spend > 0 AND stake > 0 AND usual_commission > 0"
     )
-    tried = reviewed.join(partners, "partner_id", "left").withColumn("effort", F.explode(F.lit(EFFORTS)))
-    kept = F.greatest(F.least(F.col("revenue_kept").cast("double") / F.col("stake"), F.lit(1)), F.lit(0))
+    tried = reviewed.join(partners, "partner_id", "left").withColumn(
+        "effort", F.explode(F.lit(EFFORTS))
+    )
+    kept = F.greatest(
+        F.least(F.col("revenue_kept").cast("double") / F.col("stake"), F.lit(1)), F.lit(0)
+    )
     reach = -F.expm1(-F.col("spend") / (F.col("effort") * F.col("usual_commission")))
     sums = materialize(
         tried.groupBy("partner_type", "effort").agg(
@@ -46,5 +50,11 @@ def fit_response(spending: DataFrame, partners: DataFrame, min_cases: int = 30)
     return (
         every_type.agg(F.max("cases").alias("cases"), F.max("curve").alias("curve"))
         .withColumn("curve", F.when(pooled, overall.agg(best).scalar()).otherwise(F.col("curve")))
-        .select("partner_type", "cases", pooled.alias("pooled"), "curve.recoverable_share", "curve.effort")
+        .select(
+            "partner_type",
+            "cases",
+            pooled.alias("pooled"),
+            "curve.recoverable_share",
+            "curve.effort",
+        )
     )

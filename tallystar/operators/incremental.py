@@ -112,7 +112,9 @@ def fact_changes(
     values = F.struct(*FACT_EXTRACT.names)
     stored = F.struct("fact_id", "loaded_at", values.alias("values"))
     first_stored = superseded.groupBy("source_row_id").agg(F.min(stored).alias("stored"))
-    rows = checkpoint(with_campaign_ids(current, campaigns).join(first_stored, "source_row_id", "left"))
+    rows = checkpoint(
+        with_campaign_ids(current, campaigns).join(first_stored, "source_row_id", "left")
+    )
 
     unchanged_since = F.when(values == F.col("stored.values"), F.col("stored.loaded_at"))
     updated = rows.where("stored IS NOT NULL").withColumns(

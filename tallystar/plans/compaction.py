@@ -14,18 +14,20 @@ TARGET_ROWS = 1_000_000
 
 
 def stored_tables(release: Release, layouts: Iterable[Table]) -> list[Table]:
-    """Every table of a release with its stored columns. `layouts` must list the partitioned ones."""
+    """A release's tables with their stored columns. `layouts` must list the partitioned ones."""
     known, tables = {table.name: table for table in layouts}, []
     for name, folders in release.folders.items():
         if folders:
-            schema = release.store.spark.read.parquet(f"{release.store.root}/{name}/{folders[0]}").schema
+            schema = release.store.spark.read.parquet(
+                f"{release.store.root}/{name}/{folders[0]}"
+            ).schema
             layout = known[name] if "/" in folders[0] else Table(name, schema)
             tables.append(replace(layout, schema=schema))
     return tables
 
 
 def file_counts(release: Release, table: Table) -> DataFrame:
-    """Per `partition`, null if there are none: its `rows`, `files`, and the rows of the `largest`."""
+    """Per `partition`, null if there are none: its `rows`, its `files`, and the `largest`."""
     files = release.read(table).groupBy(_partition(table), F.input_file_name()).count()
     return files.groupBy("partition").agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.max("count").alias("largest")
@@ -67,7 +69,9 @@ def _partition(table: Table) -> Column:
 def _rewrite(draft: Draft, table: Table, partitions: set[str], target_rows: int) -> None:
     """Number each partition's rows in clustering order, and give every `target_rows` a file."""
     stored = draft.read(table, partitions if table.partitioning else None)
-    sliced = ordered.slice_in_order(stored.select("*", _partition(table)), table.cluster_by, ["partition"])
+    sliced = ordered.slice_in_order(
+        stored.select("*", _partition(table)), table.cluster_by, ["partition"]
+    )
     numbered = ordered.running_totals(sliced, serial=F.lit(1))
     dealt = numbered.repartition("partition", F.ceil(F.col("serial") / target_rows))
     draft.replace_partitions(replace(table, file_rows=target_rows), partitions, dealt, False)

@@ -68,7 +68,9 @@ class IncrementalLoad:
 
     def record_applied(self) -> None:
         """Remember these updates' ids and versions for later loads."""
-        self._draft.append(APPLIED_UPDATES, self._validated.withColumn("clean", cleaning.is_clean()))
+        self._draft.append(
+            APPLIED_UPDATES, self._validated.withColumn("clean", cleaning.is_clean())
+        )
 
     def set_aside(self) -> None:
         """Quarantine the rejected updates, and keep apart the clean ones without a row number."""
@@ -114,10 +116,14 @@ class IncrementalLoad:
         marked = materialize(incremental.mark_superseded(self._before.read(FACT), self._current))
         self._marked, superseded = marked, marked.where("superseded")
         campaigns = self._draft.read(DIM_CAMPAIGN)
-        changes = materialize(incremental.fact_changes(marked, superseded, self._current, campaigns))
+        changes = materialize(
+            incremental.fact_changes(marked, superseded, self._current, campaigns)
+        )
         kept = marked.where("NOT superseded").withColumn("change", F.lit("kept"))
         merged = kept.select(*changes.columns).union(changes)
-        months = FACT.partitions_of(superseded.select("click_date").union(changes.select("click_date")))
+        months = FACT.partitions_of(
+            superseded.select("click_date").union(changes.select("click_date"))
+        )
         self._draft.replace_partitions(FACT, months, merged)
         return merged
 

@@ -94,7 +94,9 @@ def save_dashboard_page(
 
     Returns the saved bars, each with the scorecards beside it.
     """
-    report = health.assess(partner_months(warehouse.read(FACT)), warehouse.read(DIM_PARTNER), midpoint)
+    report = health.assess(
+        partner_months(warehouse.read(FACT)), warehouse.read(DIM_PARTNER), midpoint
+    )
     shown = checkpoint(dashboard.filter_health(report, partner_types, partner_names))
     parts = {
         "dashboard_bars": health.worst_first(dashboard.trend_direction(shown)),

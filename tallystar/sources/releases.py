@@ -7,8 +7,8 @@ one small release file that lists the folders now making up every table:
     <root>/_releases/<number>.json
 
 Readers follow the latest release. A job that stops midway has changed nothing for them, and a
-release records its run's id, so that a repeated run is recognised. No file is ever overwritten, and a
-job frees only what it wrote itself. One job may write to a root at a time.
+release records its run's id, so that a repeated run is recognised. No file is ever overwritten, and
+a job frees only what it wrote itself. One job may write to a root at a time.
 """
 
 import json
@@ -150,9 +150,12 @@ class Release:
         """A table, or some of its partitions. A table that was never written is empty."""
         return self.read_partitioned(table, partitions).select(*table.schema.names)
 
-    def read_partitioned(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read_partitioned(
+        self, table: Table, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """`read` with the table's partition column, on which a filter skips whole folders."""
-        spark, home, layout = self.store.spark, f"{self.store.root}/{table.name}", table.partitioning
+        spark, layout = self.store.spark, table.partitioning
+        home = f"{self.store.root}/{table.name}"
         paths = [
             f"{home}/{folder}"
             for folder in self.folders.get(table.name, [])

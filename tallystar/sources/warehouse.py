@@ -61,7 +61,9 @@ MONTHLY_LEDGER = Table(
 UNNUMBERED_UPDATES = Table("unnumbered_updates", schemas.CLEAN_UPDATES)
 APPLIED_UPDATES = Table(
     "applied_updates",
-    schema(update_id=BIGINT, sent_at=TIMESTAMP, source_row_id=BIGINT, partner_id=TEXT, clean=BOOLEAN),
+    schema(
+        update_id=BIGINT, sent_at=TIMESTAMP, source_row_id=BIGINT, partner_id=TEXT, clean=BOOLEAN
+    ),
 )
 RECOVERED_ROWS = Table("recovered_rows", schema(schema(update_id=BIGINT), schemas.CLEAN))
 DISTINCT_FACT = Table("fact_deduplicated", schema(schemas.FACT, copies=BIGINT))

@@ -96,7 +96,9 @@ def track_partner_health(facts: DataFrame, partners: DataFrame) -> StreamJob:
             draft.replace(PARTNER_HEALTH, assess(draft.read(PARTNER_MONTHS), partners))
         else:
             nearby = draft.read(PARTNER_MONTHS, PARTNER_MONTHS.partitions_of(named))
-            own, known = (rows.join(named, "partner_id", "left_semi") for rows in (nearby, partners))
+            own, known = (
+                rows.join(named, "partner_id", "left_semi") for rows in (nearby, partners)
+            )
             merge_touched(draft, PARTNER_HEALTH, named, "partner_id", lambda _: assess(own, known))
 
     return StreamJob(facts.select("partner_id", "click_date", "revenue"), write_batch)

@@ -178,7 +178,11 @@ IN_ANY_ORDER = {
         ("Shop", APR, 5, 5, 0, 5, 5),
         ("Shop", MAY, 5, 5, None, None, None),
     ],
-    "forecast_rolling_backtest": [("Blog", 1, 1, 20, 0), ("Blog", 2, 1, 30, 0), ("Blog", 3, 1, 40, 0)],
+    "forecast_rolling_backtest": [
+        ("Blog", 1, 1, 20, 0),
+        ("Blog", 2, 1, 30, 0),
+        ("Blog", 3, 1, 40, 0),
+    ],
     "recommended_forecast": [
         ("Blog", MAR, "linear_regression", 80, 0, 10),
         ("Blog", APR, "linear_regression", 90, 0, 10),
@@ -206,7 +210,9 @@ EXCERPTS = {
 def programme(tmp_path_factory):
     return write_data_folder(
         tmp_path_factory.mktemp("paper"),
-        fact_performance=fact_rows(*(dict(zip((*FACT_COLUMNS, "loaded_at"), row)) for row in FACTS)),
+        fact_performance=fact_rows(
+            *(dict(zip((*FACT_COLUMNS, "loaded_at"), row)) for row in FACTS)
+        ),
         dim_partner=PARTNERS,
         dim_campaign=[(1, "Spring"), (2, "Fall")],
         performance_quarantine=[(1, reason) for reason in ("b", "a; b", None, "a", "b")],
@@ -234,7 +240,9 @@ def programme(tmp_path_factory):
 
 def assert_rows(actual, expected):
     def close(value):
-        return pytest.approx(float(value), abs=1e-9) if isinstance(value, Decimal | float) else value
+        return pytest.approx(float(value), abs=1e-9) if isinstance(
+            value, Decimal | float
+        ) else value
 
     assert [tuple(map(close, row)) for row in actual] == expected
 

@@ -87,7 +87,11 @@ def test_components_of_long_chains_and_hubs(spark):
     pairs = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (801, 800), (801, 800)]
     links = table(spark, "high int, low int", [(max(pair), min(pair)) for pair in pairs])
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in range(501, 700)]
-    assert sorted_tuples(components.connected_components(links)) == [*expected, (801, 800), (999, 500)]
+    assert sorted_tuples(components.connected_components(links)) == [
+        *expected,
+        (801, 800),
+        (999, 500),
+    ]
 
 
 def test_only_ascii_case_and_plain_spaces_are_ignored_in_names(spark):

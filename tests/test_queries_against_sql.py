@@ -17,7 +17,7 @@ CASES = [
 ]
 
 
-def test_only_models_samples_sketches_and_csv_parsing_lack_a_statement():
+def test_only_models_samples_sketches_and_file_handling_lack_a_statement():
     unstated = {name for name in QUERIES if name not in STATED}
     assert {name for name in unstated if not hasattr(predictions, name)} == {
         "feed_files_landing",
@@ -27,6 +27,7 @@ def test_only_models_samples_sketches_and_csv_parsing_lack_a_statement():
         "approx_revenue_quantiles",
         "stream_dominant_partners",
         "seasonal_forecast",
+        "warehouse_compaction",
     }
 
 

@@ -50,7 +50,9 @@ def test_compaction_meets_its_target_once_and_keeps_every_row(spark, tmp_path):
     for n in range(5):
         draft.append(FACT, facts(spark, {"partner_id": f"P{n}"}, {"partner_id": None}).coalesce(1))
         draft.append(QUARANTINE, table(spark, schemas.QUARANTINE, [(None, "same")]))
-    draft.append(FACT, facts(spark, *[{"click_date": "2025-02-01"}] * 9, {"click_date": "2025-03-01"}))
+    draft.append(
+        FACT, facts(spark, *[{"click_date": "2025-02-01"}] * 9, {"click_date": "2025-03-01"})
+    )
     draft.replace(MONTHLY_LEDGER, table(spark, MONTHLY_LEDGER.schema, [("P1",)]))
     draft.publish()
 
@@ -84,7 +86,9 @@ def test_a_stream_goes_on_after_compaction(spark, tmp_path):
     inbox.deliver(rows[3:])
     release = job.catch_up(inbox.store)
     assert len(release.folders[ingest.CLEAN_UPDATES.name]) == 2
-    assert sorted_tuples(release.read(ingest.CLEAN_UPDATES), "update_id") == [(1,), (2,), (3,), (4,)]
+    assert sorted_tuples(
+        release.read(ingest.CLEAN_UPDATES), "update_id"
+    ) == [(1,), (2,), (3,), (4,)]
 
 
 def test_the_compaction_query_accounts_for_every_month(spark, data_dir):
@@ -122,7 +126,13 @@ def test_a_repeated_or_refused_database_load_leaves_the_star(spark, database):
 
 @pytest.mark.parametrize(
     "change",
-    [{"fact_id": 1}, {"partner_id": "P1  "}, {"campaign_id": 9}, {"click_date": None}, {"revenue": -1}],
+    [
+        {"fact_id": 1},
+        {"partner_id": "P1  "},
+        {"campaign_id": 9},
+        {"click_date": None},
+        {"revenue": -1},
+    ],
 )
 def test_the_database_itself_refuses_a_broken_fact_whole(spark, database, change):
     with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):

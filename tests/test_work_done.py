@@ -111,7 +111,9 @@ def test_outliers_take_two_scans_of_the_fact(spark, measured, like_a_cluster):
     assert passes(work.scanned) < 2.1
 
 
-def test_a_load_clusters_the_fact_whatever_its_row_numbers(spark, tmp_path, measured, like_a_cluster):
+def test_a_load_clusters_the_fact_whatever_its_row_numbers(
+    spark, tmp_path, measured, like_a_cluster
+):
     warehouse = Warehouse(spark, f"{tmp_path}/w", namespace_prefix="measured_")
     rows = many(feed(spark, {}), row_id="id", click_date=SCATTERED_DAY)
     load = FullLoad(warehouse, rows, "one")
@@ -123,12 +125,16 @@ def test_a_load_clusters_the_fact_whatever_its_row_numbers(spark, tmp_path, meas
 
     FullLoad(warehouse, rows, "one").run()
     files = warehouse.read(FACT).groupBy(F.input_file_name())
-    spans = tuples(files.agg(F.min("partner_id").alias("a"), F.max("partner_id").alias("z")), "a", "z")
+    spans = tuples(
+        files.agg(F.min("partner_id").alias("a"), F.max("partner_id").alias("z")), "a", "z"
+    )
     assert len(spans) < 8 + 12
     assert sum(first <= "P500" <= last for first, last in spans) <= 13
 
     spring = facts_between(warehouse.current(), date(2024, 3, 15), date(2024, 4, 30))
-    assert len(spring.collect()) == rows.where("click_date BETWEEN '2024-03-15' AND '2024-04-30'").count()
+    assert len(spring.collect()) == rows.where(
+        "click_date BETWEEN '2024-03-15' AND '2024-04-30'"
+    ).count()
     scan = spring._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numPartitions").value() == 2
 
@@ -144,7 +150,9 @@ def test_a_load_clusters_the_fact_whatever_its_row_numbers(spark, tmp_path, meas
 )
 def test_a_small_batch_after_a_long_history_shuffles_little(spark, tmp_path, measured, define):
     if define.__module__ == corrections.__name__:
-        late = updates(spark, {"sent_at": "2024-06-01"}, {"sent_at": "2024-06-02", "clicks": "many"})
+        late = updates(
+            spark, {"sent_at": "2024-06-01"}, {"sent_at": "2024-06-02", "clicks": "many"}
+        )
         history = many(updates(spark, {}), update_id="id + 9", row_id="id", sent_at=SCATTERED_DAY)
     else:
         late = facts(spark, {"partner_id": "P007", "click_date": "2024-06-01"})
