@@ -82,7 +82,9 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
     """The rows of `docs` with the smallest id of their group, or with no id, unchanged."""
-    copies = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id")
+    groups = near_duplicate_groups(docs, width, threshold)
+    # Written alone, the ids have a known size, and Spark broadcasts them while they are few.
+    copies = materialize(groups.where("doc_id != component_id").select("doc_id").hint("rebalance"))
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id")
     return wrapped.join(copies, "doc_id", "left_anti").select("row.*")
 
@@ -131,7 +133,10 @@ def _distinct_sets(
         members = save(joined.withColumn("first", F.coalesce("first", "doc")))
         distinct = members.where("doc = first AND size > 0").select("doc", "variant", "size")
 
-        owned = profiles.drop("size").join(distinct, ["doc", "variant"])
+        # The rows to leave out are usually few enough to broadcast, unlike those to keep.
+        keys = profiles.where("size > 0").select("doc", "variant")
+        repeats = hold(keys.join(distinct, keys.columns, "left_anti"))
+        owned = profiles.join(repeats, keys.columns, "left_anti")
         tokens = owned.select("doc", F.explode("counted").alias("token"))
         # A token's two extreme owners are equal just if it has one owner.
         owners = tokens.groupBy("token").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
