@@ -1,6 +1,5 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
-import json
 from itertools import chain
 
 import numpy as np
@@ -8,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallystar.llm.arrays import offsets_of, ranges
+from tallystar.llm.arrays import lists, offsets_of
 
 MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
@@ -19,15 +18,16 @@ def encoder_for(definition: str) -> "TextEncoder":
 
     A vocabulary that marks word ends keeps no white space, so its words can be encoded singly.
     """
-    marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-    return WordEncoder(definition) if marks_word_ends else TextEncoder(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    return WordEncoder(tokenizer) if marks_word_ends else TextEncoder(tokenizer)
 
 
 class TextEncoder:
     """Encodes whole texts, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
@@ -40,40 +40,41 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, and remembers up to `MAX_REMEMBERED_WORDS` of them."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.words = pa.array([], pa.large_string())
-        self.ids = np.zeros(0, "<u4")
-        self.offsets = np.zeros(1, np.int64)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        # Arrow's default pool holds on to the ever larger buffers that a growing vocabulary frees.
+        self.pool = pa.system_memory_pool()
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        coded = split.flatten().dictionary_encode()
+        coded, bounds = self._coded_words(texts)
         entries = self._entries(coded.dictionary)
-        starts, sizes = self.offsets[entries], self.offsets[entries + 1] - self.offsets[entries]
-        order = coded.indices.to_numpy()
-        starts, sizes = starts[order], sizes[order]
-        return self.ids[ranges(starts, sizes)], offsets_of(sizes)[split.offsets.to_numpy()]
+        distinct = pc.take(self.ids, entries, memory_pool=self.pool)
+        ids = pc.take(distinct, coded.indices, memory_pool=self.pool)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _coded_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()), memory_pool=self.pool)
+        coded = pc.dictionary_encode(split.flatten(), memory_pool=self.pool)
+        return coded, split.offsets.to_numpy()
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         # Frequent words turn up first, so the oldest entries are the ones worth keeping.
-        self.words = self.words[:MAX_REMEMBERED_WORDS]
-        self.offsets = self.offsets[: MAX_REMEMBERED_WORDS + 1]
-        places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        self.words, self.ids = self.words[:MAX_REMEMBERED_WORDS], self.ids[:MAX_REMEMBERED_WORDS]
+        found = pc.index_in(self.words, value_set=words, memory_pool=self.pool)
         entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self.words) + np.arange(len(unknown))
         self._learn(words.take(unknown))
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self.ids[: self.offsets[-1]]], [np.diff(self.offsets)]
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[first : first + _WORDS_PER_CALL]
+        learnt = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+            learnt.append(lists(np.array(encoded.ids, "<u4"), encoded.word_ids, len(some)))
+        self.words = pa.concat_arrays([self.words, words], self.pool)
+        self.ids = pa.concat_arrays([self.ids, *learnt], self.pool)
