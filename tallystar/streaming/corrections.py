@@ -10,8 +10,7 @@ from tallystar import schemas
 from tallystar.operators import cleaning, incremental, ordered
 from tallystar.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema
 from tallystar.sources.releases import Draft, Partitioning, Release, Table
-from tallystar.sources.workspace import materialize
-from tallystar.streaming.runner import StreamJob, merge_touched
+from tallystar.streaming.runner import StreamJob, merge_touched, on_stored_batch
 
 # Runs of a million row numbers share a folder, so new rows touch few. The remainder bounds the
 # number of folders however sparse the numbers are.
@@ -38,16 +37,14 @@ def keep_latest_rows(updates: DataFrame) -> StreamJob:
     The table is the job's only state, and a batch is compared with just the rows that it touches.
     """
 
-    def write_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = materialize(batch)
-
+    def write_batch(draft: Draft, arrived: DataFrame) -> None:
         def merge(stored: DataFrame) -> DataFrame:
             return incremental.current_rows(arrived.unionByName(stored))
 
         merge_touched(draft, LATEST_ROWS, arrived, "source_row_id", merge)
 
     numbered = cleaning.clean_feed(updates).where("source_row_id IS NOT NULL")
-    return StreamJob(numbered.select(*LATEST_ROWS.schema.names), write_batch)
+    return StreamJob(numbered.select(*LATEST_ROWS.schema.names), on_stored_batch(write_batch))
 
 
 def match_repairs(versions: DataFrame, within: timedelta = ONE_WEEK) -> DataFrame:
@@ -79,8 +76,8 @@ def track_repairs(updates: DataFrame, within: timedelta = ONE_WEEK) -> StreamJob
     around its own, and both tables are only appended to.
     """
 
-    def write_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived, reach = materialize(batch), math.ceil(within / ONE_WEEK)
+    def write_batch(draft: Draft, arrived: DataFrame) -> None:
+        reach = math.ceil(within / ONE_WEEK)
         draft.append(ROW_VERSIONS, arrived)
         weeks = {
             str((int(week) + shift) % _WEEKS)
@@ -92,9 +89,8 @@ def track_repairs(updates: DataFrame, within: timedelta = ONE_WEEK) -> StreamJob
         draft.append(REPAIR_LOG, match_repairs(versions, within))
 
     numbered = cleaning.validate(updates).where("source_row_id IS NOT NULL")
-    return StreamJob(
-        numbered.select(*_VERSION.names, cleaning.is_clean().alias("clean")), write_batch
-    )
+    flagged = numbered.select(*_VERSION.names, cleaning.is_clean().alias("clean"))
+    return StreamJob(flagged, on_stored_batch(write_batch))
 
 
 def reject_repairs(tables: Release) -> DataFrame:

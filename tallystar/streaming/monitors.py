@@ -22,8 +22,8 @@ from tallystar.schemas import (
     schema,
 )
 from tallystar.sources.releases import Draft, Partitioning, Release, Table
-from tallystar.sources.workspace import checkpoint, materialize
-from tallystar.streaming.runner import StreamJob, merge_touched
+from tallystar.sources.workspace import checkpoint
+from tallystar.streaming.runner import StreamJob, merge_touched, on_stored_batch
 
 _BY_PARTNER = Partitioning("partner_group", "int", "pmod(hash(partner_id), 16)")
 
@@ -78,8 +78,7 @@ def track_partner_health(facts: DataFrame, partners: DataFrame) -> StreamJob:
     and so moves the midpoint, reclassifies everyone.
     """
 
-    def write_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = materialize(partner_months(batch))
+    def write_batch(draft: Draft, arrived: DataFrame) -> None:
         named = arrived.where("partner_id IS NOT NULL")
 
         def add_up(stored: DataFrame) -> DataFrame:
@@ -101,7 +100,8 @@ def track_partner_health(facts: DataFrame, partners: DataFrame) -> StreamJob:
             )
             merge_touched(draft, PARTNER_HEALTH, named, "partner_id", lambda _: assess(own, known))
 
-    return StreamJob(facts.select("partner_id", "click_date", "revenue"), write_batch)
+    needed = facts.select("partner_id", "click_date", "revenue")
+    return StreamJob(needed, on_stored_batch(write_batch, partner_months))
 
 
 def _extend_period(draft: Draft, arrived: DataFrame) -> bool:
@@ -161,9 +161,10 @@ def track_activity_spells(facts: DataFrame, max_gap_days: int = 30) -> StreamJob
             money_or_zero(F.sum("total_revenue")).alias("total_revenue"),
         )
 
-    def write_batch(draft: Draft, batch: DataFrame) -> None:
-        days = materialize(as_spells(batch, "click_date").drop("click_date"))
+    def by_day(batch: DataFrame) -> DataFrame:
+        return as_spells(batch, "click_date").drop("click_date")
 
+    def write_batch(draft: Draft, days: DataFrame) -> None:
         def merge(stored: DataFrame) -> DataFrame:
             opens = F.datediff("first_date", reached) > max_gap_days
             parts = stored.unionByName(days).withColumn("opens", opens)
@@ -174,7 +175,7 @@ def track_activity_spells(facts: DataFrame, max_gap_days: int = 30) -> StreamJob
     day, amount = F.col("click_date"), F.col("revenue")
     single = {"first_date": day, "last_date": day, "fact_rows": F.lit(1), "total_revenue": amount}
     named = facts.where("partner_id IS NOT NULL").select("partner_id", day, amount)
-    return StreamJob(named.withColumns(single), write_batch)
+    return StreamJob(named.withColumns(single), on_stored_batch(write_batch, by_day))
 
 
 def activity_spells(tables: Release, max_gap_days: int = 30) -> DataFrame:

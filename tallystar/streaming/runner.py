@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.sources.releases import Draft, Release, Store, Table
+from tallystar.sources.workspace import scratch
 
 # How long readers may go on using a release after the next one is published.
 KEEP_SUPERSEDED = timedelta(hours=1)
@@ -64,6 +65,19 @@ class StreamJob:
         return store.current()
 
 
+def on_stored_batch(
+    write: Callable[[Draft, DataFrame], None],
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> Callable[[Draft, DataFrame], None]:
+    """Give `write` each batch, or its summary, as a short-lived table of known size."""
+
+    def write_batch(draft: Draft, batch: DataFrame) -> None:
+        with scratch(batch.sparkSession) as save:
+            write(draft, save(summarize(batch)))
+
+    return write_batch
+
+
 def merge_touched(
     draft: Draft, table: Table, batch: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
