@@ -153,6 +153,7 @@ def _signed_sets(chosen: DataFrame, width: int, scheme: Scheme, save: Save) -> D
 
     A set's family is the document that most often is the first to have one of its shared tokens.
     """
+    per_token = ["token", "sets", "first"]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
@@ -161,13 +162,13 @@ def _signed_sets(chosen: DataFrame, width: int, scheme: Scheme, save: Save) -> D
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
             families, postings, probes = [], [], []
-            for size, shared in zip(batch["size"].to_pylist(), batch["tokens"]):
-                tokens, frequencies, firsts = (f.to_numpy() for f in shared.values.flatten())
+            for size, *shared in zip(batch["size"].to_pylist(), *batch.select(per_token).columns):
+                tokens, frequencies, firsts = (own.values.to_numpy() for own in shared)
                 candidates, votes = np.unique(firsts, return_counts=True)
                 families.append(candidates[votes.argmax()])
                 postings.append(scheme.postings(size, tokens.view(np.uint64)))
                 probes.append(scheme.probes(size, tokens.view(np.uint64), frequencies))
-            signed = batch.drop_columns("tokens").append_column("family", pa.array(families))
+            signed = batch.drop_columns(per_token).append_column("family", pa.array(families))
             signed = signed.append_column("postings", _as_lists(postings))
             yield signed.append_column("probes", _as_lists(probes))
 
@@ -188,7 +189,9 @@ def _signed_sets(chosen: DataFrame, width: int, scheme: Scheme, save: Save) -> D
             "doc long, text string, size long, shared long, weight long, "
             "family long, postings array<long>, probes array<long>"
         )
-        return save(able.mapInArrow(sign, schema))
+        # Flat lists, read back from a table, keep Python's memory apart from that of the joins.
+        flat = able.select("*", *(f"tokens.{name}" for name in per_token)).drop("tokens")
+        return save(hold(flat).mapInArrow(sign, schema))
 
 
 class _BlockJoin:
