@@ -1,5 +1,9 @@
+import json
 import os
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -45,6 +49,42 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def measured(spark, tmp_path):
+    """Gives, after a block, the rows `scanned` and `shuffled` by stage and `received` by task."""
+
+    @contextmanager
+    def measure():
+        context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path / "events"
+        folder.mkdir()
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        work = SimpleNamespace(scanned=defaultdict(int), shuffled=defaultdict(int), received=[])
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (folder / "log").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                stage = event["Stage ID"]
+                work.scanned[stage] += task["Input Metrics"]["Records Read"]
+                work.shuffled[stage] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.received.append(task["Shuffle Read Metrics"]["Total Records Read"])
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
