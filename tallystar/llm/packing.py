@@ -12,12 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import PIECE_BYTES, offsets_of, pieces
 from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.tokenizing import encoder_for
+from tallystar.operators.ordered import running_totals, slice_in_order
 from tallystar.sources.workspace import materialize
 
 MAX_LENGTH = 4096
@@ -36,8 +37,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = MAX_LEN
     Each text is encoded by the vocabulary file `tokenizer` and closed by `end_id`. `start` counts
     the document's ids before the sequence, and `ids` holds little-endian unsigned 32-bit integers.
     Sequence ids run from 0 without gaps, bucket by bucket from the longest, and in input order
-    within a bucket. The ids are written once and never shuffled: numbering only broadcasts one
-    count per bucket and input partition.
+    within a bucket. Numbering joins one count per bucket and input partition. Spark broadcasts
+    these while their written size is within its limit, and only beyond it shuffles the ids.
 
     A null or empty text gives one sequence, `end_id`. Every row is packed, also with a null or
     repeated id. Other columns are ignored, and an empty table gives no sequence.
@@ -99,9 +100,9 @@ def _cut(
 
 
 def _number(cut: DataFrame) -> DataFrame:
-    counts = cut.groupBy("length", "part").count()
-    earlier = Window.orderBy(F.desc("length"), "part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("length", "part", F.sum("count").over(earlier).alias("first"))
-    numbered = cut.join(F.broadcast(firsts), ["length", "part"])
-    sequence_id = (F.zeroifnull("first") + F.col("rank")).alias("sequence_id")
+    counts = slice_in_order(cut.groupBy("length", "part").count(), [F.desc("length"), "part"])
+    ends = running_totals(counts, end=F.col("count"))
+    firsts = ends.select("length", "part", (F.col("end") - F.col("count")).alias("first"))
+    numbered = cut.join(materialize(firsts), ["length", "part"])
+    sequence_id = (F.col("first") + F.col("rank")).alias("sequence_id")
     return numbered.select(sequence_id, "doc_id", "start", "length", "doc_tokens", "ids")

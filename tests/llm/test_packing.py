@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tallystar.llm import queries, tokenizing
 from tallystar.llm.packing import binary_lengths, pack, tokenizer_file, write_buckets
-from tests.llm.support import documents, prose, sample_rows, with_clashing_columns
+from tests.llm.support import documents, plan_of, prose, sample_rows, with_clashing_columns
 from tests.support import records, sorted_tuples
 
 TEXTS = [
@@ -79,6 +79,15 @@ def test_repeated_rows_are_each_packed_and_no_rows_give_nothing(spark):
     assert records(queries.training_sequences(documents(spark, []))) == []
 
 
+def test_sequences_are_numbered_alike_beyond_the_broadcast_limit(spark, like_a_cluster):
+    docs = documents(spark, [(n, "a " * n) for n in range(40)], partitions=7)
+    packed = queries.training_sequences(docs)
+    numbered = sorted_tuples(packed, "sequence_id", "length")
+    lengths = [1 << power for n in range(1, 41) for power in range(6) if n >> power & 1]
+    assert numbered == list(enumerate(sorted(lengths, reverse=True)))
+    assert "Broadcast" not in plan_of(packed)
+
+
 def test_other_maximum_lengths_than_powers_of_two_are_refused(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack(documents(spark, []), tokenizer_file(queries.VOCABULARY), 2, max_length=1000)
