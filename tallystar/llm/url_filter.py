@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from tallystar.llm.corpus import text_or_empty, use_small_batches
 from tallystar.llm.expressions import ascii_lower, bind
 from tallystar.llm.splitters import range_finder, splitters_by_weight
+from tallystar.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 KEYS_PER_RANGE = 2_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_URL = ["page_id", "host", "path"]
+_URL = ["row", "page_id", "host", "path"]
 _MATCHES = (
-    "page_id long, host string, path string, own boolean, "
-    "precedence long, rule string, verdict string"
+    "row long, page_id long, host string, path string, precedence long, rule string, verdict string"
 )
 
 
@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     use_small_batches(spark)
     intervals = _intervals(rules)
     depths = intervals.where("path NOT IN ('', '/')").select(_depth("host")).distinct().collect()
-    probes = _probes(pages, [depth for (depth,) in depths])
+    probes = _probes(_numbered_urls(pages), [depth for (depth,) in depths])
     keys = probes.select("key").union(intervals.select("key"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = splitters_by_weight(keys, F.lit(1), min(KEYS_PER_RANGE, keys.count() / partitions))
@@ -63,10 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .mapInArrow(_sweep, _MATCHES)
     )
     best = F.max(F.struct("precedence", "rule", "verdict")).alias("best")
-    judged = matches.groupBy(*_URL).agg(best, F.count_if("own").alias("rows"))
-    each_row = judged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return each_row.select(*_URL, "best.rule", verdict)
+    return matches.groupBy(*_URL).agg(best).select("page_id", "host", "path", "best.rule", verdict)
 
 
 def _reversed_labels(host: str) -> Column:
@@ -97,19 +95,24 @@ def _intervals(rules: DataFrame) -> DataFrame:
     return distinct.withColumns(columns)
 
 
-def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
-    """Each URL under its `own` host, and under its parent domains of the given depths."""
+def _numbered_urls(pages: DataFrame) -> DataFrame:
+    """Each page's `host` and `path`, with a `row` number that tells even identical pages apart."""
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, n) for n in (1, 2))
     urls = pages.select(
         F.col("page_id").cast("long"), bind(host, ascii_lower).alias("host"), path.alias("path")
     )
+    # Written once, the numbers stay the same when a later task runs again.
+    return materialize(urls.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _probes(urls: DataFrame, depths: list[int]) -> DataFrame:
+    """Each URL under its own host, and under its parent domains of the given depths."""
     parents = F.filter(F.lit(depths).cast("array<int>"), lambda depth: depth < _depth("host"))
     each_depth = urls.withColumn("depth", F.explode(F.array_append(parents, _depth("host"))))
     # The suffix lets range boundaries fall among the pages of one very common URL.
-    spread = F.concat(F.lit("\0"), F.hex(F.xxhash64("page_id", "host")))
+    spread = F.concat(F.lit("\0"), F.hex(F.xxhash64("row")))
     key = _key(F.slice(_reversed_labels("host"), 1, "depth"), "path", spread)
-    own = F.col("depth") == _depth("host")
-    return each_depth.select(*_URL, own.alias("own"), key.alias("key"))
+    return each_depth.select(*_URL, key.alias("key"))
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 chosen.append(max(fitting, default=(None, None, None)))
             else:
                 stack.append((key, path, (precedence, rule, verdict)))
-        probes = batch.filter(batch["rule"].is_null()).select([*_URL, "own"])
+        probes = batch.filter(batch["rule"].is_null()).select(_URL)
         yield pa.record_batch(
             [*probes.columns, *pa.array(chosen, outcome).flatten()],
             [*probes.schema.names, *outcome.names],

@@ -69,6 +69,18 @@ def test_odd_rules_and_repeated_rows(spark):
     assert verdicts == [(page_id, "a.org", "block") for page_id, _ in urls]
 
 
+def test_identical_pages_are_spread_over_tasks(spark, like_a_cluster, measured):
+    pages = spark.range(0, 24_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, null, id) AS page_id", "'http://a.com/de/' || (id % 2 * id) AS url"
+    )
+    rules = table(spark, "verdict string, host string, path string", queries.URL_RULES)
+    with measured() as work:
+        verdicts = sorted_tuples(judge_urls(pages, rules).groupBy("verdict").count())
+    assert verdicts == [("block", 24_000)]
+    # Each page probes under two domains, so 12,000 identical ones would fill two tasks.
+    assert max(work.received) < 10_000
+
+
 def test_empty_tables(spark):
     assert records(judged(spark, [], queries.URL_RULES)) == []
     assert sorted_tuples(judged(spark, [(1, "a://b")], [])) == [(1, "b", "", None, "allow")]
