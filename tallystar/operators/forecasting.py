@@ -71,12 +71,13 @@ def segment_revenue(fact: DataFrame, partners: DataFrame) -> DataFrame:
     cells = fact.groupBy("partner_id", "region", "device_type", month).agg(
         F.sum("revenue").alias("revenue")
     )
-    series = (
-        cells.join(partners, "partner_id")
-        .groupBy("partner_type", "region", "device_type", "month")
+    # Facts of unknown partners form no series, but they may hold the last month.
+    series = checkpoint(
+        cells.join(partners.withColumn("known", F.lit(True)), "partner_id", "left")
+        .groupBy("known", "partner_type", "region", "device_type", "month")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    return fill_gaps(series, until=fact.agg(F.max("click_date")).scalar())
+    return fill_gaps(series.where("known").drop("known"), until=series.agg(F.max("month")).scalar())
 
 
 def index_series(series: DataFrame, min_history: int = QUARTERLY.min_history) -> DataFrame:

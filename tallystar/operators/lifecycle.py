@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import exact, money_or_zero, percent, ratio
 from tallystar.functions.dates import month_number
 from tallystar.operators.rollups import fill_months, partner_months, programme, with_partners
+from tallystar.sources.workspace import checkpoint
 
 _BRIDGE_STEPS = ("new_revenue", "returning_revenue", "growth", "decline", "lapsed_revenue")
 
@@ -62,13 +63,13 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Active partners and revenue of each starting month's cohort, in every month since."""
     started = F.min("month").over(Window.partitionBy("partner_id"))
-    activity = (
+    activity = checkpoint(
         _identified_months(fact)
         .withColumn("cohort_month", started)
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active"), F.sum("monthly_revenue").alias("revenue"))
     )
-    last_month = fact.where("partner_id IS NOT NULL").agg(F.max("click_date")).scalar()
+    last_month = activity.agg(F.max("month")).scalar()
     return (
         fill_months(activity, ["cohort_month"], until=last_month)
         .withColumns(

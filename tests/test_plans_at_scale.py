@@ -31,6 +31,8 @@ ONE_PASS_OVER_THE_FACT = [
     "partner_trend_clusters",
     "commission_cut_effect",
     "row_lineage_audit",
+    "partner_cohort_retention",
+    "segment_forecast",
 ]
 
 
