@@ -81,6 +81,7 @@ def test_a_load_clusters_the_fact_whatever_its_row_numbers(
     with measured() as work:
         assert load.check_rows()
         load.write_dimensions()
+        load.write_summary()
     assert sum(count >= ROWS for count in work.scanned.values()) == 2
 
     FullLoad(warehouse, rows, "one").run()
@@ -92,9 +93,8 @@ def test_a_load_clusters_the_fact_whatever_its_row_numbers(
     assert sum(first <= "P500" <= last for first, last in spans) <= 13
 
     spring = facts_between(warehouse.current(), date(2024, 3, 15), date(2024, 4, 30))
-    assert len(spring.collect()) == rows.where(
-        "click_date BETWEEN '2024-03-15' AND '2024-04-30'"
-    ).count()
+    sent_in_spring = rows.where("click_date BETWEEN '2024-03-15' AND '2024-04-30'")
+    assert len(spring.collect()) == sent_in_spring.count()
     scan = spring._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numPartitions").value() == 2
 
