@@ -13,6 +13,9 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
+_NAMED_TABLES = (LANDING, *STAR, QUARANTINE)
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class StatementError(RuntimeError):
     """A statement of a script failed. Those before it were saved, and none after it was run."""
@@ -27,17 +30,38 @@ def split_statements(script: str) -> list[str]:
 def run_script(warehouse: Warehouse, script: str, output: str) -> list[DataFrame]:
     """Save each statement's result as Parquet in `output`, under its number; returns them as saved.
 
-    The tables get their SQL names once, from the last published release, so every statement reads
-    that state. Only queries are accepted: a script cannot change the warehouse.
+    All statements read the release that was current when the script began, even if a load moves
+    the SQL names meanwhile. Only queries are accepted: a script cannot change the warehouse.
     """
-    spark, results, stored = warehouse.spark, [], warehouse.current().folders
-    warehouse.register([table for table in (LANDING, *STAR, QUARANTINE) if table.name in stored])
-    for number, statement in enumerate(split_statements(script), 1):
-        try:
-            # Nothing but a query parses inside parentheses.
-            rows = spark.sql(f"({statement}\n)")
+    spark, results = warehouse.spark, []
+    queries, refusal = _bind_to_one_release(warehouse, split_statements(script))
+    try:
+        for number, rows in enumerate(queries, 1):
             path = replace_output(spark, output, str(number), rows.write.parquet)
-        except (PySparkException, Py4JJavaError) as error:
-            raise StatementError(f"Statement {number} failed: {error}") from error
-        results.append(spark.read.schema(rows.schema).parquet(path))
+            results.append(spark.read.schema(rows.schema).parquet(path))
+        if refusal:
+            raise refusal
+    except _SPARK_ERRORS as error:
+        raise StatementError(f"Statement {len(results) + 1} failed: {error}") from error
     return results
+
+
+def _bind_to_one_release(
+    warehouse: Warehouse, statements: list[str]
+) -> tuple[list[DataFrame], Exception | None]:
+    """The queries before the first statement that Spark refuses, and that refusal.
+
+    A query keeps the views as they were when it was analysed. The statements are therefore
+    analysed before any runs, and again if a release was published in the midst of that.
+    """
+    while True:
+        release, queries, refusal = warehouse.current(), [], None
+        warehouse.register([table for table in _NAMED_TABLES if table.name in release.folders])
+        try:
+            for statement in statements:
+                # Nothing but a query parses inside parentheses.
+                queries.append(warehouse.spark.sql(f"({statement}\n)"))
+        except _SPARK_ERRORS as error:
+            refusal = error
+        if warehouse.current().number == release.number:
+            return queries, refusal

@@ -45,6 +45,30 @@ def test_a_script_reads_the_published_state_and_cannot_change_it(spark, tmp_path
     assert spark.table("analytics.fact_performance").count() == 2
 
 
+@pytest.mark.parametrize(("moment", "count"), [("saving", 2), ("analysing", 3)])
+def test_a_load_during_a_script_is_seen_by_all_statements_or_none(
+    spark, tmp_path, monkeypatch, moment, count
+):
+    root = f"{tmp_path}/warehouse"
+    import_tables(Warehouse(spark, root), {FACT: facts(spark, {}, {})}, "one")
+    owner, name = (scripts, "replace_output") if moment == "saving" else (spark, "sql")
+    statement, step = "SELECT count(*) FROM analytics.fact_performance", getattr(owner, name)
+
+    def step_then_load(*arguments):
+        result = step(*arguments)
+        if moment == "saving" or statement in arguments[0]:
+            monkeypatch.undo()
+            import_tables(Warehouse(spark, root), {FACT: facts(spark, {}, {}, {})}, "two")
+            Warehouse(spark, root).register([FACT])
+        return result
+
+    monkeypatch.setattr(owner, name, step_then_load)
+    script, output = f"{statement}; {statement}", f"{tmp_path}/results"
+    results = scripts.run_script(Warehouse(spark, root), script, output)
+    assert list(map(tuples, results)) == [[(count,)], [(count,)]]
+    assert spark.table("analytics.fact_performance").count() == 3
+
+
 def test_compaction_meets_its_target_once_and_keeps_every_row(spark, tmp_path):
     draft = Warehouse(spark, str(tmp_path)).draft("loads")
     for n in range(5):
@@ -86,9 +110,8 @@ def test_a_stream_goes_on_after_compaction(spark, tmp_path):
     inbox.deliver(rows[3:])
     release = job.catch_up(inbox.store)
     assert len(release.folders[ingest.CLEAN_UPDATES.name]) == 2
-    assert sorted_tuples(
-        release.read(ingest.CLEAN_UPDATES), "update_id"
-    ) == [(1,), (2,), (3,), (4,)]
+    ingested = release.read(ingest.CLEAN_UPDATES)
+    assert sorted_tuples(ingested, "update_id") == [(1,), (2,), (3,), (4,)]
 
 
 def test_the_compaction_query_accounts_for_every_month(spark, data_dir):
