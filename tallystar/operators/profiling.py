@@ -84,9 +84,8 @@ def daily_volume(feed: DataFrame, weeks: int = 4, max_chance: float = 0.02) -> D
     )
     weekday = Window.partitionBy(F.weekday("date")).orderBy("date")
     observed = F.col("date") == day
-    recent = Window.partitionBy(
-        F.weekday("date"), observed
-    ).orderBy("date").rowsBetween(1 - weeks, 0)
+    same_weekdays = Window.partitionBy(F.weekday("date"), observed).orderBy("date")
+    recent = same_weekdays.rowsBetween(1 - weeks, 0)
     counts = F.sort_array(F.collect_list("count").over(recent))
     middles = (F.get(counts, ((F.size(counts) - back) / 2).cast("int")) for back in (0, 1))
     earlier = weekday.rowsBetween(Window.unboundedPreceding, -1)

@@ -18,9 +18,8 @@ def stored_tables(release: Release, layouts: Iterable[Table]) -> list[Table]:
     known, tables = {table.name: table for table in layouts}, []
     for name, folders in release.folders.items():
         if folders:
-            schema = release.store.spark.read.parquet(
-                f"{release.store.root}/{name}/{folders[0]}"
-            ).schema
+            first_folder = f"{release.store.root}/{name}/{folders[0]}"
+            schema = release.store.spark.read.parquet(first_folder).schema
             layout = known[name] if "/" in folders[0] else Table(name, schema)
             tables.append(replace(layout, schema=schema))
     return tables
