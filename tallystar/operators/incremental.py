@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.functions.dates import month_of
 from tallystar.operators import ordered
+from tallystar.operators.screening import possible_matches, sure_misses
 from tallystar.operators.star import campaign_names, with_campaign_ids
 from tallystar.schemas import DIM_PARTNER, FACT, FACT_EXTRACT
 from tallystar.sources.workspace import checkpoint
@@ -146,9 +147,14 @@ def ledger_changes(superseded: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def apply_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after the `ledger_changes`, without the groups that they emptied."""
-    return (
-        ledger.unionByName(changes)
+    """The ledger after the `ledger_changes`, without the groups that they emptied.
+
+    The groups that surely have no change are passed on without a shuffle.
+    """
+    changed = changes.select("partner_id", "month")
+    booked = (
+        possible_matches(ledger, changed)
+        .unionByName(changes)
         .groupBy("partner_id", "month")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
@@ -156,6 +162,7 @@ def apply_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where("fact_rows != 0")
     )
+    return booked.unionByName(sure_misses(ledger, changed))
 
 
 def restatements(ledger: DataFrame, changes: DataFrame) -> DataFrame:

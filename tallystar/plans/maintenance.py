@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import money_or_zero
 from tallystar.operators import audits, cleaning, incremental, quarantine
+from tallystar.operators.screening import possible_matches, sure_misses
 from tallystar.schemas import FEED_COLUMNS
 from tallystar.session import side_by_side
 from tallystar.sources.extracts import export_csv
@@ -110,22 +111,27 @@ class IncrementalLoad:
     def merge_facts(self) -> DataFrame:
         """Rewrite the months that rows leave or enter; returns the whole fact with each `change`.
 
-        The fact is shuffled at most once to meet the updates, and once for its layout. This needs
-        `extend_campaigns` to have run, as every campaign must have an id.
+        Only the facts that the updates may replace are shuffled to meet them. An inherited fact,
+        which has no layout yet, is shuffled whole: at most once for that, and once for its layout.
+        This needs `extend_campaigns` to have run, as every campaign must have an id.
         """
-        marked = materialize(incremental.mark_superseded(self._before.read(FACT), self._current))
+        fact, numbers = self._before.read(FACT), self._current.select("source_row_id")
+        laid_out = FACT.name in self._before.folders
+        candidates = possible_matches(fact, numbers) if laid_out else fact
+        marked = materialize(incremental.mark_superseded(candidates, self._current))
         self._marked, superseded = marked, marked.where("superseded")
         campaigns = self._draft.read(DIM_CAMPAIGN)
-        changes = materialize(
-            incremental.fact_changes(marked, superseded, self._current, campaigns)
-        )
+        changes = materialize(incremental.fact_changes(fact, superseded, self._current, campaigns))
         kept = marked.where("NOT superseded").withColumn("change", F.lit("kept"))
         merged = kept.select(*changes.columns).union(changes)
         months = FACT.partitions_of(
             superseded.select("click_date").union(changes.select("click_date"))
         )
-        self._draft.replace_partitions(FACT, months, merged)
-        return merged
+        if not laid_out:
+            self._draft.replace_partitions(FACT, months, merged)
+            return merged
+        self._draft.amend(self._before, FACT, months, partial(sure_misses, keys=numbers), merged)
+        return merged.unionByName(sure_misses(fact, numbers).withColumn("change", F.lit("kept")))
 
     def refresh_ledger(self) -> DataFrame:
         """Book the updates into the monthly ledger; returns the figures that were restated."""
