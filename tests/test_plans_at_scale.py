@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tallystar.operators import reports
 from tallystar.queries.catalog import QUERIES
+from tallystar.schemas import MEASURES
 from tests.support import settings
 
 ONE_PASS_OVER_THE_FACT = [
@@ -100,3 +102,14 @@ def test_sampling_limits_each_reason_before_the_shuffle(executed):
 @pytest.mark.parametrize("name", ["campaign_effectiveness", "retention_priority"])
 def test_top_lists_need_no_full_sort(executed, name):
     assert any(line.startswith("TakeOrderedAndProject") for line in executed(name))
+
+
+@pytest.mark.parametrize("facts", [4_000_000, 40_000_000])
+def test_the_drilldown_multiplies_a_bounded_share_of_the_facts_in_each_task(spark, facts):
+    labels = [f"string(id) AS {name}" for name in ("partner_id", "device_type", "region")]
+    numbers = [f"id AS {name}" for name in ("campaign_id", *MEASURES)]
+    campaigns = spark.range(3).selectExpr("id AS campaign_id", "string(id) AS campaign_name")
+    rows = reports.campaign_drilldown(spark.range(facts).selectExpr(*labels, *numbers), campaigns)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    (tasks,) = re.findall(r"hashpartitioning\(partner_id#\d+, (\d+)\)", plan)
+    assert facts / int(tasks) <= 125_000
