@@ -99,6 +99,28 @@ def test_a_load_clusters_the_fact_whatever_its_row_numbers(
     assert scan.metrics().apply("numPartitions").value() == 2
 
 
+@pytest.mark.parametrize("same_process", [True, False])
+def test_a_restart_does_not_validate_the_feed_again(spark, tmp_path, measured, same_process):
+    first = Warehouse(spark, f"{tmp_path}/w", namespace_prefix="restarted_")
+    rows = many(feed(spark, {}), row_id="id", campaign="id div 1000")
+    stopped = FullLoad(first, rows, "one")
+    stopped.land()
+    assert stopped.check_rows()
+
+    second = first if same_process else Warehouse(spark, first.root, namespace_prefix="restarted_")
+    restarted = FullLoad(second, rows, "one")
+    with measured() as work:
+        assert restarted.check_rows()
+        restarted.write_dimensions()
+    assert passes(work.scanned) < 0.2
+
+    summary = FullLoad(second, rows, "one").run().summary
+    assert tuples(summary) == [(ROWS, ROWS, 0, 1000, 30, 0, True)]
+    left = sorted(f"file:{part}" for part in tmp_path.glob("w/load_[rv]*/part=*"))
+    assert len(left) == (0 if same_process else 2)
+    assert set(left) <= set(second.unused_folders())
+
+
 @pytest.mark.parametrize(
     "define",
     [
