@@ -26,6 +26,7 @@ from tallystar.llm.pigeonhole import Scheme
 from tallystar.llm.shingles import shingle_hashes
 from tallystar.operators.components import connected_components
 from tallystar.operators.ordered import running_totals, slice_in_order
+from tallystar.operators.screening import possible_matches
 from tallystar.sources.workspace import Save, materialize, scratch
 
 SHINGLE_WORDS = 5
@@ -96,7 +97,9 @@ def _prepare(
     scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
     texts = docs.where("doc_id IS NOT NULL").select(*row_key(), text_or_empty().alias("text"))
     members, hopeful = _distinct_sets(texts, width, scheme, save)
-    sets = _signed_sets(texts.join(hopeful, ["doc", "variant"]), width, scheme, save)
+    # Once `hopeful` is too large to broadcast, the join alone would shuffle every text.
+    chosen = possible_matches(texts, hopeful.select("doc")).join(hopeful, ["doc", "variant"])
+    sets = _signed_sets(chosen, width, scheme, save)
     return members, _BlockJoin(sets, width, scheme, block_bytes, save)
 
 

@@ -51,7 +51,10 @@ def like_a_cluster(spark):
 
 @pytest.fixture
 def measured(spark, tmp_path):
-    """Gives, after a block, the rows `scanned` and `shuffled` by stage and `received` by task."""
+    """Gives, after a block, the rows `scanned` and `shuffled` by stage and `received` by task.
+
+    `shuffled_bytes` is the size of all its shuffles.
+    """
 
     @contextmanager
     def measure():
@@ -66,6 +69,7 @@ def measured(spark, tmp_path):
             context.hadoopConfiguration(),
         )
         work = SimpleNamespace(scanned=defaultdict(int), shuffled=defaultdict(int), received=[])
+        work.shuffled_bytes = 0
         context.listenerBus().waitUntilEmpty()
         log.start()
         context.addSparkListener(log)
@@ -80,6 +84,7 @@ def measured(spark, tmp_path):
                 stage = event["Stage ID"]
                 work.scanned[stage] += task["Input Metrics"]["Records Read"]
                 work.shuffled[stage] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.received.append(task["Shuffle Read Metrics"]["Total Records Read"])
 
     return measure

@@ -9,6 +9,7 @@ import pytest
 from tallystar.llm import jaccard, queries
 from tallystar.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallystar.llm.pigeonhole import Scheme, allocate
+from tallystar.sources.workspace import materialize
 from tests.llm.support import documents, edited, prose, sample_rows, with_clashing_columns
 from tests.support import records, sorted_tuples
 
@@ -155,3 +156,15 @@ def test_a_long_chain_across_blocks_becomes_one_component(spark):
 def test_the_query_matches_brute_force(spark, data_root, sample_dir):
     expected = brute_force(sample_rows(data_root, "documents", "doc_id", "text"))
     assert sorted_tuples(queries.near_duplicates(spark, sample_dir)) == expected
+
+
+def test_texts_that_cannot_link_are_never_shuffled(spark, measured, like_a_cluster):
+    # Long random words, made up for the test, make the texts far larger than their shingles.
+    chance = random.Random(11)
+    texts = [" ".join(chance.randbytes(100).hex() for _ in range(300)) for _ in range(150)]
+    numbered = list(enumerate([*texts, f"{texts[7]} more"]))
+    docs = materialize(documents(spark, numbered))
+    with measured() as work:
+        groups = near_duplicate_groups(docs)
+    assert sorted_tuples(groups) == brute_force(numbered)
+    assert work.shuffled_bytes < sum(map(len, texts)) / 4
